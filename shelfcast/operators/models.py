@@ -1,16 +1,15 @@
-"""The six regressors, as configured MLlib estimators.
-
-Linear models use the normal-equation solver: one pass over the data builds
-the Gram matrix on the executors, and the driver solves a system as wide as
-the feature vector.  Ridge is a Cholesky solve; least squares falls back to
-quasi-Newton iterations when the design is singular (the outlet determines its
-location tier and type), and lasso runs OWL-QN on the same small system.
-Those iterations start from zero in standardised coordinates, so they settle
-on the minimiser with the least standardised norm; a generous iteration
-budget and tight tolerance make them converge to it, at no data cost.
-
-Tree learners get a fixed seed: PySpark's default seed changes with every
-Python process.
+"""The six regressors.
+
+Linear models (least squares, ridge, lasso) are solved exactly from
+distributed second moments (``shelfcast.operators.linear``): one pass of
+MLlib statistics on the executors, a solve as wide as the feature vector on
+the driver.  ``mllib_linear_estimator`` keeps MLlib's own ``LinearRegression``
+with the same objective; on a singular design (the outlet determines its
+location tier and type) its quasi-Newton fallback stops near, not at, the
+minimiser.
+
+Tree learners are MLlib's, with a fixed seed: PySpark's default seed changes
+with every Python process.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from pyspark.ml.regression import (
 )
 from pyspark.sql import DataFrame
 
+from shelfcast.operators.linear import ExactLinearRegression
 from shelfcast.spec import DEFAULT_SEED
 
 LINEAR_MAX_ITER = 5000
@@ -30,9 +30,15 @@ LINEAR_TOL = 1e-12
 
 
 def linear_estimator(reg: float = 0.0, elastic_net: float = 0.0, features: str = "features",
-                     label: str = "label", prediction: str = "prediction") -> LinearRegression:
+                     label: str = "label", prediction: str = "prediction") -> ExactLinearRegression:
     """Least squares with penalty ``reg * (elastic_net * L1 + (1 - elastic_net) / 2 * L2)``
     on standardised weights, intercept unpenalised."""
+    return ExactLinearRegression(reg, elastic_net, features, label, prediction)
+
+
+def mllib_linear_estimator(reg: float = 0.0, elastic_net: float = 0.0, features: str = "features",
+                           label: str = "label", prediction: str = "prediction") -> LinearRegression:
+    """MLlib's ``LinearRegression`` on the same objective (normal-equation solver)."""
     return LinearRegression(
         featuresCol=features, labelCol=label, predictionCol=prediction,
         regParam=reg, elasticNetParam=elastic_net, solver="normal",

@@ -13,6 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 import math
 from contextlib import contextmanager
 
+import numpy as np
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,13 @@ from pyspark.sql import functions as F
 from shelfcast.operators import models as M
 from shelfcast.operators.evaluate import r2, r2_many, rank_by
 from shelfcast.operators.features import slot_layout
+from shelfcast.operators.linear import fit_family
 from shelfcast.plans.prepare import Prepared, prepare
 from shelfcast.spec import RETAIL_SPEC, FeatureSpec
 
+# Penalties (regParam, elasticNetParam) of the three linear candidates.
+LINEAR_PENALTIES = {"least_squares": (0.0, 0.0), "ridge_10": (10.0, 0.0), "lasso_13": (13.0, 1.0)}
+
 # The six candidates of the model comparison: name -> estimator factory.
 CANDIDATES: dict[str, Callable] = {
     "least_squares": lambda: M.linear_estimator(0.0, 0.0),
@@ -53,7 +58,10 @@ def prepared(labelled: DataFrame, spec: FeatureSpec = RETAIL_SPEC, **kw):
 
 
 def fit_candidates(train: DataFrame, names: Sequence[str]) -> dict:
-    return {name: CANDIDATES[name]().fit(train) for name in names}
+    """Fit the named candidates; the linear ones share one pass of moments."""
+    linear = {n: LINEAR_PENALTIES[n] for n in names if n in LINEAR_PENALTIES}
+    fitted = fit_family(train, linear) if linear else {}
+    return {name: fitted[name] if name in fitted else CANDIDATES[name]().fit(train) for name in names}
 
 
 def predict_all(df: DataFrame, fitted: Mapping[str, object]) -> DataFrame:
@@ -108,14 +116,13 @@ def tree_experiment(p: Prepared, sizes: Sequence[int] = FOREST_SIZES) -> DataFra
 
 def regularization_sweep(p: Prepared, grid: Sequence[float] = REG_GRID) -> DataFrame:
     """Ridge and lasso over the penalty grid: holdout R² and non-zero weights."""
-    fitted, nonzero, meta = {}, {}, {}
+    penalties, meta = {}, {}
     for penalty, alpha in (("ridge", 0.0), ("lasso", 1.0)):
-        for lam in grid:
-            name = f"{penalty}_{lam}"
-            model = M.linear_estimator(lam, alpha).fit(p.train)
-            fitted[name] = model
-            nonzero[name] = int(sum(1 for w in model.coefficients.toArray() if abs(w) > 1e-6))
-            meta[name] = (penalty, float(lam))
+        for i, lam in enumerate(grid):
+            penalties[f"{penalty}_{i}"] = (float(lam), alpha)
+            meta[f"{penalty}_{i}"] = (penalty, float(lam))
+    fitted = fit_family(p.train, penalties)
+    nonzero = {n: int(np.sum(np.abs(m.coefficients_array) > 1e-6)) for n, m in fitted.items()}
     scores = holdout_scores(p, fitted)
     lookup = p.data.sparkSession.createDataFrame(
         [(n, meta[n][0], meta[n][1], nonzero[n]) for n in fitted],

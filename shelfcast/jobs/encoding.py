@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.jobs.common import labelled, requests
+from shelfcast.jobs.tables import LABELLED_ROWS_SQL
 from shelfcast.operators.features import (
     HANDLE_KEEP,
     dense_features,
@@ -98,3 +99,68 @@ def feature_moments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-slot mean and population stddev over training rows, with the label's."""
     with prepared(labelled(spark, base_dir)) as p:
         return slot_moments(p)
+
+
+# What the encoding jobs return, in SQL over the raw tables (DuckDB dialect).
+
+_CATEGORIES = ("item_type", "outlet_identifier", "outlet_location_type", "outlet_type")
+
+VOCABULARY_SQL = f"""
+WITH labelled AS ({LABELLED_ROWS_SQL}),
+long AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS value FROM labelled" for c in _CATEGORIES)}),
+counts AS (SELECT column_name, value, count(*) AS row_count FROM long GROUP BY ALL)
+SELECT column_name, value, row_count,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY row_count DESC, value) - 1 AS INTEGER)
+         AS category_index
+FROM counts
+"""
+
+CATEGORY_INDEX_SQL = f"""
+WITH labelled AS ({LABELLED_ROWS_SQL}), vocab AS ({VOCABULARY_SQL})
+SELECT l.record_id,
+{",".join(f"  (SELECT category_index FROM vocab v WHERE v.column_name = '{c}' AND v.value = l.{c}) AS {c}_index" for c in _CATEGORIES)}
+FROM labelled l
+"""
+
+CATEGORY_INDEX_KEEP_SQL = f"""
+WITH vocab AS ({VOCABULARY_SQL}),
+sizes AS (SELECT column_name, CAST(count(*) AS INTEGER) AS k FROM vocab GROUP BY ALL)
+SELECT r.request_id,
+{",".join(f"  coalesce((SELECT category_index FROM vocab v WHERE v.column_name = '{c}' AND v.value = r.{c}), (SELECT k FROM sizes WHERE column_name = '{c}')) AS {c}_index" for c in _CATEGORIES)}
+FROM scoring_requests r
+"""
+
+ONE_HOT_SQL = f"""
+WITH idx AS ({CATEGORY_INDEX_SQL}),
+sizes AS (SELECT column_name, count(*) AS k FROM ({VOCABULARY_SQL}) GROUP BY ALL),
+long AS ({" UNION ALL ".join(f"SELECT record_id, '{c}' AS column_name, {c}_index AS slot FROM idx" for c in _CATEGORIES)})
+SELECT record_id, column_name, CAST(slot AS INTEGER) AS slot
+FROM long JOIN sizes USING (column_name)
+WHERE slot < k - 1
+"""
+
+KEYED_SPLIT_SQL = f"""
+SELECT record_id,
+       CAST(('0x' || substr(md5('12345|' || CAST(record_id AS VARCHAR)), 1, 8))::BIGINT % 10000 AS INTEGER) AS bucket,
+       ('0x' || substr(md5('12345|' || CAST(record_id AS VARCHAR)), 1, 8))::BIGINT % 10000 < 8000 AS in_training
+FROM ({LABELLED_ROWS_SQL})
+"""
+
+SLOT_LAYOUT_SQL = f"""
+WITH vocab AS ({VOCABULARY_SQL}),
+sizes AS (SELECT column_name, count(*) AS k FROM vocab GROUP BY ALL),
+blocks AS (
+  SELECT 'item_visibility' AS source_column, 0 AS pos, 1 AS width UNION ALL
+  SELECT 'item_type', 1, (SELECT k - 1 FROM sizes WHERE column_name = 'item_type') UNION ALL
+  SELECT 'item_mrp', 2, 1 UNION ALL
+  SELECT 'outlet_identifier', 3, (SELECT k - 1 FROM sizes WHERE column_name = 'outlet_identifier') UNION ALL
+  SELECT 'outlet_location_type', 4, (SELECT k - 1 FROM sizes WHERE column_name = 'outlet_location_type') UNION ALL
+  SELECT 'outlet_type', 5, (SELECT k - 1 FROM sizes WHERE column_name = 'outlet_type')),
+offsets AS (SELECT *, sum(width) OVER (ORDER BY pos) - width AS start FROM blocks)
+SELECT CAST(o.start AS INTEGER) AS slot, o.source_column, NULL::VARCHAR AS category, false AS is_binary
+FROM offsets o WHERE o.source_column IN ('item_visibility', 'item_mrp')
+UNION ALL
+SELECT CAST(o.start + v.category_index AS INTEGER), o.source_column, v.value, true
+FROM offsets o JOIN vocab v ON v.column_name = o.source_column
+WHERE v.category_index < o.width
+"""

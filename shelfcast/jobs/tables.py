@@ -61,3 +61,62 @@ def scoring_projection(spark: SparkSession, base_dir: str) -> DataFrame:
 def row_preview(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` labelled rows with the smallest record id."""
     return preview(labelled(spark, base_dir), n, order_by=("record_id",))
+
+
+# What the table builds return, stated in SQL over the raw tables (DuckDB
+# dialect); tests compare the jobs with these statements.
+
+CURRENT_VERSIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY item_identifier, outlet_identifier, period_start
+    ORDER BY loaded_at DESC, record_id DESC) AS rn
+  FROM sales_history) WHERE rn = 1
+"""
+
+LABELLED_ROWS_SQL = f"""
+SELECT record_id, item_outlet_sales AS label, item_visibility, item_type, item_mrp,
+       outlet_identifier, outlet_location_type, outlet_type
+FROM ({CURRENT_VERSIONS_SQL})
+WHERE item_outlet_sales IS NOT NULL AND item_visibility IS NOT NULL AND item_type IS NOT NULL
+  AND item_mrp IS NOT NULL AND outlet_identifier IS NOT NULL
+  AND outlet_location_type IS NOT NULL AND outlet_type IS NOT NULL
+"""
+
+SNAPSHOT_AS_OF_SQL = LABELLED_ROWS_SQL.replace(
+    "FROM sales_history)", "FROM sales_history WHERE loaded_at <= TIMESTAMPTZ '2024-07-01 00:00:00+00')")
+
+CURRENT_TABLE_SQL = f"""
+SELECT c.*, v.version_count
+FROM ({CURRENT_VERSIONS_SQL}) c
+JOIN (SELECT item_identifier, outlet_identifier, period_start,
+             count(DISTINCT record_id) AS version_count
+      FROM sales_history GROUP BY ALL) v
+USING (item_identifier, outlet_identifier, period_start)
+"""
+
+TRAINING_PROJECTION_SQL = """
+SELECT item_outlet_sales AS label, item_visibility, item_type, item_mrp, outlet_identifier,
+       outlet_location_type, outlet_type
+FROM sales_history
+"""
+
+SCORING_PROJECTION_SQL = """
+SELECT request_id, item_visibility, item_type, item_mrp, outlet_identifier,
+       outlet_location_type, outlet_type
+FROM scoring_requests
+"""
+
+ROW_PREVIEW_SQL = f"SELECT * FROM ({LABELLED_ROWS_SQL}) ORDER BY record_id LIMIT 20"
+
+SCORABLE_REQUESTS_SQL = f"""
+WITH labelled AS ({LABELLED_ROWS_SQL})
+SELECT request_id, item_visibility, item_type, item_mrp, outlet_identifier,
+       outlet_location_type, outlet_type
+FROM scoring_requests
+WHERE item_visibility IS NOT NULL AND item_mrp IS NOT NULL
+  AND item_type IN (SELECT item_type FROM labelled)
+  AND outlet_identifier IN (SELECT outlet_identifier FROM labelled)
+  AND outlet_location_type IN (SELECT outlet_location_type FROM labelled)
+  AND outlet_type IN (SELECT outlet_type FROM labelled)
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.jobs.common import history, labelled, requests
 from shelfcast.operators.features import fit_vocabulary
 from shelfcast.operators.projection import preview, select_scoring, select_training
-from shelfcast.plans.history import current_versions, snapshot_as_of, split_labelled
+from shelfcast.plans.history import current_versions, needed_columns, snapshot_as_of, split_labelled
 from shelfcast.plans.merge import merge_into_current
 from shelfcast.plans.scoring import scorable_split
 from shelfcast.session import shared_path
@@ -20,7 +20,8 @@ def training_table_build(spark: SparkSession, base_dir: str, out_dir: str | None
     """Write the training table (current, complete versions) and the quarantine
     of current versions with a missing value, naming the first such column."""
     out_dir = out_dir or shared_path(spark, "training_table", unique=True)
-    good, bad = split_labelled(current_versions(history(spark, base_dir)), RETAIL_SPEC)
+    good, bad = split_labelled(current_versions(needed_columns(history(spark, base_dir), RETAIL_SPEC)),
+                               RETAIL_SPEC)
     write_table(bad, f"{out_dir}/quarantine")
     return write_table(good, f"{out_dir}/labelled")
 
@@ -45,8 +46,7 @@ def sales_history_upsert(spark: SparkSession, base_dir: str, table_dir: str | No
 def training_snapshot_as_of(spark: SparkSession, base_dir: str,
                             as_of: str = "2024-07-01 00:00:00") -> DataFrame:
     """The training table as it stood at load time ``as_of`` (UTC)."""
-    ts = F.lit(as_of.strip().replace(" ", "T") + "Z").cast("timestamp")
-    return snapshot_as_of(history(spark, base_dir), ts, RETAIL_SPEC)
+    return snapshot_as_of(history(spark, base_dir), as_of, RETAIL_SPEC)
 
 
 def training_projection(spark: SparkSession, base_dir: str) -> DataFrame:

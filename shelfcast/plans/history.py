@@ -69,11 +69,19 @@ def split_labelled(current: DataFrame, spec: FeatureSpec = RETAIL_SPEC,
     return labelled, quarantine
 
 
+def needed_columns(history: DataFrame, spec: FeatureSpec, extra: Sequence[str] = (),
+                   key: Sequence[str] = SALES_KEY) -> DataFrame:
+    """Only the columns the labelled rows use, so the scan reads no others and
+    the winner struct carries nothing extra through the shuffle."""
+    cols = [*key, *ORDER_COLS, *spec.keys, spec.label, *spec.predictors, *extra]
+    return history.select(*dict.fromkeys(cols))
+
+
 def training_table(history: DataFrame, spec: FeatureSpec = RETAIL_SPEC,
                    extra: Sequence[str] = ()) -> DataFrame:
     """Labelled rows: the current version of every key with no missing value.
     ``extra`` history columns (e.g. the sales key) ride along."""
-    return split_labelled(current_versions(history), spec, extra)[0]
+    return split_labelled(current_versions(needed_columns(history, spec, extra)), spec, extra)[0]
 
 
 def snapshot_as_of(history: DataFrame, as_of, spec: FeatureSpec = RETAIL_SPEC) -> DataFrame:
@@ -81,5 +89,5 @@ def snapshot_as_of(history: DataFrame, as_of, spec: FeatureSpec = RETAIL_SPEC) -
 
     Only rows loaded at or before ``as_of`` count; the filter reaches the
     parquet scan, so later row groups are skipped."""
-    ts = F.to_timestamp(F.lit(as_of)) if isinstance(as_of, str) else F.lit(as_of)
+    ts = F.lit(as_of.strip().replace(" ", "T") + "Z").cast("timestamp") if isinstance(as_of, str) else as_of
     return training_table(history.where(F.col("loaded_at") <= ts), spec)

@@ -7,9 +7,10 @@ part of the key, so every version of a key sits in one partition):
 * ``current``: one row per key, the winning version plus ``version_count``.
 
 A batch touches only the weeks it holds.  Their stored versions are unioned
-with the batch, copies removed, winners recomputed, and the result is staged
-in a fresh folder; then only those week partitions of both tables are
-replaced (dynamic partition overwrite).  Winner and distinct count are
+with the batch, copies removed, and the result is staged in a fresh folder
+(the versions table cannot be read and overwritten by one job).  Winners are
+recomputed from the staged versions, and only the touched week partitions of
+both tables are replaced (dynamic partition overwrite).  Winner and distinct count are
 order-free, so any split of the history into batches, in any order, gives
 the same table, and merging a batch twice changes nothing.  A job that dies
 between the two replacements is repaired by running the batch again.
@@ -46,10 +47,14 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def _replace_partitions(staged: str, target: str, spark: SparkSession) -> None:
-    (spark.read.parquet(staged).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION_COL).parquet(target))
+def _write_partitions(df: DataFrame, target: str, replace: bool) -> None:
+    """Write ``df`` partitioned by week; with ``replace``, only the weeks it
+    holds are replaced.  The rebalance hint lets adaptive execution size the
+    files of each week and split a week that is much larger than the rest."""
+    writer = df.hint("rebalance", PARTITION_COL).write
+    if replace:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(PARTITION_COL).parquet(target)
 
 
 def merge_into_current(
@@ -74,12 +79,10 @@ def merge_into_current(
         versions = merged.dropDuplicates([PARTITION_COL, "record_id"])
         staging = f"{table_dir}/_staging/{uuid.uuid4().hex}"
         try:
-            versions.write.partitionBy(PARTITION_COL).parquet(f"{staging}/versions")
+            _write_partitions(versions, f"{staging}/versions", replace=False)
             staged = spark.read.parquet(f"{staging}/versions").select(*columns)
-            current = current_versions(staged, key, with_version_count=True)
-            current.write.partitionBy(PARTITION_COL).parquet(f"{staging}/current")
-            _replace_partitions(f"{staging}/versions", versions_dir, spark)
-            _replace_partitions(f"{staging}/current", current_dir, spark)
+            _write_partitions(current_versions(staged, key, with_version_count=True), current_dir, replace=True)
+            _write_partitions(staged, versions_dir, replace=True)
         finally:
             remove_own(spark, staging)
     return read_current(spark, table_dir, columns)

@@ -1,11 +1,12 @@
 """Labelled rows, encoded once and split once, shared by many model fits.
 
-``prepare`` runs the common front half of every experiment: vocabularies on
-the labelled rows, the keyed split, and the featurizer.  The encoded rows are
+``prepare`` runs the common front half of every experiment: the keyed split,
+vocabularies on the labelled rows, and the featurizer.  The labelled rows are
 laid out by a hash of the row key into a fixed number of partitions and
 sorted within them, so seeded bootstraps draw the same rows on every run, and
-they are persisted once so that every fit and evaluation reads memory
-instead of re-scanning and re-encoding the source.
+they are persisted once, so that building the labelled rows (a shuffle) runs
+once per experiment.  Encoding is a cheap projection applied on the fly;
+MLlib's tree learners cache their own binned copy of it.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ class Prepared:
     vocab: Vocabulary
     featurizer: PipelineModel
     data: DataFrame
+    source: DataFrame | None = None
 
     @property
     def train(self) -> DataFrame:
@@ -44,7 +46,8 @@ class Prepared:
         return self.data.where(~F.col("in_training"))
 
     def release(self) -> None:
-        self.data.unpersist()
+        if self.source is not None:
+            self.source.unpersist()
 
 
 def layout_partitions(spark, partitions: int | None) -> int:
@@ -71,15 +74,15 @@ def prepare(
     and ``features``."""
     keys = list(spec.keys)
     split_keys = list(split_keys) if split_keys is not None else keys
-    if vocab is None:
-        vocab = fit_vocabulary(labelled, spec.categorical)
-    model = featurizer(labelled, spec, vocab, handle_invalid)
+    layout_keys = keys or split_keys
     split = with_bucket(labelled, split_keys, seed)
-    encoded = model.transform(split).select(
+    laid = stable_layout(split, layout_keys, layout_partitions(labelled.sparkSession, partitions))
+    if persist:
+        laid = laid.persist(StorageLevel.MEMORY_AND_DISK)
+    if vocab is None:
+        vocab = fit_vocabulary(laid, spec.categorical)
+    model = featurizer(laid, spec, vocab, handle_invalid)
+    data = model.transform(laid).select(
         *keys, *[c for c in keep if c not in keys], "label", "bucket", "in_training", "features"
     )
-    layout_keys = keys or split_keys
-    data = stable_layout(encoded, layout_keys, layout_partitions(labelled.sparkSession, partitions))
-    if persist:
-        data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    return Prepared(spec, vocab, model, data)
+    return Prepared(spec, vocab, model, data, laid)

@@ -69,7 +69,7 @@ def csv_linear_models_experiment(spark: SparkSession, base_dir: str) -> DataFram
     hash of file name and line number; holdout R² per model."""
     p = prepare(training_lines(spark, base_dir), LINE_SPEC)
     try:
-        fitted = X.fit_candidates(p.train, X.LINEAR_MODELS)
+        fitted = X.fit_candidates(p.train, X.LINEAR_MODELS, layout=p.layout)
         return small(X.holdout_scores(p, fitted))
     finally:
         p.release()

@@ -22,6 +22,8 @@ from shelfcast.plans.experiments import feature_moments as slot_moments
 from shelfcast.plans.experiments import prepared
 from shelfcast.plans.prepare import layout_partitions
 from shelfcast.plans.scoring import scorable_split
+from shelfcast.session import shared_path
+from shelfcast.sources.sinks import write_table
 from shelfcast.spec import RETAIL_SPEC
 
 SPEC = RETAIL_SPEC
@@ -65,11 +67,14 @@ def feature_slot_layout(spark: SparkSession, base_dir: str) -> DataFrame:
     return slot_layout_frame(spark, vocab, SPEC)
 
 
-def table_featurization(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Scorable requests encoded with the labelled rows' vocabulary."""
+def table_featurization(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scorable requests encoded with the labelled rows' vocabulary; the
+    unscorable ones are written to a quarantine table with the reason."""
+    out_dir = out_dir or shared_path(spark, "featurized_requests", unique=True)
     rows = labelled(spark, base_dir)
     vocab = fit_vocabulary(rows, SPEC.categorical)
-    good, _ = scorable_split(requests(spark, base_dir), vocab, SPEC)
+    good, bad = scorable_split(requests(spark, base_dir), vocab, SPEC)
+    write_table(bad, f"{out_dir}/quarantine")
     model = featurizer(rows, SPEC, vocab)
     return dense_features(model.transform(good).select("request_id", "features"))
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfcast.jobs.common import labelled, small
 from shelfcast.operators import models as M
 from shelfcast.operators.evaluate import r2, residual_summary
-from shelfcast.operators.split import fold_of, with_bucket
+from shelfcast.operators.linear import LinearFit, column_moments
+from shelfcast.operators.split import with_bucket
 from shelfcast.plans import experiments as X
 from shelfcast.plans.prepare import prepare
 from shelfcast.spec import RETAIL_SPEC
@@ -16,9 +17,14 @@ from shelfcast.spec import RETAIL_SPEC
 SPEC = RETAIL_SPEC
 
 
+def _fit(p, estimator):
+    model = estimator.fit(p.train)
+    return model.with_layout(p.layout) if isinstance(model, LinearFit) else model
+
+
 def _holdout_fit(spark, base_dir, estimator) -> DataFrame:
     with X.prepared(labelled(spark, base_dir)) as p:
-        model = estimator.fit(p.train)
+        model = _fit(p, estimator)
         return model.transform(p.holdout).select("record_id", "label", "prediction")
 
 
@@ -36,7 +42,7 @@ def lasso_fit(spark: SparkSession, base_dir: str, reg: float = 13.0) -> DataFram
 
 def _all_rows_fit(spark, base_dir, estimator) -> DataFrame:
     with X.prepared(labelled(spark, base_dir)) as p:
-        model = estimator.fit(p.train)
+        model = _fit(p, estimator)
         return model.transform(p.data).select("record_id", "in_training", "label", "prediction")
 
 
@@ -55,25 +61,25 @@ def boosted_trees_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 def batch_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least-squares prediction appended to every labelled row, both sides."""
     with X.prepared(labelled(spark, base_dir)) as p:
-        model = M.fit_linear(p.train)
+        model = _fit(p, M.linear_estimator())
         return model.transform(p.data).select("record_id", "in_training", "prediction")
 
 
 def holdout_r2(spark: SparkSession, base_dir: str) -> DataFrame:
     with X.prepared(labelled(spark, base_dir)) as p:
-        model = M.fit_linear(p.train)
+        model = _fit(p, M.linear_estimator())
         return small(r2(model.transform(p.holdout)))
 
 
 def r2_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     with X.prepared(labelled(spark, base_dir), keep=("outlet_type",)) as p:
-        model = M.fit_linear(p.train)
+        model = _fit(p, M.linear_estimator())
         return small(r2(model.transform(p.holdout), by=("outlet_type",)))
 
 
 def residual_summary_by_outlet(spark: SparkSession, base_dir: str) -> DataFrame:
     with X.prepared(labelled(spark, base_dir), keep=("outlet_identifier",)) as p:
-        model = M.fit_linear(p.train)
+        model = _fit(p, M.linear_estimator())
         return small(residual_summary(model.transform(p.holdout), by=("outlet_identifier",)))
 
 
@@ -90,7 +96,7 @@ def group_mean_baseline_r2(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def linear_models_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
     with X.prepared(labelled(spark, base_dir)) as p:
-        fitted = X.fit_candidates(p.train, X.LINEAR_MODELS)
+        fitted = X.fit_candidates(p.train, X.LINEAR_MODELS, layout=p.layout)
         return small(X.holdout_scores(p, fitted))
 
 
@@ -137,28 +143,33 @@ def forest_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
 def holdout_predictions_by_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every candidate's holdout prediction side by side."""
     with X.prepared(labelled(spark, base_dir)) as p:
-        fitted = X.fit_candidates(p.train, tuple(X.CANDIDATES))
+        fitted = X.fit_candidates(p.train, tuple(X.CANDIDATES), layout=p.layout)
         return X.holdout_predictions(p, fitted)
 
 
 def kfold_cross_validation(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFrame:
-    """Five keyed folds; each linear model fitted on four and scored on the fifth."""
-    rows = labelled(spark, base_dir)
-    p = prepare(rows, SPEC)
+    """Five keyed folds; each linear model fitted on four and scored on the fifth.
+
+    The moments of every fold come from one aggregation grouped by fold; the
+    training side of fold ``f`` is the total minus fold ``f``."""
+    p = prepare(labelled(spark, base_dir), SPEC)
     try:
         data = p.data.withColumn("fold", (F.col("bucket") % F.lit(folds)).cast("int"))
+        by_fold = column_moments(data, p.layout, by="fold")
+        per_fold = [by_fold[f] for f in range(folds)]
+        total = per_fold[0]
+        for m in per_fold[1:]:
+            total = total + m
         results = []
         for f in range(folds):
-            train = data.where(F.col("fold") != f)
-            test = data.where(F.col("fold") == f)
-            fitted = X.fit_candidates(train, X.LINEAR_MODELS)
-            scores = X.r2_many(X.predict_all(test.select("label", "features"), fitted),
-                               {n: n for n in fitted})
+            fitted = X.fit_candidates(None, X.LINEAR_MODELS, layout=p.layout, given=total - per_fold[f])
+            test = data.where(F.col("fold") == f).select("label", "features", *SPEC.predictors)
+            scores = X.r2_many(X.predict_all(test, fitted), {n: n for n in fitted})
             results += [(r["model"], f, r["r2"]) for r in scores.collect()]
     finally:
         p.release()
-    per_fold = spark.createDataFrame(results, "model string, fold int, r2 double")
-    return per_fold.groupBy("model").agg(
+    per_fold_r2 = spark.createDataFrame(results, "model string, fold int, r2 double")
+    return per_fold_r2.groupBy("model").agg(
         F.count(F.lit(1)).cast("int").alias("folds"),
         F.avg("r2").alias("mean_r2"), F.min("r2").alias("min_r2"), F.max("r2").alias("max_r2"))
 

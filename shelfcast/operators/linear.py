@@ -15,13 +15,24 @@ label means, variances and the correlation matrix, via ``Summarizer`` and
 
 The objective is MLlib's: ``(1/2n) Σ (y − b − x·w)² + λ α Σ σⱼ |wⱼ|
 + λ (1 − α) / (2 σ_y) Σ σⱼ² wⱼ²`` with population standard deviations;
-slots that never vary get weight 0.  Prediction is an expression over the
-feature vector, evaluated on the executors.
+slots that never vary get weight 0.
+
+Moments are additive once turned into raw sums, so the moments of several
+disjoint row sets (cross-validation folds) are computed once each and any
+union is obtained by addition or subtraction.
+
+Prediction is a Spark expression.  When the fit knows the slot layout
+(``with_layout``) and the raw predictor columns are present, it reads them
+directly - numbers times weights plus one weight lookup per categorical
+column - which stays in generated code; otherwise it takes the dot product
+with the feature vector.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
@@ -35,22 +46,95 @@ CD_TOL = 1e-14
 CD_MAX_SWEEPS = 100_000
 
 
+@dataclass(frozen=True)
+class Moments:
+    """Count, means, population standard deviations and correlations of
+    ``[x_1 .. x_p, y]``, the label last."""
+
+    n: int
+    mean: np.ndarray
+    sd: np.ndarray
+    corr: np.ndarray
+    nonzeros: np.ndarray
+
+    def sums(self) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+        """``(n, Σ v, Σ v vᵀ, non-zero counts)`` over the rows."""
+        cov = np.nan_to_num(self.corr) * np.outer(self.sd, self.sd)
+        return self.n, self.n * self.mean, self.n * (cov + np.outer(self.mean, self.mean)), self.nonzeros
+
+    @staticmethod
+    def from_sums(n: int, s1: np.ndarray, s2: np.ndarray, nonzeros: np.ndarray) -> "Moments":
+        """Moments from raw sums.  A column with no non-zero value is exactly 0;
+        a variance within rounding of zero (from subtracting sums) is 0."""
+        empty = nonzeros <= 0
+        s1 = np.where(empty, 0.0, s1)
+        s2 = s2.copy()
+        s2[empty, :] = 0.0
+        s2[:, empty] = 0.0
+        mean = s1 / n
+        cov = s2 / n - np.outer(mean, mean)
+        var = np.diag(cov).copy()
+        var[var <= 1e-12 * np.maximum(np.diag(s2) / n, 1e-300)] = 0.0
+        sd = np.sqrt(np.maximum(var, 0.0))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            corr = cov / np.outer(sd, sd)
+        corr[~np.isfinite(corr)] = np.nan
+        np.fill_diagonal(corr, np.where(sd > 0, 1.0, np.nan))
+        return Moments(n, mean, sd, np.clip(corr, -1.0, 1.0), nonzeros)
+
+    def __add__(self, other: "Moments") -> "Moments":
+        a, b = self.sums(), other.sums()
+        return Moments.from_sums(*(x + y for x, y in zip(a, b)))
+
+    def __sub__(self, other: "Moments") -> "Moments":
+        a, b = self.sums(), other.sums()
+        return Moments.from_sums(*(x - y for x, y in zip(a, b)))
+
+
+def moments(df: DataFrame, features: str = "features", label: str = "label") -> Moments:
+    """One ``Summarizer`` pass and one ``Correlation`` pass over ``[features, label]``."""
+    xy = VectorAssembler(inputCols=[features, label], outputCol="_xy",
+                         handleInvalid="error").transform(df.select(features, label))
+    s = xy.select(Summarizer.metrics("count", "mean", "variance", "numNonZeros")
+                  .summary(F.col("_xy")).alias("s")).first()["s"]
+    n = int(s["count"])
+    if n == 0:
+        raise ValueError("cannot fit a linear model on no rows")
+    mean = s["mean"].toArray()
+    sd = np.sqrt(np.maximum(s["variance"].toArray() * ((n - 1) / n if n > 1 else 0.0), 0.0))
+    corr = Correlation.corr(xy, "_xy", "pearson").first()[0].toArray()
+    return Moments(n, mean, sd, corr, s["numNonZeros"].toArray())
+
+
 def dot_expr(features: str, weights: np.ndarray, intercept: float) -> Column:
-    """``intercept + features · weights`` as a Spark expression."""
+    """``intercept + features · weights`` over the vector column."""
     w = F.array(*[F.lit(float(x)) for x in weights])
     prods = F.zip_with(vector_to_array(F.col(features)), w, lambda a, b: a * b)
     return F.aggregate(prods, F.lit(float(intercept)), lambda acc, v: acc + v)
 
 
+@dataclass(frozen=True)
+class SlotLayout:
+    """Which raw column feeds each slot: ``(slot, column, category or None)``.
+    Categories without a slot (the rarest value, unknown values) weigh 0."""
+
+    slots: tuple[tuple[int, str, str | None], ...]
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        return tuple(dict.fromkeys(c for _, c, _ in self.slots))
+
+
 class LinearFit:
     """A fitted linear model: ``coefficients``, ``intercept`` and ``transform``."""
 
     def __init__(self, coefficients: np.ndarray, intercept: float, features: str = "features",
-                 prediction: str = "prediction"):
+                 prediction: str = "prediction", layout: SlotLayout | None = None):
         self.coefficients_array = np.asarray(coefficients, dtype=float)
         self.intercept = float(intercept)
         self.features = features
         self.prediction = prediction
+        self.layout = layout
 
     @property
     def coefficients(self):
@@ -59,13 +143,37 @@ class LinearFit:
         return DenseVector(self.coefficients_array)
 
     def copy(self) -> "LinearFit":
-        return LinearFit(self.coefficients_array, self.intercept, self.features, self.prediction)
+        return LinearFit(self.coefficients_array, self.intercept, self.features, self.prediction, self.layout)
 
     def setPredictionCol(self, name: str) -> "LinearFit":
         self.prediction = name
         return self
 
+    def with_layout(self, layout: SlotLayout) -> "LinearFit":
+        fit = self.copy()
+        fit.layout = layout
+        return fit
+
+    def column_expr(self) -> Column:
+        """Prediction from the raw predictor columns of the layout."""
+        w = self.coefficients_array
+        expr = F.lit(self.intercept)
+        by_col: dict[str, list[tuple[str, float]]] = {}
+        for slot, col, cat in self.layout.slots:
+            if cat is None:
+                expr = expr + F.col(col).cast("double") * F.lit(float(w[slot]))
+            else:
+                by_col.setdefault(col, []).append((cat, float(w[slot])))
+        for col, pairs in by_col.items():
+            pairs = [(c, v) for c, v in pairs if v != 0.0]
+            if pairs:
+                lookup = F.create_map(*[x for c, v in pairs for x in (F.lit(c), F.lit(v))])
+                expr = expr + F.coalesce(F.element_at(lookup, F.col(col)), F.lit(0.0))
+        return expr
+
     def transform(self, df: DataFrame) -> DataFrame:
+        if self.layout is not None and all(c in df.columns for c in self.layout.columns):
+            return df.withColumn(self.prediction, self.column_expr())
         return df.withColumn(self.prediction, dot_expr(self.features, self.coefficients_array, self.intercept))
 
 
@@ -77,33 +185,22 @@ class ExactLinearRegression:
         self.reg, self.alpha = float(reg), float(elastic_net)
         self.features, self.label, self.prediction = features, label, prediction
 
-    def moments(self, df: DataFrame):
-        """Count, means, population stddevs and correlations of ``[features, label]``."""
-        xy = VectorAssembler(inputCols=[self.features, self.label], outputCol="_xy",
-                             handleInvalid="error").transform(df.select(self.features, self.label))
-        s = xy.select(Summarizer.metrics("count", "mean", "variance").summary(F.col("_xy")).alias("s")).first()["s"]
-        n = int(s["count"])
-        if n == 0:
-            raise ValueError("cannot fit a linear model on no rows")
-        mean = s["mean"].toArray()
-        sd = np.sqrt(np.maximum(s["variance"].toArray() * ((n - 1) / n if n > 1 else 0.0), 0.0))
-        corr = Correlation.corr(xy, "_xy", "pearson").first()[0].toArray()
-        return n, mean, sd, corr
+    def moments(self, df: DataFrame) -> Moments:
+        return moments(df, self.features, self.label)
 
     def fit(self, df: DataFrame) -> LinearFit:
         return self.fit_from(self.moments(df))
 
-    def fit_from(self, moments) -> LinearFit:
-        """Solve from precomputed ``moments(df)``; several penalties can share one pass."""
-        n, mean, sd, corr = moments
-        p = len(mean) - 1
-        mx, my, sx, sy = mean[:p], mean[p], sd[:p], sd[p]
+    def fit_from(self, m: Moments) -> LinearFit:
+        """Solve from precomputed moments; several penalties can share one pass."""
+        p = len(m.mean) - 1
+        mx, my, sx, sy = m.mean[:p], m.mean[p], m.sd[:p], m.sd[p]
         keep = sx > 1e-12 * np.maximum(1.0, np.abs(mx))
         w = np.zeros(p)
         if sy > 0 and keep.any():
-            R = np.nan_to_num(corr[:p, :p][np.ix_(keep, keep)])
+            R = np.nan_to_num(m.corr[:p, :p][np.ix_(keep, keep)])
             np.fill_diagonal(R, 1.0)
-            c = np.nan_to_num(corr[:p, p][keep]) * sy
+            c = np.nan_to_num(m.corr[:p, p][keep]) * sy
             wz = solve_standardised(R, c, self.reg * self.alpha, self.reg * (1 - self.alpha) / sy)
             w[keep] = wz / sx[keep]
         b = my - float(mx @ w)
@@ -137,8 +234,90 @@ def solve_standardised(R: np.ndarray, c: np.ndarray, l1: float, l2: float) -> np
 
 
 def fit_family(df: DataFrame, penalties: dict[str, tuple[float, float]], features: str = "features",
-               label: str = "label") -> dict[str, LinearFit]:
-    """Fit several ``name -> (reg, elastic_net)`` models from one pass of moments."""
-    moments = ExactLinearRegression(features=features, label=label).moments(df)
-    return {name: ExactLinearRegression(reg, alpha, features, label).fit_from(moments)
+               label: str = "label", layout: SlotLayout | None = None,
+               given: Moments | None = None) -> dict[str, LinearFit]:
+    """Fit several ``name -> (reg, elastic_net)`` models from one pass of moments
+    (or from ``given`` moments).  With a ``layout`` whose raw columns ``df``
+    holds, the moments come from one aggregation over those columns."""
+    if given is not None:
+        m = given
+    elif layout is not None and all(c in df.columns for c in layout.columns):
+        m = column_moments(df, layout, label)
+    else:
+        m = moments(df, features, label)
+    fits = {name: ExactLinearRegression(reg, alpha, features, label).fit_from(m)
             for name, (reg, alpha) in penalties.items()}
+    if layout is not None:
+        fits = {name: f.with_layout(layout) for name, f in fits.items()}
+    return fits
+
+
+def layout_of(slots: Sequence[tuple]) -> SlotLayout:
+    """Build a layout from ``(slot, source_column, category, is_binary)`` rows."""
+    return SlotLayout(tuple((s, col, cat) for s, col, cat, _ in slots))
+
+
+def column_moments(df: DataFrame, layout: SlotLayout, label: str = "label",
+                   by: str | None = None) -> Moments | dict:
+    """The moments of ``[slots, label]`` from the raw predictor columns, in one
+    aggregation.
+
+    A slot is a numeric column or one category of a categorical column, so
+    every raw sum is a count or a sum of numbers within a group of one or two
+    categorical columns.  One ``GROUPING SETS`` aggregation (every single
+    categorical column, every pair, and the empty set) yields them all; its
+    output holds one row per observed value or value pair, bounded by the
+    category domains rather than the row count, and partial aggregation
+    combines it map-side.  With ``by``, every set is also grouped by that
+    column and a dict ``{value: Moments}`` is returned."""
+    numeric = [col for _, col, cat in layout.slots if cat is None]
+    categorical = [c for c in layout.columns if c not in numeric]
+    slot_of = {(col, cat): s for s, col, cat in layout.slots}
+    num_slot = {col: s for s, col, cat in layout.slots if cat is None}
+    p = len(layout.slots)
+    values = [*numeric, label]
+    pos = {**{c: num_slot[c] for c in numeric}, label: p}
+
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for i, a in enumerate(values):
+        x = F.col(a).cast("double")
+        aggs += [F.sum(x).alias(f"_s{i}"), F.count(F.when(x != 0, 1)).alias(f"_z{i}")]
+        for j in range(i, len(values)):
+            aggs.append(F.sum(x * F.col(values[j]).cast("double")).alias(f"_p{i}_{j}"))
+    cats = [F.col(c) for c in categorical]
+    sets = [[c] for c in cats] + [[a, b] for k, a in enumerate(cats) for b in cats[k + 1:]] + [[]]
+    if by is not None:
+        sets = [[F.col(by), *s] for s in sets]
+    group_cols = ([F.col(by)] if by is not None else []) + cats
+    grouped = df.groupingSets(sets, *group_cols).agg(*aggs, F.grouping_id().alias("_gid"))
+    rows = grouped.collect()
+
+    width = len(group_cols)
+    offset = 1 if by is not None else 0
+    acc: dict = {}
+    for r in rows:
+        gid = r["_gid"]
+        present = [c for k, c in enumerate(categorical) if not (gid >> (width - 1 - (k + offset))) & 1]
+        key = r[by] if by is not None else None
+        n_, s1, s2, nz = acc.setdefault(key, [0, np.zeros(p + 1), np.zeros((p + 1, p + 1)), np.zeros(p + 1)])
+        if not present:
+            acc[key][0] = r["_n"]
+            for i, a in enumerate(values):
+                s1[pos[a]] = r[f"_s{i}"] or 0.0
+                nz[pos[a]] = r[f"_z{i}"]
+                for j in range(i, len(values)):
+                    v = r[f"_p{i}_{j}"] or 0.0
+                    s2[pos[a], pos[values[j]]] = s2[pos[values[j]], pos[a]] = v
+        elif len(present) == 1:
+            s = slot_of.get((present[0], r[present[0]]))
+            if s is None:
+                continue
+            s1[s] = s2[s, s] = nz[s] = r["_n"]
+            for i, a in enumerate(values):
+                s2[s, pos[a]] = s2[pos[a], s] = r[f"_s{i}"] or 0.0
+        else:
+            s, t = slot_of.get((present[0], r[present[0]])), slot_of.get((present[1], r[present[1]]))
+            if s is not None and t is not None:
+                s2[s, t] = s2[t, s] = r["_n"]
+    out = {k: Moments.from_sums(v[0], v[1], v[2], v[3]) for k, v in acc.items()}
+    return out if by is not None else out[None]

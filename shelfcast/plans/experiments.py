@@ -57,10 +57,11 @@ def prepared(labelled: DataFrame, spec: FeatureSpec = RETAIL_SPEC, **kw):
         p.release()
 
 
-def fit_candidates(train: DataFrame, names: Sequence[str]) -> dict:
-    """Fit the named candidates; the linear ones share one pass of moments."""
+def fit_candidates(train: DataFrame, names: Sequence[str], layout=None, given=None) -> dict:
+    """Fit the named candidates; the linear ones share one pass of moments
+    (or use ``given`` moments) and predict from raw columns via ``layout``."""
     linear = {n: LINEAR_PENALTIES[n] for n in names if n in LINEAR_PENALTIES}
-    fitted = fit_family(train, linear) if linear else {}
+    fitted = fit_family(train, linear, layout=layout, given=given) if linear else {}
     return {name: fitted[name] if name in fitted else CANDIDATES[name]().fit(train) for name in names}
 
 
@@ -79,13 +80,13 @@ def holdout_predictions(p: Prepared, fitted: Mapping[str, object], keys: Sequenc
 
 def holdout_scores(p: Prepared, fitted: Mapping[str, object]) -> DataFrame:
     """``(model, r2)`` for every fitted model, from one pass over the holdout."""
-    preds = predict_all(p.holdout.select("label", "features"), fitted)
+    preds = predict_all(p.holdout.select("label", "features", *p.spec.predictors), fitted)
     return r2_many(preds, {name: name for name in fitted})
 
 
 def leaderboard(p: Prepared, names: Sequence[str] = tuple(CANDIDATES)) -> DataFrame:
     """Fit each candidate on the training side and rank by holdout R²."""
-    fitted = fit_candidates(p.train, names)
+    fitted = fit_candidates(p.train, names, layout=p.layout)
     scores = holdout_scores(p, fitted)
     return rank_by(scores, "r2", "model").select("model", "r2", "rank")
 
@@ -121,7 +122,7 @@ def regularization_sweep(p: Prepared, grid: Sequence[float] = REG_GRID) -> DataF
         for i, lam in enumerate(grid):
             penalties[f"{penalty}_{i}"] = (float(lam), alpha)
             meta[f"{penalty}_{i}"] = (penalty, float(lam))
-    fitted = fit_family(p.train, penalties)
+    fitted = fit_family(p.train, penalties, layout=p.layout)
     nonzero = {n: int(np.sum(np.abs(m.coefficients_array) > 1e-6)) for n, m in fitted.items()}
     scores = holdout_scores(p, fitted)
     lookup = p.data.sparkSession.createDataFrame(

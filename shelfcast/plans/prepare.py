@@ -24,7 +24,9 @@ from shelfcast.operators.features import (
     Vocabulary,
     featurizer,
     fit_vocabulary,
+    slot_layout,
 )
+from shelfcast.operators.linear import SlotLayout, layout_of
 from shelfcast.operators.split import stable_layout, with_bucket
 from shelfcast.spec import DEFAULT_SEED, RETAIL_SPEC, FeatureSpec
 
@@ -45,6 +47,10 @@ class Prepared:
     def holdout(self) -> DataFrame:
         return self.data.where(~F.col("in_training"))
 
+    @property
+    def layout(self) -> SlotLayout:
+        return layout_of(slot_layout(self.vocab, self.spec))
+
     def release(self) -> None:
         if self.source is not None:
             self.source.unpersist()
@@ -70,8 +76,8 @@ def prepare(
     """Encode ``labelled`` (keys, ``label``, predictors) and split it by key.
 
     The vocabulary is fitted on all labelled rows unless given.  Output rows
-    hold the keys, ``keep`` columns, ``label``, ``bucket``, ``in_training``
-    and ``features``."""
+    hold the keys, ``keep`` columns, the raw predictors, ``label``,
+    ``bucket``, ``in_training`` and ``features``."""
     keys = list(spec.keys)
     split_keys = list(split_keys) if split_keys is not None else keys
     layout_keys = keys or split_keys
@@ -82,7 +88,6 @@ def prepare(
     if vocab is None:
         vocab = fit_vocabulary(laid, spec.categorical)
     model = featurizer(laid, spec, vocab, handle_invalid)
-    data = model.transform(laid).select(
-        *keys, *[c for c in keep if c not in keys], "label", "bucket", "in_training", "features"
-    )
+    cols = dict.fromkeys([*keys, *keep, *spec.predictors, "label", "bucket", "in_training", "features"])
+    data = model.transform(laid).select(*cols)
     return Prepared(spec, vocab, model, data, laid)

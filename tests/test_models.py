@@ -1,6 +1,7 @@
 """Linear fits against closed forms, tree fits against stump rules, and R² edge cases."""
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 from pyspark.ml.feature import VectorAssembler
 
@@ -112,3 +113,26 @@ def test_r2_many_equals_single(spark):
     many = {r["model"]: r["r2"] for r in r2_many(df, {"a": "a", "b": "b"}).collect()}
     assert many["a"] == pytest.approx(r2(df, prediction="a").first()["r2"])
     assert many["b"] == pytest.approx(r2(df, prediction="b").first()["r2"])
+
+
+def test_column_moments_equal_vector_moments(spark):
+    from shelfcast.jobs.common import labelled
+    from shelfcast.operators.linear import column_moments, moments
+    from shelfcast.plans.prepare import prepare
+    from tests.conftest import data_dir
+
+    p = prepare(labelled(spark, data_dir("sf0.001")))
+    try:
+        a, b = moments(p.train), column_moments(p.train, p.layout)
+        assert a.n == b.n
+        assert np.allclose(a.mean, b.mean, rtol=1e-12, atol=1e-12)
+        assert np.allclose(a.sd, b.sd, rtol=1e-10, atol=1e-12)
+        assert np.array_equal(a.nonzeros, b.nonzeros)
+        keep = (a.sd > 0)
+        assert np.allclose(a.corr[np.ix_(keep, keep)], b.corr[np.ix_(keep, keep)], atol=1e-10)
+        folds = column_moments(p.data.withColumn("fold", (F.col("bucket") % 3).cast("int")), p.layout, by="fold")
+        total = folds[0] + folds[1] + folds[2]
+        whole = column_moments(p.data, p.layout)
+        assert total.n == whole.n and np.allclose(total.mean, whole.mean, rtol=1e-10, atol=1e-12)
+    finally:
+        p.release()

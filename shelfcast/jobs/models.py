@@ -160,12 +160,18 @@ def kfold_cross_validation(spark: SparkSession, base_dir: str, folds: int = 5) -
         total = per_fold[0]
         for m in per_fold[1:]:
             total = total + m
-        results = []
-        for f in range(folds):
-            fitted = X.fit_candidates(None, X.LINEAR_MODELS, layout=p.layout, given=total - per_fold[f])
-            test = data.where(F.col("fold") == f).select("label", "features", *SPEC.predictors)
-            scores = X.r2_many(X.predict_all(test, fitted), {n: n for n in fitted})
-            results += [(r["model"], f, r["r2"]) for r in scores.collect()]
+        fits = {f: X.fit_candidates(None, X.LINEAR_MODELS, layout=p.layout, given=total - per_fold[f])
+                for f in range(folds)}
+        preds = {}
+        for name in X.LINEAR_MODELS:
+            expr = None
+            for f in range(folds):
+                e = fits[f][name].column_expr()
+                expr = F.when(F.col("fold") == f, e) if expr is None else expr.when(F.col("fold") == f, e)
+            preds[name] = expr
+        scored = data.select("fold", "label", *[e.alias(n) for n, e in preds.items()])
+        scores = X.r2_many(scored, {n: n for n in preds}, by=("fold",))
+        results = [(r["model"], r["fold"], r["r2"]) for r in scores.collect()]
     finally:
         p.release()
     per_fold_r2 = spark.createDataFrame(results, "model string, fold int, r2 double")

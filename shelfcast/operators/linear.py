@@ -207,18 +207,15 @@ class ExactLinearRegression:
         return LinearFit(w, b, self.features, self.prediction)
 
 
-def solve_standardised(R: np.ndarray, c: np.ndarray, l1: float, l2: float) -> np.ndarray:
-    """Minimise ``½ zᵀRz − cᵀz + l1‖z‖₁ + ½ l2‖z‖²``; the least-norm minimiser when
-    ``l1 = l2 = 0`` and ``R`` is singular."""
-    if l1 == 0.0:
-        vals, vecs = np.linalg.eigh(R + l2 * np.eye(len(c)))
-        cut = EIGEN_CUTOFF * max(vals.max(), 1e-300)
-        inv = np.where(vals > cut, 1.0 / np.where(vals > cut, vals, 1.0), 0.0)
-        return vecs @ (inv * (vecs.T @ c))
-    z = np.zeros(len(c))
-    grad = -c.copy()  # R z - c, kept current
-    diag = np.diag(R) + l2
-    for _ in range(CD_MAX_SWEEPS):
+def _least_norm_solve(A: np.ndarray, b: np.ndarray) -> np.ndarray:
+    vals, vecs = np.linalg.eigh(A)
+    cut = EIGEN_CUTOFF * max(vals.max(), 1e-300)
+    inv = np.where(vals > cut, 1.0 / np.where(vals > cut, vals, 1.0), 0.0)
+    return vecs @ (inv * (vecs.T @ b))
+
+
+def _cd_sweeps(R, c, l1, diag, z, grad, sweeps):
+    for _ in range(sweeps):
         biggest = 0.0
         for j in range(len(z)):
             rho = -(grad[j] - R[j, j] * z[j])
@@ -229,7 +226,43 @@ def solve_standardised(R: np.ndarray, c: np.ndarray, l1: float, l2: float) -> np
                 z[j] = new
                 biggest = max(biggest, abs(d) * math.sqrt(diag[j]))
         if biggest < CD_TOL * max(1.0, float(np.abs(c).max())):
-            break
+            return True
+    return False
+
+
+def solve_standardised(R: np.ndarray, c: np.ndarray, l1: float, l2: float) -> np.ndarray:
+    """Minimise ``½ zᵀRz − cᵀz + l1‖z‖₁ + ½ l2‖z‖²``; the least-norm minimiser when
+    ``l1 = l2 = 0`` and ``R`` is singular.
+
+    With an L1 part, coordinate descent finds the active set and signs; the
+    stationarity equations on that set are then solved exactly and accepted
+    once the optimality conditions hold for every coordinate."""
+    p = len(c)
+    if l1 == 0.0:
+        return _least_norm_solve(R + l2 * np.eye(p), c)
+    z = np.zeros(p)
+    grad = -c.copy()  # R z - c, kept current
+    diag = np.diag(R) + l2
+    tol = 1e-10 * max(1.0, float(np.abs(c).max()))
+    for _ in range(CD_MAX_SWEEPS // 50):
+        if _cd_sweeps(R, c, l1, diag, z, grad, 50):
+            return z
+        active = z != 0.0
+        if not active.any():
+            continue
+        signs = np.sign(z[active])
+        RA = R[np.ix_(active, active)] + l2 * np.eye(int(active.sum()))
+        trial = np.zeros(p)
+        trial[active] = _least_norm_solve(RA, c[active] - l1 * signs)
+        if np.any(np.sign(trial[active]) != signs):
+            continue
+        g = R @ trial + l2 * trial - c
+        inactive_ok = np.all(np.abs(g[~active]) <= l1 + tol)
+        active_ok = np.allclose(g[active], -l1 * signs, atol=tol)
+        if inactive_ok and active_ok:
+            return trial
+        z[:] = trial
+        grad[:] = R @ z - c
     return z
 
 

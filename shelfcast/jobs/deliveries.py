@@ -3,6 +3,7 @@ original experiment and final job run straight from the deliveries."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from shelfcast.plans import experiments as X
 from shelfcast.plans.prepare import prepare
 from shelfcast.plans.scoring import fit_unit, scorable_split, score
 from shelfcast.session import shared_path
-from shelfcast.sources.deliveries import infer_file_types, parse_deliveries, type_drift
+from shelfcast.sources.deliveries import classify_lines, infer_file_types, parse_deliveries, type_drift
 from shelfcast.sources.sinks import read_predictions, write_predictions, write_table
 from shelfcast.spec import FeatureSpec, RETAIL_SPEC
 
@@ -32,9 +33,14 @@ def deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
 def csv_delivery_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse delivered lines; write parsed rows and the quarantine as tables."""
     out_dir = out_dir or shared_path(spark, "delivery_ingest", unique=True)
-    good, bad = parse_deliveries(deliveries(spark, base_dir))
-    write_table(bad, f"{out_dir}/quarantine")
-    return write_table(good, f"{out_dir}/rows")
+    lines = deliveries(spark, base_dir)
+    classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good, bad = parse_deliveries(lines, classified)
+        write_table(bad, f"{out_dir}/quarantine")
+        return write_table(good, f"{out_dir}/rows")
+    finally:
+        classified.unpersist()
 
 
 def malformed_csv_lines(spark: SparkSession, base_dir: str) -> DataFrame:

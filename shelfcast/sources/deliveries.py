@@ -73,18 +73,23 @@ def _field(fields: Column, header: Column, name: str) -> Column:
 
 def classify_lines(deliveries: DataFrame) -> DataFrame:
     """Every non-skipped data line with its file's header fields, kind,
-    parsed fields and ``reason`` (null for a good line)."""
+    parsed fields and ``reason`` (null for a good line).
+
+    Lines are tokenised before they meet their header, so the fields are
+    computed once per line and later steps refer to them as a column."""
     lines = deliveries.select("file_name", "line_number", "line", clean_line(F.col("line")).alias("text"))
     headers = lines.where(F.col("line_number") == 1).select(
         "file_name", F.col("text").alias("header_text"),
         F.split(F.col("text"), ",").alias("header"),
     )
-    data = lines.where(F.col("line_number") > 1).join(headers, "file_name")
-    data = data.where((F.trim(F.col("text")) != "") & (F.col("text") != F.col("header_text")))
     quotes = F.length(F.col("text")) - F.length(F.regexp_replace(F.col("text"), '"', ""))
-    open_quote = (quotes % 2) == 1
-    fields = F.when(~open_quote, split_fields(F.col("text")))
-    data = data.withColumn("fields", fields).withColumn(
+    tokens = (
+        lines.where((F.col("line_number") > 1) & (F.trim(F.col("text")) != ""))
+        .withColumn("open_quote", (quotes % 2) == 1)
+        .withColumn("fields", F.when(~F.col("open_quote"), split_fields(F.col("text"))))
+    )
+    data = tokens.join(headers, "file_name").where(F.col("text") != F.col("header_text"))
+    data = data.withColumn(
         "kind", F.when(F.col("header_text").endswith(TARGET_FIELD), F.lit("train")).otherwise(F.lit("score"))
     )
     bad_number = F.lit(False)
@@ -92,7 +97,7 @@ def classify_lines(deliveries: DataFrame) -> DataFrame:
         v = _field(F.col("fields"), F.col("header"), name)
         bad_number = bad_number | (v.isNotNull() & ~is_decimal(v))
     reason = (
-        F.when(open_quote, F.lit("open_quote"))
+        F.when(F.col("open_quote"), F.lit("open_quote"))
         .when(F.size("fields") != F.size("header"), F.lit("field_count"))
         .when(bad_number, F.lit("bad_number"))
     )
@@ -109,10 +114,12 @@ def _typed(data: DataFrame) -> DataFrame:
     return data.select("file_name", "line_number", "kind", *cols)
 
 
-def parse_deliveries(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_deliveries(deliveries: DataFrame, classified: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Parsed good lines (``PARSED_SCHEMA``) and quarantined lines
-    ``(file_name, line_number, reason, line)``."""
-    classified = classify_lines(deliveries)
+    ``(file_name, line_number, reason, line)``; pass ``classified`` (e.g. a
+    persisted ``classify_lines`` result) to parse only once for both."""
+    if classified is None:
+        classified = classify_lines(deliveries)
     good = _typed(classified.where(F.col("reason").isNull()))
     bad = classified.where(F.col("reason").isNotNull()).select("file_name", "line_number", "reason", "line")
     return good, bad

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.sources.deliveries import parse_deliveries
+from shelfcast.sources.deliveries import classify_lines, parse_deliveries
 from shelfcast.streaming.sinks import read_batches, run_to_end, write_batch
 
 LINES_SCHEMA = "file_name string, line_number bigint, line string"
@@ -33,16 +33,18 @@ def lines_from_text(files: DataFrame, root: str) -> DataFrame:
 
 def ingest_batch(spark: SparkSession, lines: DataFrame, batch_id: int, out_dir: str) -> None:
     """Parse one micro-batch of lines and write rows, quarantine and the file log."""
+    done = read_batches(spark, f"{out_dir}/files", before=batch_id)
+    if done is not None:
+        lines = lines.join(done.select("file_name"), "file_name", "left_anti")
     lines = lines.dropDuplicates(["file_name", "line_number"]).persist()
+    classified = classify_lines(lines).persist()
     try:
-        done = read_batches(spark, f"{out_dir}/files", before=batch_id)
-        if done is not None:
-            lines = lines.join(done.select("file_name"), "file_name", "left_anti")
-        good, bad = parse_deliveries(lines)
+        good, bad = parse_deliveries(lines, classified)
         write_batch(good, f"{out_dir}/rows", batch_id)
         write_batch(bad, f"{out_dir}/quarantine", batch_id)
         write_batch(lines.select("file_name").distinct(), f"{out_dir}/files", batch_id)
     finally:
+        classified.unpersist()
         lines.unpersist()
 
 

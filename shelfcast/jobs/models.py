@@ -147,6 +147,16 @@ def holdout_predictions_by_model(spark: SparkSession, base_dir: str) -> DataFram
         return X.holdout_predictions(p, fitted)
 
 
+def model_r2_by_outlet_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holdout R² of each of the six candidates within each outlet type, from
+    one fit per candidate and one pass over the holdout, to show where the
+    tree models beat the linear ones."""
+    with X.prepared(labelled(spark, base_dir), keep=("outlet_type",)) as p:
+        fitted = X.fit_candidates(p.train, tuple(X.CANDIDATES), layout=p.layout)
+        preds = X.predict_all(p.holdout, fitted)
+        return small(X.r2_many(preds, {n: n for n in fitted}, by=("outlet_type",), rows_name="holdout_rows"))
+
+
 def kfold_cross_validation(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFrame:
     """Five keyed folds; each linear model fitted on four and scored on the fifth.
 

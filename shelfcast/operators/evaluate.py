@@ -39,8 +39,9 @@ def r2(df: DataFrame, label: str = "label", prediction: str = "prediction",
 
 
 def r2_many(df: DataFrame, predictions: Mapping[str, str], label: str = "label",
-            name_col: str = "model", by: Sequence[str] = ()) -> DataFrame:
-    """R² of several prediction columns in one aggregation: ``(by.., name, r2)`` rows."""
+            name_col: str = "model", by: Sequence[str] = (), rows_name: str | None = None) -> DataFrame:
+    """R² of several prediction columns in one aggregation: ``(by.., name, r2)``
+    rows, with the row count as ``rows_name`` when given."""
     aggs = [F.count(F.lit(1)).alias("_n"), F.var_pop(F.col(label)).alias("_var")]
     for i, col in enumerate(predictions.values()):
         aggs.append(F.sum(_checked(label, col)).alias(f"_sse{i}"))
@@ -49,7 +50,9 @@ def r2_many(df: DataFrame, predictions: Mapping[str, str], label: str = "label",
         F.struct(F.lit(name).alias(name_col), _r2(F.col(f"_sse{i}"), F.col("_n"), F.col("_var")).alias("r2"))
         for i, name in enumerate(predictions)
     ]
-    return one.select(*by, F.explode(F.array(*pairs)).alias("_m")).select(*by, f"_m.{name_col}", "_m.r2")
+    rows = [F.col("_n").alias(rows_name)] if rows_name else []
+    return one.select(*by, *rows, F.explode(F.array(*pairs)).alias("_m")).select(
+        *by, f"_m.{name_col}", *([rows_name] if rows_name else []), "_m.r2")
 
 
 def residual_summary(df: DataFrame, by: Sequence[str], label: str = "label",

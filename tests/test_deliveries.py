@@ -68,3 +68,21 @@ def test_inferred_types_and_drift(spark):
              for r in type_drift(infer_file_types(deliveries(spark))).collect()}
     assert drift["Item_MRP"] == (2, ["double", "int"], True)
     assert drift["Item_Outlet_Sales"] == (1, ["double"], False)
+
+
+def test_read_csv_infers_types_keeps_quoted_commas_and_nulls(spark, scratch):
+    from shelfcast.sources.tables import read_csv
+
+    # Made-up sample file in the delivered layout.
+    path = f"{scratch}/sample.csv"
+    with open(path, "w") as fh:
+        fh.write("Item_Visibility,Item_Type,Item_MRP,Outlet_Identifier,Outlet_Location_Type,Outlet_Type,"
+                 "Item_Outlet_Sales\n")
+        fh.write("0.02,Dairy,100,OUT1,Tier 1,Market,1500.5\n")
+        fh.write('0.0,"Fruit, Fresh",50,OUT2,Tier 2,Grocery,200.0\n')
+        fh.write("0.1,,75,OUT1,Tier 1,Market,900.25\n")
+    df = read_csv(spark, path)
+    types = dict(df.dtypes)
+    assert types["Item_MRP"] == "int" and types["Item_Visibility"] == "double"
+    rows = df.orderBy("Item_MRP").collect()
+    assert [r["Item_Type"] for r in rows] == ["Fruit, Fresh", None, "Dairy"]

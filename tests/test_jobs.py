@@ -208,3 +208,14 @@ def test_holdout_forecast_rows(spark, label_range):
     (lo, hi), _ = label_range
     assert all(lo <= r["prediction"] <= hi for r in rows)
     assert not math.isnan(sum(r["prediction"] for r in rows))
+
+
+def test_model_r2_by_outlet_type_agrees_with_single_model_breakdown(spark):
+    rows = models.model_r2_by_outlet_type(spark, SMALL).collect()
+    assert {r["model"] for r in rows} == {"least_squares", "ridge_10", "lasso_13", "decision_tree",
+                                         "forest_20", "boosted_10"}
+    single = {r["outlet_type"]: r for r in models.r2_by_segment(spark, SMALL).collect()}
+    for r in rows:
+        if r["model"] == "least_squares":
+            assert r["holdout_rows"] == single[r["outlet_type"]]["holdout_rows"]
+            assert r["r2"] == pytest.approx(single[r["outlet_type"]]["r2"], abs=1e-9)

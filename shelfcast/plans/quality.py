@@ -189,7 +189,8 @@ def share_drift(labelled: DataFrame, requests: DataFrame, columns: Sequence[str]
 def missing_references(tables: dict[str, DataFrame], checks: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
     """Identifier values that a master table lacks: ``(table_name, column_name, value, rows)``.
 
-    ``checks`` holds ``(column, master, master_column)``.  Each table's values
+    ``checks`` holds ``(column, master, master_column)``; master identifiers
+    are unique.  Each table's values
     are counted first, so only distinct identifiers meet the master."""
     parts = []
     for tname, df in tables.items():
@@ -197,8 +198,11 @@ def missing_references(tables: dict[str, DataFrame], checks: Sequence[tuple[str,
             if column not in df.columns:
                 continue
             counts = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-            ids = master.select(F.col(mcol).alias("value"))
-            missing = counts.join(ids, "value", "left_anti")
+            ids = master.select(F.col(mcol).alias("value"), F.lit(True).alias("_known"))
+            # An outer join and a null test, not an anti-join: the optimizer
+            # would push an anti-join below the aggregation, making every
+            # row, not every distinct value, meet the master table.
+            missing = counts.join(ids, "value", "left").where(F.col("_known").isNull())
             parts.append(missing.select(F.lit(tname).alias("table_name"), F.lit(column).alias("column_name"),
                                         "value", "rows"))
     out = parts[0]

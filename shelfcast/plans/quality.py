@@ -190,8 +190,8 @@ def missing_references(tables: dict[str, DataFrame], checks: Sequence[tuple[str,
     """Identifier values that a master table lacks: ``(table_name, column_name, value, rows)``.
 
     ``checks`` holds ``(column, master, master_column)``; master identifiers
-    are unique.  Each table's values
-    are counted first, so only distinct identifiers meet the master."""
+    are unique.  Each table's values are counted first, so only distinct
+    identifiers meet the master."""
     parts = []
     for tname, df in tables.items():
         for column, master, mcol in checks:

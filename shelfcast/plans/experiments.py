@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import numpy as np
@@ -46,6 +47,21 @@ FOREST_SIZES = (5, 10, 15, 20, 25, 30, 35, 200)
 # Penalty grid of the regularisation sweep.
 REG_GRID = (0.1, 1.0, 3.0, 10.0, 13.0, 30.0, 100.0)
 
+# Independent model fits submitted at once, as MLlib's tuning estimators do
+# with their ``parallelism`` parameter: each fit is a chain of small jobs, and
+# running a few chains together keeps the cluster busy.  Results do not
+# depend on it (every fit has its own fixed seed and reads the same rows).
+FIT_PARALLELISM = 4
+
+
+def fit_all(jobs: Mapping[str, tuple[object, DataFrame]], parallelism: int = FIT_PARALLELISM) -> dict:
+    """Fit ``name -> (estimator, rows)`` concurrently; returns ``name -> model``."""
+    if parallelism <= 1 or len(jobs) <= 1:
+        return {name: est.fit(df) for name, (est, df) in jobs.items()}
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(jobs))) as pool:
+        futures = {name: pool.submit(est.fit, df) for name, (est, df) in jobs.items()}
+        return {name: futures[name].result() for name in jobs}
+
 
 @contextmanager
 def prepared(labelled: DataFrame, spec: FeatureSpec = RETAIL_SPEC, **kw):
@@ -62,7 +78,8 @@ def fit_candidates(train: DataFrame, names: Sequence[str], layout=None, given=No
     (or use ``given`` moments) and predict from raw columns via ``layout``."""
     linear = {n: LINEAR_PENALTIES[n] for n in names if n in LINEAR_PENALTIES}
     fitted = fit_family(train, linear, layout=layout, given=given) if linear else {}
-    return {name: fitted[name] if name in fitted else CANDIDATES[name]().fit(train) for name in names}
+    fitted.update(fit_all({n: (CANDIDATES[n](), train) for n in names if n not in fitted}))
+    return {name: fitted[name] for name in names}
 
 
 def predict_all(df: DataFrame, fitted: Mapping[str, object]) -> DataFrame:
@@ -93,7 +110,8 @@ def leaderboard(p: Prepared, names: Sequence[str] = tuple(CANDIDATES)) -> DataFr
 
 def forest_sweep(p: Prepared, sizes: Sequence[int] = FOREST_SIZES, max_depth: int = 5) -> DataFrame:
     """Fit every forest size on its own and rank by holdout R² (ties to the smaller)."""
-    fitted = {f"forest_{n}": M.fit_forest(p.train, num_trees=n, max_depth=max_depth) for n in sizes}
+    fitted = fit_all({f"forest_{n}": (M.forest_estimator(num_trees=n, max_depth=max_depth), p.train)
+                      for n in sizes})
     scores = holdout_scores(p, fitted).withColumn(
         "num_trees", F.regexp_extract("model", r"(\d+)$", 1).cast("int")
     )
@@ -102,13 +120,14 @@ def forest_sweep(p: Prepared, sizes: Sequence[int] = FOREST_SIZES, max_depth: in
 
 def tree_experiment(p: Prepared, sizes: Sequence[int] = FOREST_SIZES) -> DataFrame:
     """Decision tree, each forest size and 10-round boosting: ``(model, num_trees, r2)``."""
-    fitted = {"decision_tree": M.fit_tree(p.train)}
+    jobs = {"decision_tree": (M.tree_estimator(), p.train)}
     trees = {"decision_tree": 1}
     for n in sizes:
-        fitted[f"forest_{n}"] = M.fit_forest(p.train, num_trees=n)
+        jobs[f"forest_{n}"] = (M.forest_estimator(num_trees=n), p.train)
         trees[f"forest_{n}"] = n
-    fitted["boosted_10"] = M.fit_boosted(p.train, max_iter=10)
+    jobs["boosted_10"] = (M.boosted_estimator(max_iter=10), p.train)
     trees["boosted_10"] = 10
+    fitted = fit_all(jobs)
     counts = F.create_map(*[x for k, v in trees.items() for x in (F.lit(k), F.lit(v))])
     return holdout_scores(p, fitted).select(
         "model", counts[F.col("model")].cast("int").alias("num_trees"), "r2"
@@ -134,7 +153,7 @@ def regularization_sweep(p: Prepared, grid: Sequence[float] = REG_GRID) -> DataF
 
 def seed_stability(p: Prepared, seeds: Sequence[int] = tuple(range(1, 11)), num_trees: int = 5) -> DataFrame:
     """Holdout R² of the same forest refitted under each seed."""
-    fitted = {str(s): M.fit_forest(p.train, num_trees=num_trees, seed=s) for s in seeds}
+    fitted = fit_all({str(s): (M.forest_estimator(num_trees=num_trees, seed=s), p.train) for s in seeds})
     return holdout_scores(p, fitted).select(F.col("model").cast("int").alias("seed"), "r2")
 
 

@@ -99,3 +99,62 @@ def csv_forest_train_and_score(spark: SparkSession, base_dir: str, out_dir: str
     write_predictions(scored, f"{out_dir}/predictions", keys=keys)
     return read_predictions(spark, f"{out_dir}/predictions",
                             "file_name string, line_number bigint, prediction double")
+
+
+# What the delivery parse returns, in SQL over the raw lines (DuckDB dialect):
+# good lines typed, and quarantined lines with the first failing reason.
+
+_DELIVERY_CLASSIFIED_SQL = r"""
+WITH lines AS (
+  SELECT file_name, line_number, line,
+         regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '\r$', '') AS text
+  FROM csv_deliveries),
+headers AS (
+  SELECT file_name, text AS header_text, string_split(text, ',') AS header
+  FROM lines WHERE line_number = 1),
+data AS (
+  SELECT l.file_name, l.line_number, l.line, l.text, h.header_text, h.header,
+         (length(l.text) - length(replace(l.text, '"', ''))) % 2 = 1 AS open_quote
+  FROM lines l JOIN headers h USING (file_name)
+  WHERE l.line_number > 1 AND trim(l.text) <> '' AND l.text <> h.header_text),
+tok AS (
+  SELECT *, CASE WHEN NOT open_quote THEN list_transform(
+           regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+           lambda f: nullif(CASE WHEN starts_with(f, '"')
+                            THEN replace(regexp_extract(f, '^"(.*)"$', 1), '""', '"') ELSE f END, ''))
+         END AS fields
+  FROM data),
+named AS (
+  SELECT *,
+    CASE WHEN list_position(header, 'Item_Identifier') > 0 THEN fields[list_position(header, 'Item_Identifier')] END AS f_item,
+    CASE WHEN list_position(header, 'Item_Visibility') > 0 THEN fields[list_position(header, 'Item_Visibility')] END AS f_vis,
+    CASE WHEN list_position(header, 'Item_Type') > 0 THEN fields[list_position(header, 'Item_Type')] END AS f_type,
+    CASE WHEN list_position(header, 'Item_MRP') > 0 THEN fields[list_position(header, 'Item_MRP')] END AS f_mrp,
+    CASE WHEN list_position(header, 'Outlet_Identifier') > 0 THEN fields[list_position(header, 'Outlet_Identifier')] END AS f_outlet,
+    CASE WHEN list_position(header, 'Outlet_Location_Type') > 0 THEN fields[list_position(header, 'Outlet_Location_Type')] END AS f_loc,
+    CASE WHEN list_position(header, 'Outlet_Type') > 0 THEN fields[list_position(header, 'Outlet_Type')] END AS f_otype,
+    CASE WHEN list_position(header, 'Item_Outlet_Sales') > 0 THEN fields[list_position(header, 'Item_Outlet_Sales')] END AS f_sales
+  FROM tok),
+classified AS (
+  SELECT *,
+    CASE WHEN open_quote THEN 'open_quote'
+         WHEN len(fields) <> len(header) THEN 'field_count'
+         WHEN (f_vis IS NOT NULL AND NOT regexp_full_match(trim(f_vis), '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?'))
+           OR (f_mrp IS NOT NULL AND NOT regexp_full_match(trim(f_mrp), '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?'))
+           OR (f_sales IS NOT NULL AND NOT regexp_full_match(trim(f_sales), '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?'))
+           THEN 'bad_number' END AS reason
+  FROM named)
+"""
+
+DELIVERED_ROWS_SQL = _DELIVERY_CLASSIFIED_SQL + r"""
+SELECT file_name, line_number,
+       CASE WHEN ends_with(header_text, 'Item_Outlet_Sales') THEN 'train' ELSE 'score' END AS kind,
+       f_item AS item_identifier, CAST(trim(f_vis) AS DOUBLE) AS item_visibility, f_type AS item_type,
+       CAST(trim(f_mrp) AS DOUBLE) AS item_mrp, f_outlet AS outlet_identifier,
+       f_loc AS outlet_location_type, f_otype AS outlet_type, CAST(trim(f_sales) AS DOUBLE) AS item_outlet_sales
+FROM classified WHERE reason IS NULL
+"""
+
+MALFORMED_LINES_SQL = _DELIVERY_CLASSIFIED_SQL + r"""
+SELECT file_name, line_number, reason, line FROM classified WHERE reason IS NOT NULL
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfcast.jobs import audits, encoding, tables
+from shelfcast.jobs import audits, deliveries, encoding, tables
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
 
@@ -31,6 +31,8 @@ CASES = {
     "top_items": (audits.approx_top_items, audits.TOP_ITEMS_SQL, None),
     "label_summary": (audits.label_summary_by_segment, audits.LABEL_SUMMARY_SQL, [0, 1]),
     "numeric_profile": (audits.column_profile, audits.NUMERIC_PROFILE_SQL, [0]),
+    "delivered_rows": (deliveries.csv_delivery_ingest, deliveries.DELIVERED_ROWS_SQL, [0, 1]),
+    "malformed_lines": (deliveries.malformed_csv_lines, deliveries.MALFORMED_LINES_SQL, [0, 1]),
 }
 
 

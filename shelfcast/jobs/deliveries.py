@@ -158,3 +158,34 @@ FROM classified WHERE reason IS NULL
 MALFORMED_LINES_SQL = _DELIVERY_CLASSIFIED_SQL + r"""
 SELECT file_name, line_number, reason, line FROM classified WHERE reason IS NOT NULL
 """
+
+FILE_TYPES_SQL = _DELIVERY_CLASSIFIED_SQL + r"""
+, cols AS (
+  SELECT file_name, generate_subscripts(header, 1) AS column_position, unnest(header) AS column_name
+  FROM headers),
+vals AS (
+  SELECT file_name, generate_subscripts(fields, 1) AS column_position, unnest(fields) AS v
+  FROM classified WHERE reason IS NULL),
+stats AS (
+  SELECT file_name, column_position,
+         count(*) FILTER (WHERE v IS NOT NULL AND trim(v) <> '') AS non_null_count,
+         count(*) FILTER (WHERE v IS NOT NULL AND trim(v) <> ''
+                          AND NOT (regexp_full_match(trim(v), '[+-]?[0-9]+')
+                                   AND TRY_CAST(trim(v) AS INTEGER) IS NOT NULL)) AS not_int,
+         count(*) FILTER (WHERE v IS NOT NULL AND trim(v) <> ''
+                          AND NOT regexp_full_match(trim(v), '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?')) AS not_num
+  FROM vals GROUP BY ALL)
+SELECT c.file_name, CAST(c.column_position AS INTEGER) AS column_position, c.column_name,
+       CASE WHEN coalesce(s.non_null_count, 0) = 0 THEN 'string'
+            WHEN s.not_int = 0 THEN 'int'
+            WHEN s.not_num = 0 THEN 'double' ELSE 'string' END AS inferred_type,
+       coalesce(s.non_null_count, 0) AS non_null_count
+FROM cols c LEFT JOIN stats s USING (file_name, column_position)
+"""
+
+TYPE_DRIFT_SQL = f"""
+SELECT column_name, count(DISTINCT file_name) AS files,
+       list_sort(list_distinct(list(inferred_type))) AS inferred_types,
+       count(DISTINCT inferred_type) > 1 AS drifted
+FROM ({FILE_TYPES_SQL}) GROUP BY column_name
+"""

@@ -33,6 +33,8 @@ CASES = {
     "numeric_profile": (audits.column_profile, audits.NUMERIC_PROFILE_SQL, [0]),
     "delivered_rows": (deliveries.csv_delivery_ingest, deliveries.DELIVERED_ROWS_SQL, [0, 1]),
     "malformed_lines": (deliveries.malformed_csv_lines, deliveries.MALFORMED_LINES_SQL, [0, 1]),
+    "file_types": (deliveries.csv_schema_inference, deliveries.FILE_TYPES_SQL, None),
+    "type_drift": (deliveries.csv_type_drift, deliveries.TYPE_DRIFT_SQL, None),
 }
 
 

@@ -136,3 +136,58 @@ def test_column_moments_equal_vector_moments(spark):
         assert total.n == whole.n and np.allclose(total.mean, whole.mean, rtol=1e-10, atol=1e-12)
     finally:
         p.release()
+
+
+def _numpy_minimisers(x, y):
+    """Exact minimisers of the penalised objective on standardised slots, by
+    NumPy: least-norm least squares, ridge closed form, lasso by coordinate descent."""
+    mu, sd, my, sy = x.mean(0), x.std(0), y.mean(), y.std()
+    keep = sd > 0
+    z = (x[:, keep] - mu[keep]) / sd[keep]
+    yc = y - my
+    n = len(y)
+    gram, cov = z.T @ z / n, z.T @ yc / n
+    out = {"least_squares": np.linalg.lstsq(z, yc, rcond=1e-10)[0],
+           "ridge_10": np.linalg.solve(gram + (10.0 / sy) * np.eye(len(cov)), cov)}
+    w = np.zeros(len(cov))
+    for _ in range(100000):
+        biggest = 0.0
+        for j in range(len(w)):
+            rho = cov[j] - gram[j] @ w + gram[j, j] * w[j]
+            new = np.sign(rho) * max(abs(rho) - 13.0, 0.0) / gram[j, j]
+            biggest, w[j] = max(biggest, abs(new - w[j])), new
+        if biggest < 1e-13:
+            break
+    out["lasso_13"] = w
+    result = {}
+    for name, wz in out.items():
+        full = np.zeros(x.shape[1])
+        full[keep] = wz / sd[keep]
+        result[name] = (full, my - mu @ full)
+    return result
+
+
+def test_linear_jobs_match_numpy_minimisers(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    from shelfcast.jobs import models as jobs
+    from shelfcast.jobs.common import labelled
+    from shelfcast.plans.experiments import prepared
+    from tests.conftest import data_dir
+
+    base = data_dir("sf0.001")
+    with prepared(labelled(spark, base)) as p:
+        train = p.train.select("label", vector_to_array("features").alias("x")).collect()
+        hold = {r["record_id"]: np.array(r["x"]) for r in
+                p.holdout.select("record_id", vector_to_array("features").alias("x")).collect()}
+    x = np.array([r["x"] for r in train])
+    y = np.array([r["label"] for r in train])
+    exact = _numpy_minimisers(x, y)
+    for name, job in (("least_squares", jobs.least_squares_fit), ("ridge_10", jobs.ridge_fit),
+                      ("lasso_13", jobs.lasso_fit)):
+        w, b = exact[name]
+        rows = job(spark, base).collect()
+        assert len(rows) == len(hold)
+        for r in rows:
+            expected = b + hold[r["record_id"]] @ w
+            assert r["prediction"] == pytest.approx(expected, rel=1e-6, abs=1e-2)

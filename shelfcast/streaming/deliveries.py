@@ -52,8 +52,9 @@ def delivery_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpo
                     files_per_batch: int = 1, text_files: bool = False):
     """Run the ingest over everything landed so far and stop; rerun to continue."""
     if text_files:
-        src = spark.readStream.format("text").option("wholetext", True) \
-            .option("maxFilesPerTrigger", files_per_batch).load(landing_dir)
+        src = (spark.readStream.format("text").option("wholetext", True)
+               .option("recursiveFileLookup", True)
+               .option("maxFilesPerTrigger", files_per_batch).load(landing_dir))
         src = lines_from_text(src.select("value", "_metadata"), landing_dir)
     else:
         src = spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)

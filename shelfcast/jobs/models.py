@@ -176,7 +176,7 @@ def kfold_cross_validation(spark: SparkSession, base_dir: str, folds: int = 5) -
         for name in X.LINEAR_MODELS:
             expr = None
             for f in range(folds):
-                e = fits[f][name].column_expr()
+                e = fits[f][name].index_expr()
                 expr = F.when(F.col("fold") == f, e) if expr is None else expr.when(F.col("fold") == f, e)
             preds[name] = expr
         scored = data.select("fold", "label", *[e.alias(n) for n, e in preds.items()])

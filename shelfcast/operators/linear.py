@@ -116,9 +116,14 @@ def dot_expr(features: str, weights: np.ndarray, intercept: float) -> Column:
 @dataclass(frozen=True)
 class SlotLayout:
     """Which raw column feeds each slot: ``(slot, column, category or None)``.
-    Categories without a slot (the rarest value, unknown values) weigh 0."""
+    Categories without a slot (the rarest value, unknown values) weigh 0.
+
+    ``indexes`` optionally names, per categorical column, the column holding
+    its category index and the vocabulary size ``k``; weights are then read
+    from an array by index instead of being looked up by value."""
 
     slots: tuple[tuple[int, str, str | None], ...]
+    indexes: tuple[tuple[str, str, int], ...] = ()
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -171,7 +176,34 @@ class LinearFit:
                 expr = expr + F.coalesce(F.element_at(lookup, F.col(col)), F.lit(0.0))
         return expr
 
+    def index_expr(self) -> Column:
+        """Prediction from numeric columns and category index columns: each
+        block's weights sit in an array indexed by category index (the
+        rarest value and unknown values hold 0)."""
+        w = self.coefficients_array
+        expr = F.lit(self.intercept)
+        blocks: dict[str, list[float]] = {}
+        for slot, col, cat in self.layout.slots:
+            if cat is None:
+                expr = expr + F.col(col).cast("double") * F.lit(float(w[slot]))
+            else:
+                blocks.setdefault(col, []).append(float(w[slot]))
+        for col, index_col, k in self.layout.indexes:
+            weights = blocks.get(col, [])
+            weights = weights + [0.0] * (k + 1 - len(weights))
+            table = F.array(*[F.lit(v) for v in weights])
+            expr = expr + F.element_at(table, F.col(index_col).cast("int") + F.lit(1))
+        return expr
+
+    def _index_ready(self, df: DataFrame) -> bool:
+        lay = self.layout
+        numeric = [c for _, c, cat in lay.slots if cat is None]
+        return bool(lay.indexes) and all(c in df.columns for c in numeric) and \
+            all(ic in df.columns for _, ic, _ in lay.indexes)
+
     def transform(self, df: DataFrame) -> DataFrame:
+        if self.layout is not None and self._index_ready(df):
+            return df.withColumn(self.prediction, self.index_expr())
         if self.layout is not None and all(c in df.columns for c in self.layout.columns):
             return df.withColumn(self.prediction, self.column_expr())
         return df.withColumn(self.prediction, dot_expr(self.features, self.coefficients_array, self.intercept))
@@ -285,9 +317,10 @@ def fit_family(df: DataFrame, penalties: dict[str, tuple[float, float]], feature
     return fits
 
 
-def layout_of(slots: Sequence[tuple]) -> SlotLayout:
-    """Build a layout from ``(slot, source_column, category, is_binary)`` rows."""
-    return SlotLayout(tuple((s, col, cat) for s, col, cat, _ in slots))
+def layout_of(slots: Sequence[tuple], indexes: Sequence[tuple[str, str, int]] = ()) -> SlotLayout:
+    """Build a layout from ``(slot, source_column, category, is_binary)`` rows and
+    optional ``(column, index_column, k)`` entries."""
+    return SlotLayout(tuple((s, col, cat) for s, col, cat, _ in slots), tuple(indexes))
 
 
 def column_moments(df: DataFrame, layout: SlotLayout, label: str = "label",

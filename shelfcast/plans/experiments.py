@@ -97,7 +97,8 @@ def holdout_predictions(p: Prepared, fitted: Mapping[str, object], keys: Sequenc
 
 def holdout_scores(p: Prepared, fitted: Mapping[str, object]) -> DataFrame:
     """``(model, r2)`` for every fitted model, from one pass over the holdout."""
-    preds = predict_all(p.holdout.select("label", "features", *p.spec.predictors), fitted)
+    index_cols = [p.spec.index_col(c) for c in p.spec.categorical]
+    preds = predict_all(p.holdout.select("label", "features", *p.spec.predictors, *index_cols), fitted)
     return r2_many(preds, {name: name for name in fitted})
 
 

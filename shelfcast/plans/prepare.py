@@ -49,7 +49,8 @@ class Prepared:
 
     @property
     def layout(self) -> SlotLayout:
-        return layout_of(slot_layout(self.vocab, self.spec))
+        indexes = [(c, self.spec.index_col(c), self.vocab.size(c)) for c in self.spec.categorical]
+        return layout_of(slot_layout(self.vocab, self.spec), indexes)
 
     def release(self) -> None:
         if self.source is not None:
@@ -76,8 +77,8 @@ def prepare(
     """Encode ``labelled`` (keys, ``label``, predictors) and split it by key.
 
     The vocabulary is fitted on all labelled rows unless given.  Output rows
-    hold the keys, ``keep`` columns, the raw predictors, ``label``,
-    ``bucket``, ``in_training`` and ``features``."""
+    hold the keys, ``keep`` columns, the raw predictors, their category
+    indices, ``label``, ``bucket``, ``in_training`` and ``features``."""
     keys = list(spec.keys)
     split_keys = list(split_keys) if split_keys is not None else keys
     layout_keys = keys or split_keys
@@ -88,6 +89,8 @@ def prepare(
     if vocab is None:
         vocab = fit_vocabulary(laid, spec.categorical)
     model = featurizer(laid, spec, vocab, handle_invalid)
-    cols = dict.fromkeys([*keys, *keep, *spec.predictors, "label", "bucket", "in_training", "features"])
+    index_cols = [spec.index_col(c) for c in spec.categorical]
+    cols = dict.fromkeys([*keys, *keep, *spec.predictors, *index_cols, "label", "bucket", "in_training",
+                          "features"])
     data = model.transform(laid).select(*cols)
     return Prepared(spec, vocab, model, data, laid)

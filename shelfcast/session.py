@@ -34,8 +34,3 @@ def shared_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if unique:
         tail = f"{tail}-{uuid.uuid4().hex[:12]}"
     return f"{shared_root(spark)}/shelfcast/{tail}"
-
-
-def cut_lineage(df, eager: bool = True):
-    """Reliable checkpoint into the shared folder (never a local checkpoint)."""
-    return df.checkpoint(eager=eager)

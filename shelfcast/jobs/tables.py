@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.jobs.common import history, labelled, requests
 from shelfcast.operators.features import fit_vocabulary

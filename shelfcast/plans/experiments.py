@@ -9,18 +9,18 @@ lazy projections evaluated on the executors.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
 import math
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import numpy as np
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators import models as M
-from shelfcast.operators.evaluate import r2, r2_many, rank_by
+from shelfcast.operators.evaluate import r2_many, rank_by
 from shelfcast.operators.features import slot_layout
 from shelfcast.operators.linear import fit_family
 from shelfcast.plans.prepare import Prepared, prepare

@@ -1,16 +1,17 @@
 """Merging batches of sales history into a persistent current-version table.
 
 State lives in two parquet tables partitioned by week (``period_start``,
-part of the key, so every version of a key sits in one partition):
+part of the key) and a hash bucket of item and outlet, so every version of a
+key sits in one partition:
 
 * ``versions``: one row per distinct ``record_id`` ever merged;
 * ``current``: one row per key, the winning version plus ``version_count``.
 
-A batch touches only the weeks it holds.  Their stored versions are unioned
-with the batch, copies removed, and the result is staged in a fresh folder
-(the versions table cannot be read and overwritten by one job).  Winners are
-recomputed from the staged versions, and only the touched week partitions of
-both tables are replaced (dynamic partition overwrite).  Winner and distinct count are
+A batch touches only the (week, bucket) partitions it holds.  Their stored
+versions are unioned with the batch, copies removed, and the result is staged
+in a fresh folder (the versions table cannot be read and overwritten by one
+job).  Winners are recomputed from the staged versions, and only the touched
+partitions of both tables are replaced (dynamic partition overwrite).  Winner and distinct count are
 order-free, so any split of the history into batches, in any order, gives
 the same table, and merging a batch twice changes nothing.  A job that dies
 between the two replacements is repaired by running the batch again.
@@ -27,6 +28,12 @@ from shelfcast.plans.history import current_versions
 from shelfcast.spec import SALES_KEY
 
 PARTITION_COL = "period_start"
+BUCKET_COL = "key_bucket"
+# Hash buckets per week: a batch rewrites only the (week, bucket) partitions
+# it touches, so a late row costs a fraction of its week, not the whole week.
+# Size it so one (week, bucket) partition stays around a gigabyte; it is
+# recorded with the table when the table is created and never changes.
+BUCKETS = 4
 
 
 def _fs(spark: SparkSession, path: str):
@@ -48,13 +55,28 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 
 def _write_partitions(df: DataFrame, target: str, replace: bool) -> None:
-    """Write ``df`` partitioned by week; with ``replace``, only the weeks it
-    holds are replaced.  The rebalance hint lets adaptive execution size the
-    files of each week and split a week that is much larger than the rest."""
-    writer = df.hint("rebalance", PARTITION_COL).write
+    """Write ``df`` partitioned by week and key bucket; with ``replace``, only
+    the partitions it holds are replaced.  The rebalance hint lets adaptive
+    execution size the files and split a partition much larger than the rest."""
+    writer = df.hint("rebalance", PARTITION_COL, BUCKET_COL).write
     if replace:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(PARTITION_COL).parquet(target)
+    writer.partitionBy(PARTITION_COL, BUCKET_COL).parquet(target)
+
+
+def table_buckets(spark: SparkSession, table_dir: str, requested: int) -> int:
+    """The bucket count recorded with the table, recording ``requested`` for a new table."""
+    layout = f"{table_dir}/_layout"
+    if path_exists(spark, layout):
+        return int(spark.read.json(layout).first()["buckets"])
+    spark.createDataFrame([(int(requested),)], "buckets int").coalesce(1).write.json(layout)
+    return int(requested)
+
+
+def key_bucket(key=SALES_KEY, buckets: int = BUCKETS):
+    """Bucket of a key from its item and outlet (the week is the other
+    partition level), so every version of a key lands in one partition."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in key if c != PARTITION_COL]), F.lit(buckets)).cast("int")
 
 
 def merge_into_current(
@@ -63,25 +85,33 @@ def merge_into_current(
     table_dir: str,
     key=SALES_KEY,
     columns: list[str] | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Merge ``batch`` (sales-history rows) into the tables under ``table_dir``
     and return the current table: the history columns of each key's winner
     and ``version_count``."""
     columns = columns or batch.columns
     versions_dir, current_dir = f"{table_dir}/versions", f"{table_dir}/current"
-    batch = batch.select(*columns)
-    weeks = [r[0] for r in batch.select(PARTITION_COL).distinct().collect()]
-    if weeks:
+    buckets = table_buckets(spark, table_dir, buckets)
+    batch = batch.select(*columns).withColumn(BUCKET_COL, key_bucket(key, buckets))
+    touched = batch.select(PARTITION_COL, BUCKET_COL).distinct().collect()
+    if touched:
         merged = batch
         if path_exists(spark, versions_dir):
-            stored = spark.read.parquet(versions_dir).where(F.col(PARTITION_COL).isin(weeks))
-            merged = stored.select(*columns).unionByName(batch)
+            weeks = sorted({r[0] for r in touched})
+            buckets = sorted({r[1] for r in touched})
+            pairs = spark.createDataFrame(touched, batch.select(PARTITION_COL, BUCKET_COL).schema)
+            stored = (spark.read.parquet(versions_dir)
+                      .where(F.col(PARTITION_COL).isin(weeks) & F.col(BUCKET_COL).isin(buckets))
+                      .join(pairs, [PARTITION_COL, BUCKET_COL], "left_semi"))
+            merged = stored.select(*columns, BUCKET_COL).unionByName(batch)
         versions = merged.dropDuplicates([PARTITION_COL, "record_id"])
         staging = f"{table_dir}/_staging/{uuid.uuid4().hex}"
         try:
             _write_partitions(versions, f"{staging}/versions", replace=False)
-            staged = spark.read.parquet(f"{staging}/versions").select(*columns)
-            _write_partitions(current_versions(staged, key, with_version_count=True), current_dir, replace=True)
+            staged = spark.read.parquet(f"{staging}/versions").select(*columns, BUCKET_COL)
+            current = current_versions(staged, [*key, BUCKET_COL], with_version_count=True)
+            _write_partitions(current, current_dir, replace=True)
             _write_partitions(staged, versions_dir, replace=True)
         finally:
             remove_own(spark, staging)

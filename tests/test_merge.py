@@ -1,6 +1,7 @@
 """Merging history batches into the current table: order-free and idempotent."""
 
 import datetime as dt
+from pathlib import Path
 
 from shelfcast.plans.history import current_versions
 from shelfcast.plans.merge import merge_into_current
@@ -50,3 +51,15 @@ def test_winner_rules(spark, scratch):
     assert cur["I1O1"]["record_id"] == 3 and cur["I1O1"]["item_outlet_sales"] is None
     assert cur["I1O1"]["version_count"] == 3
     assert cur["I2O2"]["record_id"] == 6 and cur["I2O2"]["version_count"] == 2
+
+
+def test_bucket_count_is_fixed_by_the_table(spark, scratch):
+    h = history(spark)
+    expected = as_set(current_versions(h, with_version_count=True).select(*h.columns, "version_count"))
+    first, second = h.randomSplit([0.5, 0.5], seed=11)
+    path = f"{scratch}/fixed"
+    merge_into_current(spark, first, path, buckets=3)
+    out = merge_into_current(spark, second, path, buckets=5)
+    assert as_set(out) == expected
+    buckets = [int(p.name.split("=")[1]) for p in Path(path, "current").glob("*/key_bucket=*")]
+    assert buckets and all(b < 3 for b in buckets)

@@ -19,6 +19,7 @@ between the two replacements is repaired by running the batch again.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,9 +32,11 @@ PARTITION_COL = "period_start"
 BUCKET_COL = "key_bucket"
 # Hash buckets per week: a batch rewrites only the (week, bucket) partitions
 # it touches, so a late row costs a fraction of its week, not the whole week.
-# Size it so one (week, bucket) partition stays around a gigabyte; it is
-# recorded with the table when the table is created and never changes.
-BUCKETS = 4
+# Unless given, the count is chosen when the table is created so that one
+# (week, bucket) partition holds about TARGET_PARTITION_ROWS rows of the first
+# batch; it is recorded with the table and never changes.
+TARGET_PARTITION_ROWS = 4_000_000
+MAX_BUCKETS = 4096
 
 
 def _fs(spark: SparkSession, path: str):
@@ -64,16 +67,21 @@ def _write_partitions(df: DataFrame, target: str, replace: bool) -> None:
     writer.partitionBy(PARTITION_COL, BUCKET_COL).parquet(target)
 
 
-def table_buckets(spark: SparkSession, table_dir: str, requested: int) -> int:
-    """The bucket count recorded with the table, recording ``requested`` for a new table."""
+def table_buckets(spark: SparkSession, table_dir: str, batch: DataFrame, requested: int | None) -> int:
+    """The bucket count recorded with the table.  A new table records
+    ``requested``, or a count sized from the batch's rows per week."""
     layout = f"{table_dir}/_layout"
     if path_exists(spark, layout):
         return int(spark.read.json(layout).first()["buckets"])
+    if requested is None:
+        rows, weeks = batch.agg(F.count(F.lit(1)), F.countDistinct(PARTITION_COL)).first()
+        per_week = rows / max(weeks, 1)
+        requested = min(MAX_BUCKETS, max(1, math.ceil(per_week / TARGET_PARTITION_ROWS)))
     spark.createDataFrame([(int(requested),)], "buckets int").coalesce(1).write.json(layout)
     return int(requested)
 
 
-def key_bucket(key=SALES_KEY, buckets: int = BUCKETS):
+def key_bucket(key=SALES_KEY, buckets: int = 1):
     """Bucket of a key from its item and outlet (the week is the other
     partition level), so every version of a key lands in one partition."""
     return F.pmod(F.xxhash64(*[F.col(c) for c in key if c != PARTITION_COL]), F.lit(buckets)).cast("int")
@@ -85,14 +93,14 @@ def merge_into_current(
     table_dir: str,
     key=SALES_KEY,
     columns: list[str] | None = None,
-    buckets: int = BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Merge ``batch`` (sales-history rows) into the tables under ``table_dir``
     and return the current table: the history columns of each key's winner
     and ``version_count``."""
     columns = columns or batch.columns
     versions_dir, current_dir = f"{table_dir}/versions", f"{table_dir}/current"
-    buckets = table_buckets(spark, table_dir, buckets)
+    buckets = table_buckets(spark, table_dir, batch, buckets)
     batch = batch.select(*columns).withColumn(BUCKET_COL, key_bucket(key, buckets))
     touched = batch.select(PARTITION_COL, BUCKET_COL).distinct().collect()
     if touched:

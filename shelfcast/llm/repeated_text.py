@@ -8,7 +8,7 @@ sequence also starts somewhere else, in this or another document, goes.
    representatives never counts a window too low.  Neighbouring windows mostly
    share theirs, which leaves about a fifteenth of the values to count.
 2. Only windows that the merged sketch estimates as repeated are grouped, by
-   128 bits of hash, and those that really occur once drop out.
+   96 bits of hash, and those that really occur once drop out.
 3. The places of the rest return to their texts, which lose those words.
 """
 
@@ -96,14 +96,13 @@ def remove_repeated_text(docs: DataFrame, window: int = WINDOW, sketch_bits: int
                 _, least, whole = _representatives(words, window)
                 starts = np.flatnonzero(whole & sketch.maybe_repeated(least, sketch_bits, repeated.value))
                 text = words.text_of()[starts]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(window_hashes(words.hashes, window, seed)[starts].view(np.int64)) for seed in (1, 2)]
-                    + [pa.array(keys[at + text]), pa.array((starts - words.first[text]).astype(np.int32))],
-                    names=["h1", "h2", "text_key", "at"],
-                )
+                h1, h2 = (window_hashes(words.hashes, window, seed)[starts] for seed in (1, 2))
+                columns = h1.view(np.int64), (h2 >> np.uint64(32)).astype(np.uint32).view(np.int32), keys[at + text]
+                columns += ((starts - words.first[text]).astype(np.int32),)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["h1", "h2", "text_key", "at"])
 
     keyed = texts.select(F.xxhash64("text").alias("text_key"), "text")
-    windows = keyed.mapInArrow(estimated, "h1 bigint, h2 bigint, text_key bigint, at int")
+    windows = keyed.mapInArrow(estimated, "h1 bigint, h2 int, text_key bigint, at int")
     several = windows.groupBy("h1", "h2").count().filter("count > 1")
     key, places = free_name(docs, "text_key"), free_name(docs, "places")
     found = windows.join(several, ["h1", "h2"], "left_semi").groupBy(F.col("text_key").alias(key)).agg(F.collect_set("at").alias(places))

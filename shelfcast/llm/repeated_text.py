@@ -7,8 +7,10 @@ sequence also starts somewhere else, in this or another document, goes.
    equal representatives at different places, so a count-min sketch of the
    representatives never counts a window too low.  Neighbouring windows mostly
    share theirs, which leaves about a fifteenth of the values to count.
-2. Only windows that the merged sketch estimates as repeated are grouped, by
-   96 bits of hash, and those that really occur once drop out.
+2. Only windows that the merged sketch estimates as repeated are grouped, and
+   those that really occur once drop out.  Words are compared by a 64-bit hash
+   of the window: among a billion such windows, two different ones share it
+   with a chance of about 3%.
 3. The places of the rest return to their texts, which lose those words.
 """
 
@@ -96,16 +98,15 @@ def remove_repeated_text(docs: DataFrame, window: int = WINDOW, sketch_bits: int
                 _, least, whole = _representatives(words, window)
                 starts = np.flatnonzero(whole & sketch.maybe_repeated(least, sketch_bits, repeated.value))
                 text = words.text_of()[starts]
-                h1, h2 = (window_hashes(words.hashes, window, seed)[starts] for seed in (1, 2))
-                columns = h1.view(np.int64), (h2 >> np.uint64(32)).astype(np.uint32).view(np.int32), keys[at + text]
+                columns = window_hashes(words.hashes, window)[starts].view(np.int64), keys[at + text]
                 columns += ((starts - words.first[text]).astype(np.int32),)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["h1", "h2", "text_key", "at"])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["window", "text_key", "at"])
 
     keyed = texts.select(F.xxhash64("text").alias("text_key"), "text")
-    windows = keyed.mapInArrow(estimated, "h1 bigint, h2 int, text_key bigint, at int")
-    several = windows.groupBy("h1", "h2").count().filter("count > 1")
+    windows = keyed.mapInArrow(estimated, "window bigint, text_key bigint, at int")
+    several = windows.groupBy("window").count().filter("count > 1")
     key, places = free_name(docs, "text_key"), free_name(docs, "places")
-    found = windows.join(several, ["h1", "h2"], "left_semi").groupBy(F.col("text_key").alias(key)).agg(F.collect_set("at").alias(places))
+    found = windows.join(several, "window", "left_semi").groupBy(F.col("text_key").alias(key)).agg(F.collect_set("at").alias(places))
 
     def cut(batch: pa.RecordBatch) -> pa.Array:
         parts, starts = [], batch.column(places)

@@ -4,10 +4,10 @@ Two documents link when ``100 * |A n B| >= 75 * |A u B|``; a group is what
 links connect.  The join is exact and never lists all pairs of a group:
 
 1. Documents with equal sets form one class, named by a hash of the set.
-2. Shingles are ordered by how often they occur, rare ones first.  Two sets
-   that link share a shingle among the first quarter of either, so only those
-   are indexed.
-3. In each index list the class with the smallest name is the pivot.  All
+2. Shingles are ordered by how often they occur, rare ones first, and the first
+   40% of each set are indexed.  Sets that link share a tenth of their size
+   there, so a set with fewer shingles in shared index lists links with none.
+3. In each index list of the remaining sets the class with the smallest name is the pivot.  All
    classes that share a list with a pivot form its neighbourhood; any two sets
    that can link are in a common one.  Each member is compared with the pivot.
 4. Members that do not link with their pivot are compared with the whole
@@ -18,6 +18,8 @@ links connect.  The join is exact and never lists all pairs of a group:
 
 from __future__ import annotations
 
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -40,7 +42,7 @@ FREQUENCY_BITS = 20
 BLOCK_SETS = 256
 
 _PIECES = 64
-_MEMBER_BITS = 27
+_LIST_BITS = 27
 _COLUMNS = 4096
 
 
@@ -102,6 +104,23 @@ def _frequencies(texts: DataFrame) -> np.ndarray:
     return out.ravel()
 
 
+def _rarest(shingles: np.ndarray, frequency: np.ndarray) -> np.ndarray:
+    """The first 40% of a set, by frequency and then by hash.
+
+    Sets that link have 75% of either in common, so the first 15% of the
+    smaller one's size of what they share lies in this part of both.
+    """
+    n = len(shingles)
+    order = np.lexsort((shingles, frequency[shingles >> np.uint64(64 - FREQUENCY_BITS)]))
+    return shingles[order[: n + -(-15 * n // 100) - -(-75 * n // 100)]].view(np.int64)
+
+
+def _twice(batches):
+    """Sketches in which each value of a column counts as repeated."""
+    for batch in batches:
+        yield sketch.partial_sketch(np.repeat(batch.column(0).to_numpy().view(np.uint64), 2), _LIST_BITS)
+
+
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Sizes of all intersections between two lists of sets."""
     sides = [(np.repeat(np.arange(len(x)), [len(s) for s in x]), np.concatenate(x)) for x in (left, right)]
@@ -164,43 +183,40 @@ def _links(texts: DataFrame) -> DataFrame:
     frequency = context.broadcast(_frequencies(texts))
 
     def index(batches):
-        def rows():
-            for name, shingles in _sets(batches):
-                n = len(shingles)
-                order = np.lexsort((shingles, frequency.value[shingles >> np.uint64(64 - FREQUENCY_BITS)]))
-                first = shingles[order[: n - -(-75 * n // 100) + 1]]
-                yield first.view(np.int64), np.full(len(first), name)
-
-        yield from _in_batches(rows(), ["shingle", "class"])
-
-    lists = texts.mapInArrow(index, "shingle bigint, class bigint")
-    pivots = lists.groupBy("shingle").agg(F.min("class").alias("pivot"), F.max("class").alias("last")).filter("pivot < last")
-    around = lists.join(pivots.drop("last"), "shingle").select("pivot", "class").distinct().checkpoint()
-
-    names = around.select(F.col("class").alias("name")).distinct()
-    cells = names.mapInArrow(
-        lambda batches: (sketch.partial_sketch(np.repeat(b.column(0).to_numpy().view(np.uint64), 2), _MEMBER_BITS) for b in batches),
-        "cell bigint, n bigint",
-    )
-    wanted = context.broadcast(sketch.repeated_cells(cells, _MEMBER_BITS))
+        rows = ((x, np.full(len(x), name)) for name, shingles in _sets(batches) for x in [_rarest(shingles, frequency.value)])
+        yield from _in_batches(rows, ["shingle", "class"])
+
+    def shared_lists(lists: DataFrame) -> DataFrame:
+        return lists.groupBy("shingle").agg(F.min("class").alias("pivot"), F.max("class").alias("last")).filter("pivot < last")
+
+    shared = shared_lists(texts.mapInArrow(index, "shingle bigint, class bigint")).select("shingle")
+    shared = context.broadcast(sketch.repeated_cells(shared.mapInArrow(_twice, "cell bigint, n bigint"), _LIST_BITS))
 
-    def member_sets(batches):
-        seen, held = set(), []
+    def candidates(batches):
+        """Each class that has enough shared lists, once a task."""
+        seen = set()
         for name, shingles in _sets(batches):
-            if name not in seen and sketch.maybe_repeated(np.array([name]).view(np.uint64), _MEMBER_BITS, wanted.value)[0]:
-                seen.add(name)
-                held.append((name, shingles.view(np.int64)))
-            if len(held) >= 1000:
-                yield pack(held)
-                held = []
-        if held:
-            yield pack(held)
-
-    def pack(held):
-        return pa.RecordBatch.from_arrays([pa.array([x[0] for x in held]), pa.array([x[1] for x in held])], names=["class", "shingles"])
-
-    sets = texts.mapInArrow(member_sets, "class bigint, shingles array<bigint>")
-    sets = sets.join(names, sets["class"] == names["name"], "left_semi").groupBy("class").agg(F.first("shingles").alias("shingles")).checkpoint()
+            if name not in seen:
+                first = _rarest(shingles, frequency.value)
+                first = first[sketch.maybe_repeated(first.view(np.uint64), _LIST_BITS, shared.value)]
+                if 80 * len(first) >= 9 * len(shingles):
+                    seen.add(name)
+                    yield name, shingles, first
+
+    def candidate_lists(batches):
+        yield from _in_batches(((first, np.full(len(first), name)) for name, _, first in candidates(batches)), ["shingle", "class"])
+
+    def candidate_sets(batches):
+        rows = candidates(batches)
+        while held := list(islice(rows, 500)):
+            columns = pa.array([x[0] for x in held]), pa.array([x[1].view(np.int64) for x in held])
+            yield pa.RecordBatch.from_arrays(columns, names=["class", "shingles"])
+
+    lists = texts.mapInArrow(candidate_lists, "shingle bigint, class bigint")
+    pivots = shared_lists(lists).drop("last")
+    around = lists.join(pivots, "shingle").select("pivot", "class").distinct().checkpoint()
+    sets = texts.mapInArrow(candidate_sets, "class bigint, shingles array<bigint>")
+    sets = sets.groupBy("class").agg(F.first("shingles").alias("shingles")).checkpoint()
     pivot_sets = sets.select(F.col("class").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
     overlap = F.size(F.array_intersect("shingles", "pivot_shingles"))
     near = _linked(overlap, F.size("shingles"), F.size("pivot_shingles"))

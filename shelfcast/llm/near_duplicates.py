@@ -209,7 +209,7 @@ def _links(texts: DataFrame) -> DataFrame:
     def candidate_sets(batches):
         rows = candidates(batches)
         while held := list(islice(rows, 500)):
-            columns = pa.array([x[0] for x in held]), pa.array([x[1].view(np.int64) for x in held])
+            columns = [pa.array([x[0] for x in held]), pa.array([x[1].view(np.int64) for x in held])]
             yield pa.RecordBatch.from_arrays(columns, names=["class", "shingles"])
 
     lists = texts.mapInArrow(candidate_lists, "shingle bigint, class bigint")

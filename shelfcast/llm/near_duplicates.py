@@ -5,8 +5,8 @@ links connect.  The join is exact and never lists all pairs of a group:
 
 1. Documents with equal sets form one class, named by a hash of the set.
 2. Shingles are ordered by how often they occur, rare ones first, and the first
-   40% of each set are indexed.  Sets that link share a tenth of their size
-   there, so a set with fewer shingles in shared index lists links with none.
+   35% of each set are indexed.  Sets that link share a thirteenth of their
+   size there, so a set with fewer shingles in shared index lists links with none.
 3. In each index list of the remaining sets the class with the smallest name is the pivot.  All
    classes that share a list with a pivot form its neighbourhood; any two sets
    that can link are in a common one.  Each member is compared with the pivot.
@@ -37,7 +37,7 @@ SHINGLE = 5
 #: Shingle frequencies are counted in a table of this many cells (a power of
 #: two), which is broadcast.  It only orders shingles, so collisions cost time
 #: but change no result.
-FREQUENCY_BITS = 20
+FREQUENCY_BITS = 18
 #: Sets on either side of one matrix product.
 BLOCK_SETS = 256
 
@@ -82,14 +82,15 @@ def _in_batches(rows, names: list[str], size: int = 1 << 20):
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*held)], names=names)
 
 
-def _frequencies(texts: DataFrame) -> np.ndarray:
-    """How many shingles of all sets fall into each cell."""
+def _frequency_ranks(texts: DataFrame) -> np.ndarray:
+    """For each cell, how many shingles of all sets fall into it, as a rank on
+    a logarithmic scale."""
     width = 1 << FREQUENCY_BITS
 
     def count(batches):
-        total = np.zeros(width, np.int64)
-        for _, shingles in _sets(batches):
-            np.add.at(total, shingles >> np.uint64(64 - FREQUENCY_BITS), 1)
+        total, rows = np.zeros(width, np.int64), _sets(batches)
+        while held := [x[1] for x in islice(rows, 1000)]:
+            total += np.bincount(_cells(np.concatenate(held)), minlength=width)
         pieces = total.reshape(_PIECES, -1)
         yield pa.RecordBatch.from_arrays([pa.array(range(_PIECES), pa.int32()), pa.array([x.tobytes() for x in pieces])], names=["piece", "counts"])
 
@@ -101,18 +102,22 @@ def _frequencies(texts: DataFrame) -> np.ndarray:
     out = np.zeros((_PIECES, width // _PIECES), np.int64)
     for row in texts.mapInArrow(count, schema).groupBy("piece").applyInArrow(merge, schema).collect():
         out[row.piece] = np.frombuffer(row.counts, np.int64)
-    return out.ravel()
+    return (1000 * np.log2(1 + out.ravel())).astype(np.uint16)
 
 
-def _rarest(shingles: np.ndarray, frequency: np.ndarray) -> np.ndarray:
-    """The first 40% of a set, by frequency and then by hash.
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)
 
-    Sets that link have 75% of either in common, so the first 15% of the
-    smaller one's size of what they share lies in this part of both.
+
+def _rarest(shingles: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """The first 35% of a sorted set, by frequency and then by value.
+
+    Sets that link have 75% of either in common, so the first tenth (of the
+    smaller one's size) of what they share lies in this part of both.
     """
     n = len(shingles)
-    order = np.lexsort((shingles, frequency[shingles >> np.uint64(64 - FREQUENCY_BITS)]))
-    return shingles[order[: n + -(-15 * n // 100) - -(-75 * n // 100)]].view(np.int64)
+    order = np.argsort(rank[_cells(shingles)], kind="stable")
+    return shingles[order[: n + -(-10 * n // 100) - -(-75 * n // 100)]].view(np.int64)
 
 
 def _twice(batches):
@@ -180,7 +185,7 @@ def _block_links(key: tuple, block: pa.Table) -> pa.Table:
 def _links(texts: DataFrame) -> DataFrame:
     """(a, b): pairs of classes whose links connect all that link."""
     context = texts.sparkSession.sparkContext
-    frequency = context.broadcast(_frequencies(texts))
+    frequency = context.broadcast(_frequency_ranks(texts))
 
     def index(batches):
         rows = ((x, np.full(len(x), name)) for name, shingles in _sets(batches) for x in [_rarest(shingles, frequency.value)])
@@ -194,29 +199,24 @@ def _links(texts: DataFrame) -> DataFrame:
 
     def candidates(batches):
         """Each class that has enough shared lists, once a task."""
-        seen = set()
-        for name, shingles in _sets(batches):
-            if name not in seen:
-                first = _rarest(shingles, frequency.value)
-                first = first[sketch.maybe_repeated(first.view(np.uint64), _LIST_BITS, shared.value)]
-                if 80 * len(first) >= 9 * len(shingles):
-                    seen.add(name)
-                    yield name, shingles, first
-
-    def candidate_lists(batches):
-        yield from _in_batches(((first, np.full(len(first), name)) for name, _, first in candidates(batches)), ["shingle", "class"])
-
-    def candidate_sets(batches):
-        rows = candidates(batches)
-        while held := list(islice(rows, 500)):
-            columns = [pa.array([x[0] for x in held]), pa.array([x[1].view(np.int64) for x in held])]
-            yield pa.RecordBatch.from_arrays(columns, names=["class", "shingles"])
-
-    lists = texts.mapInArrow(candidate_lists, "shingle bigint, class bigint")
-    pivots = shared_lists(lists).drop("last")
-    around = lists.join(pivots, "shingle").select("pivot", "class").distinct().checkpoint()
-    sets = texts.mapInArrow(candidate_sets, "class bigint, shingles array<bigint>")
-    sets = sets.groupBy("class").agg(F.first("shingles").alias("shingles")).checkpoint()
+        seen, rows = set(), _sets(batches)
+        while some := list(islice(rows, 500)):
+            held = []
+            for name, shingles in some:
+                if name not in seen:
+                    first = _rarest(shingles, frequency.value)
+                    first = first[sketch.maybe_repeated(first.view(np.uint64), _LIST_BITS, shared.value)]
+                    if 40 * len(first) >= 3 * len(shingles):
+                        seen.add(name)
+                        held.append((name, shingles.view(np.int64), first))
+            if held:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*held)], names=["class", "shingles", "lists"])
+
+    sets = texts.mapInArrow(candidates, "class bigint, shingles array<bigint>, lists array<bigint>")
+    sets = sets.groupBy("class").agg(F.first("shingles").alias("shingles"), F.first("lists").alias("lists")).checkpoint()
+    lists = sets.select("class", F.explode("lists").alias("shingle"))
+    around = lists.join(shared_lists(lists).drop("last"), "shingle").select("pivot", "class").distinct().checkpoint()
+    sets = sets.drop("lists")
     pivot_sets = sets.select(F.col("class").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
     overlap = F.size(F.array_intersect("shingles", "pivot_shingles"))
     near = _linked(overlap, F.size("shingles"), F.size("pivot_shingles"))

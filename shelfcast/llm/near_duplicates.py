@@ -7,13 +7,14 @@ links connect.  The join is exact and never lists all pairs of a group:
 2. Shingles are ordered by how often they occur, rare ones first, and the first
    35% of each set are indexed.  Sets that link share a thirteenth of their
    size there, so a set with fewer shingles in shared index lists links with none.
-3. In each index list of the remaining sets the class with the smallest name is the pivot.  All
-   classes that share a list with a pivot form its neighbourhood; any two sets
-   that can link are in a common one.  Each member is compared with the pivot.
-4. Members that do not link with their pivot are compared with the whole
-   neighbourhood, in blocks: the sparse product of two incidence matrices
-   (sets by shingles) gives all overlaps of a block at once, and pairs below
-   the overlap that their sizes demand are dropped.
+3. In each index list of the remaining sets the class with the smallest name
+   is the pivot.  All classes that share a list with a pivot form its
+   neighbourhood; any two sets that can link are in a common one.
+4. A neighbourhood is compared in blocks: the sparse product of two incidence
+   matrices (sets by shingles) gives all overlaps of a block at once, and pairs
+   below the overlap that their sizes demand are dropped.  The pivot is part
+   of every block.  Across the blocks of a large neighbourhood only those
+   members are compared that do not link with the pivot.
 """
 
 from __future__ import annotations
@@ -152,34 +153,54 @@ def _linked(overlap, n, m):
     return 100 * overlap >= 75 * (n + m - overlap)
 
 
-def _block_links(key: tuple, block: pa.Table) -> pa.Table:
-    """Links between a pivot's strangers and its neighbourhood.  All members
-    that link with the pivot are one component, so one link to them suffices;
-    among strangers, the links of a spanning forest do."""
-    a, b, strangers, members = [], [], block.filter(block["row"]), block.filter(pc.invert(block["row"]))
-    if len(strangers) and len(members):
-        sets = [[np.asarray(x.values) for x in t["shingles"]] for t in (strangers, members)]
-        n, m = (np.array([len(x) for x in s]) for s in sets)
-        links = _linked(_overlaps(*sets), n[:, None], m[None, :])
-        names, others, near = strangers["class"].to_pylist(), members["class"].to_pylist(), np.array(members["near"].to_pylist())
-        root = {x: x for x in (*names, *others)}
-
-        def top(x):
-            while root[x] != x:
-                root[x] = x = root[root[x]]
-            return x
-
-        for i, name in enumerate(names):
-            if (links[i] & near).any():
-                a.append(name)
-                b.append(key[0].as_py())
-            for j in np.flatnonzero(links[i] & ~near):
-                x, y = top(name), top(others[j])
-                if x != y:
-                    root[x] = y
-                    a.append(name)
-                    b.append(others[j])
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+def _table(a: list[int], b: list[int | None], pivot: int) -> pa.Table:
+    return pa.table({"pivot": pa.array([pivot] * len(a), pa.int64()), "a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _all_links(left: pa.Table, right: pa.Table) -> np.ndarray:
+    sets = [[np.asarray(x.values) for x in t["shingles"]] for t in (left, right)]
+    n, m = (np.array([len(x) for x in s]) for s in sets)
+    return _linked(_overlaps(*sets), n[:, None], m[None, :])
+
+
+def _links_within(key: tuple, block: pa.Table) -> pa.Table:
+    """Links that connect what links within a block, which holds the pivot
+    too.  A row without b names a stranger: it does not link with the pivot."""
+    pivot, names, links = key[0].as_py(), block["class"].to_pylist(), _all_links(block, block)
+    near = links[names.index(pivot)]
+    a, b = [x for x, y in zip(names, near) if not y], [None] * int((~near).sum())
+    group, waiting = near.copy(), near.copy()
+    a += [x for x, y in zip(names, near) if y]
+    b += [pivot] * int(near.sum())
+    while not group.all() or waiting.any():
+        if not waiting.any():
+            waiting[np.flatnonzero(~group)[0]] = group[np.flatnonzero(~group)[0]] = True
+        for i in np.flatnonzero(waiting):
+            waiting[i] = False
+            new = np.flatnonzero(links[i] & ~group)
+            group[new] = waiting[new] = True
+            a += [names[j] for j in new]
+            b += [names[i]] * len(new)
+    return _table(a, b, pivot)
+
+
+def _links_across(key: tuple, block: pa.Table) -> pa.Table:
+    """Links between strangers and members of other blocks.  All members near
+    the pivot are connected, so one link to them suffices, and so does one to each
+    group of strangers that earlier rows have joined."""
+    pivot, strangers, members = key[0].as_py(), block.filter(block["row"]), block.filter(pc.invert(block["row"]))
+    if not len(strangers) or not len(members):
+        return _table([], [], pivot)
+    links, near = _all_links(strangers, members), members["near"].to_numpy()
+    names, others = strangers["class"].to_pylist(), members["class"].to_pylist()
+    a, b, joined = [], [], np.arange(len(others))
+    for i, name in enumerate(names):
+        groups = np.unique(joined[links[i] & ~near])
+        joined[np.isin(joined, groups)] = groups[0] if len(groups) else 0
+        own = [pivot] * bool((links[i] & near).any()) + [others[j] for j in groups]
+        a += [name] * len(own)
+        b += own
+    return _table(a, b, pivot)
 
 
 def _links(texts: DataFrame) -> DataFrame:
@@ -217,25 +238,23 @@ def _links(texts: DataFrame) -> DataFrame:
     lists = sets.select("class", F.explode("lists").alias("shingle"))
     around = lists.join(shared_lists(lists).drop("last"), "shingle").select("pivot", "class").distinct().checkpoint()
     sets = sets.drop("lists")
-    pivot_sets = sets.select(F.col("class").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
-    overlap = F.size(F.array_intersect("shingles", "pivot_shingles"))
-    near = _linked(overlap, F.size("shingles"), F.size("pivot_shingles"))
-    compared = around.join(sets, "class").join(pivot_sets, "pivot").select("pivot", "class", "shingles", near.alias("near")).checkpoint()
-
-    sizes = compared.groupBy("pivot").agg(F.count("*").alias("members"), F.sum((~F.col("near")).cast("int")).alias("strangers"))
-    blocks = sizes.filter("strangers > 0").selectExpr(
-        "pivot", f"ceil(members / {BLOCK_SETS}) AS member_blocks", f"ceil(strangers / {BLOCK_SETS}) AS stranger_blocks"
+    sizes = around.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    own_block = "pmod(xxhash64(class), blocks)"
+    placed = around.join(sizes, "pivot").selectExpr(
+        "pivot", "class", f"explode(if(class = pivot, sequence(0, blocks - 1), array({own_block}))) AS block"
     )
-    together = compared.join(blocks, "pivot")
-    columns = ["pivot", "class", "shingles", "near"]
-    rows = together.filter("not near").selectExpr(
-        *columns, "true AS row", "pmod(xxhash64(class), stranger_blocks) AS i", "explode(sequence(0, member_blocks - 1)) AS j"
-    )
-    others = together.selectExpr(
-        *columns, "false AS row", "pmod(xxhash64(class), member_blocks) AS j", "explode(sequence(0, stranger_blocks - 1)) AS i"
-    )
-    more = rows.unionByName(others).groupBy("pivot", "i", "j").applyInArrow(_block_links, "a bigint, b bigint")
-    return compared.filter("near").select(F.col("pivot").alias("a"), F.col("class").alias("b")).unionAll(more)
+    result = "pivot bigint, a bigint, b bigint"
+    within = placed.join(sets, "class").groupBy("pivot", "block").applyInArrow(_links_within, result).checkpoint()
+
+    strangers = within.filter("b is null").select("pivot", F.col("a").alias("class")).distinct()
+    counts = strangers.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("rows"))
+    large = around.join(sizes.filter("blocks > 1").join(counts, "pivot"), "pivot")
+    large = large.join(strangers.withColumn("far", F.lit(True)), ["pivot", "class"], "left").join(sets, "class")
+    columns = ["pivot", "class", "shingles", "far is null AS near"]
+    left = large.filter("far").selectExpr(*columns, "true AS row", "pmod(xxhash64(class), rows) AS i", "explode(sequence(0, blocks - 1)) AS j")
+    right = large.selectExpr(*columns, "false AS row", "explode(sequence(0, rows - 1)) AS i", f"{own_block} AS j")
+    across = left.unionByName(right).groupBy("pivot", "i", "j").applyInArrow(_links_across, result)
+    return within.filter("b is not null").unionAll(across).select("a", "b")
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:

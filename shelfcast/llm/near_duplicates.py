@@ -9,7 +9,10 @@ links connect.  The join is exact and never lists all pairs of a group:
    size there, so a set with fewer shingles in shared index lists links with none.
 3. In each index list of the remaining sets the class with the smallest name
    is the pivot.  All classes that share a list with a pivot form its
-   neighbourhood; any two sets that can link are in a common one.
+   neighbourhood; any two sets that can link are in a common one.  As they
+   share many lists, each set may leave the neighbourhoods that it owes to a
+   few lists only, up to half of what a link needs less one: the others still
+   hold a common one.
 4. A neighbourhood is compared in blocks: the sparse product of two incidence
    matrices (sets by shingles) gives all overlaps of a block at once, and pairs
    below the overlap that their sizes demand are dropped.  The pivot is part
@@ -24,7 +27,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm import sketch
@@ -235,10 +238,13 @@ def _links(texts: DataFrame) -> DataFrame:
 
     sets = texts.mapInArrow(candidates, "class bigint, shingles array<bigint>, lists array<bigint>")
     sets = sets.groupBy("class").agg(F.first("shingles").alias("shingles"), F.first("lists").alias("lists")).checkpoint()
-    lists = sets.select("class", F.explode("lists").alias("shingle"))
-    around = lists.join(shared_lists(lists).drop("last"), "shingle").select("pivot", "class").distinct().checkpoint()
+    lists = sets.select("class", F.size("shingles").alias("n"), F.explode("lists").alias("shingle"))
+    support = lists.join(shared_lists(lists).drop("last"), "shingle").groupBy("class", "n", "pivot").count()
+    weaker = F.sum("count").over(Window.partitionBy("class").orderBy("count", "pivot").rowsBetween(Window.unboundedPreceding, 0))
+    kept = support.withColumn("weaker", weaker).filter("80 * weaker > 3 * n - 40").select("pivot", "class")
+    around = kept.unionAll(kept.select("pivot", "pivot")).distinct().checkpoint()
     sets = sets.drop("lists")
-    sizes = around.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    sizes = around.groupBy("pivot").count().filter("count > 1").select("pivot", F.ceil(F.col("count") / BLOCK_SETS).alias("blocks"))
     own_block = "pmod(xxhash64(class), blocks)"
     placed = around.join(sizes, "pivot").selectExpr(
         "pivot", "class", f"explode(if(class = pivot, sequence(0, blocks - 1), array({own_block}))) AS block"

@@ -45,7 +45,6 @@ FREQUENCY_BITS = 18
 #: Sets on either side of one matrix product.
 BLOCK_SETS = 256
 
-_PIECES = 64
 _LIST_BITS = 27
 _COLUMNS = 4096
 
@@ -95,18 +94,9 @@ def _frequency_ranks(texts: DataFrame) -> np.ndarray:
         total, rows = np.zeros(width, np.int64), _sets(batches)
         while held := [x[1] for x in islice(rows, 1000)]:
             total += np.bincount(_cells(np.concatenate(held)), minlength=width)
-        pieces = total.reshape(_PIECES, -1)
-        yield pa.RecordBatch.from_arrays([pa.array(range(_PIECES), pa.int32()), pa.array([x.tobytes() for x in pieces])], names=["piece", "counts"])
-
-    def merge(part: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_buffer(), np.int64) for x in part["counts"])
-        return pa.table({"piece": part["piece"][:1], "counts": pa.array([total.tobytes()])})
-
-    schema = "piece int, counts binary"
-    out = np.zeros((_PIECES, width // _PIECES), np.int64)
-    for row in texts.mapInArrow(count, schema).groupBy("piece").applyInArrow(merge, schema).collect():
-        out[row.piece] = np.frombuffer(row.counts, np.int64)
-    return (1000 * np.log2(1 + out.ravel())).astype(np.uint16)
+        return total
+
+    return (1000 * np.log2(1 + sketch.summed(texts, count, width))).astype(np.uint16)
 
 
 def _cells(shingles: np.ndarray) -> np.ndarray:

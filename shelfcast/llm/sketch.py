@@ -1,7 +1,9 @@
-"""Count-min sketches over 64-bit values, kept as rows while they are merged."""
+"""Counts over all rows in tables of fixed size, merged on the executors."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.words import mix
 
+#: Tables of counts are merged in this many pieces.
+PIECES = 64
 #: Rows of the sketch.
 DEPTH = 2
 
@@ -44,3 +48,22 @@ def maybe_repeated(values: np.ndarray, bits: int, repeated: np.ndarray) -> np.nd
     for cells in cells_of(values, bits):
         out &= (repeated[cells >> np.uint64(6)] >> (cells & np.uint64(63)) & np.uint64(1)).astype(bool)
     return out
+
+
+def summed(rows: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndarray], width: int) -> np.ndarray:
+    """The sum over all partitions of what ``count`` returns for each: a vector
+    of ``width`` integers, a multiple of ``PIECES``."""
+
+    def partial(batches):
+        pieces = count(batches).astype(np.int64).reshape(PIECES, -1)
+        yield pa.RecordBatch.from_arrays([pa.array(range(PIECES), pa.int32()), pa.array([x.tobytes() for x in pieces])], names=["piece", "counts"])
+
+    def merge(part: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_buffer(), np.int64) for x in part["counts"])
+        return pa.table({"piece": part["piece"][:1], "counts": pa.array([total.tobytes()])})
+
+    schema = "piece int, counts binary"
+    out = np.zeros((PIECES, width // PIECES), np.int64)
+    for row in rows.mapInArrow(partial, schema).groupBy("piece").applyInArrow(merge, schema).collect():
+        out[row.piece] = np.frombuffer(row.counts, np.int64)
+    return out.ravel()

@@ -12,7 +12,7 @@ from shelfcast.operators.features import fit_vocabulary
 from shelfcast.plans import experiments as X
 from shelfcast.plans.prepare import prepare
 from shelfcast.plans.scoring import fit_unit, scorable_split, score
-from shelfcast.session import shared_path
+from shelfcast.session import new_folder, shared_path
 from shelfcast.sources.deliveries import classify_lines, infer_file_types, parse_deliveries, type_drift
 from shelfcast.sources.sinks import read_predictions, write_predictions, write_table
 from shelfcast.spec import FeatureSpec, RETAIL_SPEC
@@ -76,7 +76,7 @@ def csv_linear_models_experiment(spark: SparkSession, base_dir: str) -> DataFram
     p = prepare(training_lines(spark, base_dir), LINE_SPEC)
     try:
         fitted = X.fit_candidates(p.train, X.LINEAR_MODELS, layout=p.layout)
-        return small(X.holdout_scores(p, fitted))
+        return small(X.holdout_scores(p, fitted)).withColumn("model", X.learner_name("model"))
     finally:
         p.release()
 
@@ -85,7 +85,7 @@ def csv_forest_train_and_score(spark: SparkSession, base_dir: str, out_dir: str
     """The final job from CSV to CSV: a 5-tree forest on delivered training
     lines scores delivered scoring lines; unscorable lines are quarantined and
     predictions are written headerless into a new folder."""
-    out_dir = out_dir or shared_path(spark, "csv_forest", unique=True)
+    out_dir = new_folder(spark, out_dir or shared_path(spark, "csv_forest", unique=True))
     good, bad_lines = parse_deliveries(deliveries(spark, base_dir))
     write_table(bad_lines, f"{out_dir}/malformed")
     train = _complete(good.where(F.col("kind") == "train"), with_label=True).select(

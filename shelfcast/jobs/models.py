@@ -97,7 +97,7 @@ def group_mean_baseline_r2(spark: SparkSession, base_dir: str) -> DataFrame:
 def linear_models_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
     with X.prepared(labelled(spark, base_dir)) as p:
         fitted = X.fit_candidates(p.train, X.LINEAR_MODELS, layout=p.layout)
-        return small(X.holdout_scores(p, fitted))
+        return small(X.holdout_scores(p, fitted)).withColumn("model", X.learner_name("model"))
 
 
 def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:

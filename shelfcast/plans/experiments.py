@@ -16,7 +16,7 @@ from contextlib import contextmanager
 
 import numpy as np
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators import models as M
@@ -54,6 +54,12 @@ REG_GRID = (0.1, 1.0, 3.0, 10.0, 13.0, 30.0, 100.0)
 FIT_PARALLELISM = 4
 
 
+def learner_name(column: str) -> Column:
+    """A candidate's name without its penalty strength."""
+    return F.regexp_replace(column, r"_\d+$", "")
+
+
+
 def fit_all(jobs: Mapping[str, tuple[object, DataFrame]], parallelism: int = FIT_PARALLELISM) -> dict:
     """Fit ``name -> (estimator, rows)`` concurrently; returns ``name -> model``."""
     if parallelism <= 1 or len(jobs) <= 1:

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from collections.abc import Sequence
 
-from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.features import (
@@ -28,6 +28,7 @@ from shelfcast.operators.features import (
     indexer_model,
 )
 from shelfcast.operators.models import forest_estimator
+from shelfcast.session import move_folder, path_exists
 from shelfcast.operators.split import stable_layout
 from shelfcast.plans.history import first_null_column
 from shelfcast.plans.prepare import layout_partitions
@@ -112,14 +113,9 @@ def unit_fingerprint(*parts) -> str:
 def load_or_fit_unit(path: str, fit) -> tuple[PipelineModel, bool]:
     """Reuse the unit saved at ``path`` if a finished save exists; otherwise fit
     it with ``fit()`` and save it.  Returns the unit and whether it was loaded."""
-    try:
+    if path_exists(SparkSession.active(), path):
         return PipelineModel.load(path), True
-    except Py4JJavaError:
-        pass
-    except Exception as err:
-        if "Path does not exist" not in str(err) and "INVALID_PATH" not in str(err) \
-                and "does not exist" not in str(err):
-            raise
-    unit = fit()
-    unit.write().overwrite().save(path)
+    unit, part = fit(), f"{path}-{uuid.uuid4().hex[:12]}"
+    unit.save(part)
+    move_folder(SparkSession.active(), part, path)
     return unit, False

@@ -28,6 +28,26 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reaches."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished folder its final name in one step."""
+    old, new = (spark._jvm.org.apache.hadoop.fs.Path(x) for x in (source, target))
+    if not old.getFileSystem(spark._jsc.hadoopConfiguration()).rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def new_folder(spark: SparkSession, path: str) -> str:
+    """``path``, which must not exist yet; checked before any work is done."""
+    if path_exists(spark, path):
+        raise FileExistsError(f"the output folder exists already: {path}")
+    return path
+
+
 def shared_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     """A path below the shared root; ``unique`` appends a fresh suffix."""
     tail = "/".join(p.strip("/") for p in parts)

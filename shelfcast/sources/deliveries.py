@@ -33,7 +33,7 @@ PARSED_ORDER = (
 
 # One RFC 4180 field at the start of the line or after a comma: a quoted
 # field with doubled quotes inside, or anything up to the next comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+FIELD_PATTERN = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
@@ -55,7 +55,7 @@ def split_fields(line: Column) -> Column:
     raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
-        inner = F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"')
+        inner = F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
         value = F.when(f.startswith('"'), inner).otherwise(f)
         return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
 
@@ -80,17 +80,19 @@ def classify_lines(deliveries: DataFrame) -> DataFrame:
     lines = deliveries.select("file_name", "line_number", "line", clean_line(F.col("line")).alias("text"))
     headers = lines.where(F.col("line_number") == 1).select(
         "file_name", F.col("text").alias("header_text"),
-        F.split(F.col("text"), ",").alias("header"),
+        split_fields(F.col("text")).alias("header"),
     )
     quotes = F.length(F.col("text")) - F.length(F.regexp_replace(F.col("text"), '"', ""))
+    # Text after a closing quote belongs to no field, so the fields fall short of the line.
+    whole = F.regexp_extract_all(F.col("text"), F.lit(FIELD_PATTERN), F.lit(0))
     tokens = (
         lines.where((F.col("line_number") > 1) & (F.trim(F.col("text")) != ""))
-        .withColumn("open_quote", (quotes % 2) == 1)
+        .withColumn("open_quote", ((quotes % 2) == 1) | (F.array_join(whole, "") != F.col("text")))
         .withColumn("fields", F.when(~F.col("open_quote"), split_fields(F.col("text"))))
     )
     data = tokens.join(headers, "file_name").where(F.col("text") != F.col("header_text"))
     data = data.withColumn(
-        "kind", F.when(F.col("header_text").endswith(TARGET_FIELD), F.lit("train")).otherwise(F.lit("score"))
+        "kind", F.when(F.array_contains("header", TARGET_FIELD), F.lit("train")).otherwise(F.lit("score"))
     )
     bad_number = F.lit(False)
     for name in NUMBER_FIELDS:

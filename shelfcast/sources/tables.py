@@ -16,7 +16,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     schema is given; inference costs one extra pass over the files, so pass a
     schema for large inputs.  RFC 4180 quoting is honoured and an empty field
     reads as null."""
-    reader = spark.read.option("header", True).option("multiLine", False)
+    reader = spark.read.option("header", True).option("multiLine", False).option("escape", '"')
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)

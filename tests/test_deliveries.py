@@ -1,6 +1,7 @@
 """Delivered CSV lines: cleaning, quoting, quarantine reasons and type inference."""
 
 from shelfcast.sources.deliveries import infer_file_types, parse_deliveries, type_drift
+from shelfcast.sources.tables import read_csv
 
 TRAIN_HEADER = ("Item_Identifier,Item_Visibility,Item_Type,Item_MRP,Outlet_Identifier,"
                 "Outlet_Location_Type,Outlet_Type,Item_Outlet_Sales")
@@ -86,3 +87,20 @@ def test_read_csv_infers_types_keeps_quoted_commas_and_nulls(spark, scratch):
     assert types["Item_MRP"] == "int" and types["Item_Visibility"] == "double"
     rows = df.orderBy("Item_MRP").collect()
     assert [r["Item_Type"] for r in rows] == ["Fruit, Fresh", None, "Dairy"]
+
+
+def test_quoting_that_real_files_hold(spark):
+    """The lines are made up: long and odd quoting, a quoted header."""
+    header = '"Item_Identifier",Item_Visibility,Item_Type,Item_MRP,Outlet_Identifier,Outlet_Location_Type,"Outlet_Type"'
+    long = "x" * 100_000
+    types = ['"Say ""cheese"", please"', f'"{long}"', '"a\rb c"', '"Dairy" fresh']
+    rows = [("f.csv", 1, header)] + [("f.csv", i + 2, f"A1,0.1,{t},5,O1,T,S") for i, t in enumerate(types)]
+    good, bad = parse_deliveries(spark.createDataFrame(rows, "file_name string, line_number bigint, line string"))
+    assert {r.line_number: r.item_type for r in good.collect()} == {2: 'Say "cheese", please', 3: long, 4: "a\rb c"}
+    assert [r.line_number for r in bad.collect()] == [5]
+
+
+def test_csv_files_keep_doubled_quotes(spark, scratch):
+    with open(f"{scratch}/a.csv", "w") as out:
+        out.write('a,b\n"Say ""cheese"", please",1\n')
+    assert [tuple(r) for r in read_csv(spark, f"{scratch}/a.csv").collect()] == [('Say "cheese", please', 1)]

@@ -96,13 +96,13 @@ def test_regularization_sweep_matches_single_fits(spark):
     sweep = {(r["penalty"], r["reg_param"]): r for r in models.regularization_sweep(spark, SMALL).collect()}
     assert len(sweep) == 14
     linear = {r["model"]: r["r2"] for r in models.linear_models_experiment(spark, SMALL).collect()}
-    assert sweep[("ridge", 10.0)]["r2"] == pytest.approx(linear["ridge_10"], abs=1e-12)
-    assert sweep[("lasso", 13.0)]["r2"] == pytest.approx(linear["lasso_13"], abs=1e-12)
+    assert sweep[("ridge", 10.0)]["r2"] == pytest.approx(linear["ridge"], abs=1e-12)
+    assert sweep[("lasso", 13.0)]["r2"] == pytest.approx(linear["lasso"], abs=1e-12)
 
 
 def test_kfold_covers_five_folds(spark):
     rows = models.kfold_cross_validation(spark, SMALL).collect()
-    assert {r["model"] for r in rows} == {"least_squares", "ridge_10", "lasso_13"}
+    assert {r["model"] for r in rows} == {"least_squares", "ridge", "lasso"}
     assert all(r["folds"] == 5 and r["min_r2"] <= r["mean_r2"] <= r["max_r2"] for r in rows)
 
 
@@ -195,7 +195,7 @@ def test_sketch_error_bounds(spark):
 
 def test_csv_models_from_deliveries(spark):
     r2 = {r["model"]: r["r2"] for r in deliveries.csv_linear_models_experiment(spark, SF).collect()}
-    assert set(r2) == {"least_squares", "ridge_10", "lasso_13"}
+    assert set(r2) == {"least_squares", "ridge", "lasso"}
     rows = deliveries.csv_forest_train_and_score(spark, SF).collect()
     assert rows and all(r["prediction"] is not None for r in rows)
     assert len({(r["file_name"], r["line_number"]) for r in rows}) == len(rows)

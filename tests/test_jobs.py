@@ -62,8 +62,10 @@ def test_leaderboard_ranks_and_linear_agreement(spark):
     order = sorted(board.values(), key=lambda r: (-r["r2"], r["model"]))
     assert [r["model"] for r in order] == [r["model"] for r in sorted(board.values(), key=lambda r: r["rank"])]
     linear = {r["model"]: r["r2"] for r in models.linear_models_experiment(spark, SF).collect()}
+    assert set(linear) == {"least_squares", "ridge", "lasso"}
+    ranked = {"ridge": "ridge_10", "lasso": "lasso_13"}
     for name, value in linear.items():
-        assert board[name]["r2"] == pytest.approx(value, abs=1e-3)
+        assert board[ranked.get(name, name)]["r2"] == pytest.approx(value, abs=1e-3)
 
 
 def test_boosted_curve_ends_at_fit(spark):
@@ -102,7 +104,7 @@ def test_regularization_sweep_matches_single_fits(spark):
 
 def test_kfold_covers_five_folds(spark):
     rows = models.kfold_cross_validation(spark, SMALL).collect()
-    assert {r["model"] for r in rows} == {"least_squares", "ridge", "lasso"}
+    assert {r["model"] for r in rows} == {"least_squares", "ridge_10", "lasso_13"}
     assert all(r["folds"] == 5 and r["min_r2"] <= r["mean_r2"] <= r["max_r2"] for r in rows)
 
 

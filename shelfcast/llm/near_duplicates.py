@@ -288,11 +288,30 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group, the one with the smallest doc_id, with its
     own columns.  A document without words is a group of its own.  Of rows
-    that repeat both id and text, one stays."""
-    key = free_name(docs, "row_key")
-    first = group_near_duplicates(docs).filter("doc_id <=> component_id").select(F.col("row_key").alias(key))
-    kept = docs.withColumn(key, F.xxhash64("doc_id", "text")).join(first, key, "left_semi")
-    return kept.dropDuplicates([key]).select(*docs.columns)
+    that repeat both id and text, one stays.
+
+    Most rows neither leave nor repeat.  A broadcast sketch of fixed size finds
+    those that might, and only their texts are shuffled to be judged exactly.
+    """
+    key, stays = free_name(docs, "row_key"), free_name(docs, "stays")
+    rows = group_near_duplicates(docs).groupBy(F.col("row_key").alias(key))
+    judged = rows.agg(F.max(F.expr("doc_id <=> component_id")).alias(stays), F.count("*").alias("copies"))
+    judged = judged.filter(~F.col(stays) | (F.col("copies") > 1)).drop("copies").checkpoint()
+    cells = judged.select(key).mapInArrow(_twice, "cell bigint, n bigint")
+    marked = docs.sparkSession.sparkContext.broadcast(sketch.repeated_cells(cells, _LIST_BITS))
+
+    def only(doubtful: bool):
+        def run(batches):
+            for batch in batches:
+                found = sketch.maybe_repeated(batch.column(key).to_numpy().view(np.uint64), _LIST_BITS, marked.value)
+                yield batch.filter(pa.array(found == doubtful))
+
+        return run
+
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    clear, doubtful = (keyed.mapInArrow(only(x), keyed.schema) for x in (False, True))
+    doubtful = doubtful.join(judged, key, "left").filter(F.coalesce(stays, F.lit(True))).dropDuplicates([key])
+    return clear.select(*docs.columns).unionAll(doubtful.select(*docs.columns))
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,81 +4,52 @@ State lives in two parquet tables partitioned by week (``period_start``,
 part of the key) and a hash bucket of item and outlet, so every version of a
 key sits in one partition:
 
-* ``versions``: one row per distinct ``record_id`` ever merged;
+* ``versions``: every distinct ``record_id`` ever merged; rows are only added;
 * ``current``: one row per key, the winning version plus ``version_count``.
 
-A batch touches only the (week, bucket) partitions it holds.  Their stored
-versions are unioned with the batch, copies removed, and the result is staged
-in a fresh folder (the versions table cannot be read and overwritten by one
-job).  Winners are recomputed from the staged versions, and only the touched
-partitions of both tables are replaced (dynamic partition overwrite).  Winner and distinct count are
-order-free, so any split of the history into batches, in any order, gives
-the same table, and merging a batch twice changes nothing.  A job that dies
-between the two replacements is repaired by running the batch again.
+A merge first adds the batch's new versions, then computes the winners of the
+(week, bucket) partitions that the batch holds and replaces these partitions
+of ``current`` (dynamic partition overwrite).  Winner and distinct count are
+order-free, so any split of the history into batches, in any order, gives the
+same table, and merging a batch twice changes nothing.  Stored versions are
+never rewritten or removed, so a merge that dies at any point loses none:
+merging its batch again completes both tables.
 """
 
 from __future__ import annotations
 
-import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.plans.history import current_versions
+from shelfcast.session import move_folder, path_exists
 from shelfcast.spec import SALES_KEY
 
 PARTITION_COL = "period_start"
 BUCKET_COL = "key_bucket"
-# Hash buckets per week: a batch rewrites only the (week, bucket) partitions
-# it touches, so a late row costs a fraction of its week, not the whole week.
-# Unless given, the count is chosen when the table is created so that one
-# (week, bucket) partition holds about TARGET_PARTITION_ROWS rows of the first
-# batch; it is recorded with the table and never changes.
-TARGET_PARTITION_ROWS = 4_000_000
-MAX_BUCKETS = 4096
+#: Hash buckets per week of a new table.  A late row replaces one bucket of its
+#: week, so large tables should ask for more: about one per four million rows a week.
+BUCKETS = 1
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def _write_partitions(df: DataFrame, target: str, mode: str) -> None:
+    """Write ``df`` partitioned by week and key bucket; ``overwrite`` replaces
+    only the partitions it holds.  The rebalance hint lets adaptive execution
+    size the files and split a partition much larger than the rest."""
+    writer = df.hint("rebalance", PARTITION_COL, BUCKET_COL).write.mode(mode)
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COL, BUCKET_COL).parquet(target)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created itself (staging output)."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
-def _write_partitions(df: DataFrame, target: str, replace: bool) -> None:
-    """Write ``df`` partitioned by week and key bucket; with ``replace``, only
-    the partitions it holds are replaced.  The rebalance hint lets adaptive
-    execution size the files and split a partition much larger than the rest."""
-    writer = df.hint("rebalance", PARTITION_COL, BUCKET_COL).write
-    if replace:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(PARTITION_COL, BUCKET_COL).parquet(target)
-
-
-def table_buckets(spark: SparkSession, table_dir: str, batch: DataFrame, requested: int | None) -> int:
-    """The bucket count recorded with the table.  A new table records
-    ``requested``, or a count sized from the batch's rows per week."""
+def table_buckets(spark: SparkSession, table_dir: str, requested: int) -> int:
+    """The bucket count recorded with the table; a new table records ``requested``."""
     layout = f"{table_dir}/_layout"
-    if path_exists(spark, layout):
-        return int(spark.read.json(layout).first()["buckets"])
-    if requested is None:
-        rows, weeks = batch.agg(F.count(F.lit(1)), F.countDistinct(PARTITION_COL)).first()
-        per_week = rows / max(weeks, 1)
-        requested = min(MAX_BUCKETS, max(1, math.ceil(per_week / TARGET_PARTITION_ROWS)))
-    spark.createDataFrame([(int(requested),)], "buckets int").coalesce(1).write.json(layout)
-    return int(requested)
+    if not path_exists(spark, layout):
+        part = f"{layout}-{uuid.uuid4().hex[:12]}"
+        spark.createDataFrame([(requested,)], "buckets int").coalesce(1).write.json(part)
+        move_folder(spark, part, layout)
+    return int(spark.read.json(layout).first()["buckets"])
 
 
 def key_bucket(key=SALES_KEY, buckets: int = 1):
@@ -93,36 +64,33 @@ def merge_into_current(
     table_dir: str,
     key=SALES_KEY,
     columns: list[str] | None = None,
-    buckets: int | None = None,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Merge ``batch`` (sales-history rows) into the tables under ``table_dir``
     and return the current table: the history columns of each key's winner
-    and ``version_count``."""
+    and ``version_count``.  ``buckets`` lays out a new table; an existing one
+    keeps its own count."""
     columns = columns or batch.columns
-    versions_dir, current_dir = f"{table_dir}/versions", f"{table_dir}/current"
-    buckets = table_buckets(spark, table_dir, batch, buckets)
+    versions_dir = f"{table_dir}/versions"
+    buckets = table_buckets(spark, table_dir, buckets)
     batch = batch.select(*columns).withColumn(BUCKET_COL, key_bucket(key, buckets))
-    touched = batch.select(PARTITION_COL, BUCKET_COL).distinct().collect()
+    places = batch.select(PARTITION_COL, BUCKET_COL).distinct()
+    touched = places.collect()
     if touched:
-        merged = batch
+        pairs = spark.createDataFrame(touched, places.schema)
+        weeks, in_weeks = sorted({r[0] for r in touched}), sorted({r[1] for r in touched})
+
+        def stored() -> DataFrame:
+            rows = spark.read.schema(batch.schema).parquet(versions_dir)
+            rows = rows.where(F.col(PARTITION_COL).isin(weeks) & F.col(BUCKET_COL).isin(in_weeks))
+            return rows.join(pairs, [PARTITION_COL, BUCKET_COL], "left_semi").select(*columns, BUCKET_COL)
+
+        new = batch.dropDuplicates([PARTITION_COL, "record_id"])
         if path_exists(spark, versions_dir):
-            weeks = sorted({r[0] for r in touched})
-            buckets = sorted({r[1] for r in touched})
-            pairs = spark.createDataFrame(touched, batch.select(PARTITION_COL, BUCKET_COL).schema)
-            stored = (spark.read.parquet(versions_dir)
-                      .where(F.col(PARTITION_COL).isin(weeks) & F.col(BUCKET_COL).isin(buckets))
-                      .join(pairs, [PARTITION_COL, BUCKET_COL], "left_semi"))
-            merged = stored.select(*columns, BUCKET_COL).unionByName(batch)
-        versions = merged.dropDuplicates([PARTITION_COL, "record_id"])
-        staging = f"{table_dir}/_staging/{uuid.uuid4().hex}"
-        try:
-            _write_partitions(versions, f"{staging}/versions", replace=False)
-            staged = spark.read.parquet(f"{staging}/versions").select(*columns, BUCKET_COL)
-            current = current_versions(staged, [*key, BUCKET_COL], with_version_count=True)
-            _write_partitions(current, current_dir, replace=True)
-            _write_partitions(staged, versions_dir, replace=True)
-        finally:
-            remove_own(spark, staging)
+            new = new.join(stored().select(PARTITION_COL, "record_id"), [PARTITION_COL, "record_id"], "left_anti")
+        _write_partitions(new.select(*columns, BUCKET_COL), versions_dir, "append")
+        current = current_versions(stored(), [*key, BUCKET_COL], with_version_count=True)
+        _write_partitions(current, f"{table_dir}/current", "overwrite")
     return read_current(spark, table_dir, columns)
 
 

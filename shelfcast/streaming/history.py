@@ -10,19 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from shelfcast.plans.merge import merge_into_current
+from shelfcast.plans.merge import BUCKETS, merge_into_current
 from shelfcast.streaming.sinks import run_to_end
 
 
 def history_stream(spark: SparkSession, landing_dir: str, schema, table_dir: str, checkpoint_dir: str,
-                   files_per_batch: int = 1):
-    """Merge everything landed so far into ``table_dir`` and stop; rerun to continue."""
+                   files_per_batch: int = 1, buckets: int = BUCKETS):
+    """Merge everything landed so far into ``table_dir`` and stop; rerun to continue.
+    ``buckets`` lays out a new table (see ``merge_into_current``)."""
     src = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
 
     def merge(batch, batch_id):
         batch = batch.persist()
         try:
-            merge_into_current(spark, batch, table_dir)
+            merge_into_current(spark, batch, table_dir, buckets=buckets)
         finally:
             batch.unpersist()
 

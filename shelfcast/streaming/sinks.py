@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.plans.merge import path_exists
+from shelfcast.session import path_exists
 
 BATCH_COL = "batch_id"
 

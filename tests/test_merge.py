@@ -3,6 +3,9 @@
 import datetime as dt
 from pathlib import Path
 
+import pytest
+
+from shelfcast.plans import merge
 from shelfcast.plans.history import current_versions
 from shelfcast.plans.merge import merge_into_current
 
@@ -63,3 +66,27 @@ def test_bucket_count_is_fixed_by_the_table(spark, scratch):
     assert as_set(out) == expected
     buckets = [int(p.name.split("=")[1]) for p in Path(path, "current").glob("*/key_bucket=*")]
     assert buckets and all(b < 3 for b in buckets)
+
+
+@pytest.mark.parametrize("dies_at", ["versions", "current"])
+@pytest.mark.parametrize("half_written", [False, True])
+def test_interrupted_merge_loses_nothing(spark, scratch, monkeypatch, dies_at, half_written):
+    h = history(spark)
+    expected = as_set(current_versions(h, with_version_count=True).select(*h.columns, "version_count"))
+    first, second = h.where("record_id % 2 = 0"), h.where("record_id % 2 = 1")
+    merge_into_current(spark, first, f"{scratch}/t")
+    write = merge._write_partitions
+
+    def dying(df, target, mode):
+        if target.endswith(dies_at):
+            if half_written:
+                write(df.where("item_identifier = 'I1'"), target, mode)
+            raise RuntimeError("lost the job")
+        write(df, target, mode)
+
+    monkeypatch.setattr(merge, "_write_partitions", dying)
+    with pytest.raises(RuntimeError):
+        merge_into_current(spark, second, f"{scratch}/t")
+    monkeypatch.setattr(merge, "_write_partitions", write)
+    assert as_set(merge_into_current(spark, second, f"{scratch}/t")) == expected
+    assert spark.read.parquet(f"{scratch}/t/versions").count() == 6

@@ -11,7 +11,8 @@ label means, variances and the correlation matrix, via ``Summarizer`` and
 * no penalty: the minimum-norm solution in standardised coordinates, which
   is the minimiser with the least ``Σ σⱼ² wⱼ²``;
 * L2 only: a direct solve of the regularised system;
-* any L1 part: cyclic coordinate descent to machine precision.
+* any L1 part: cyclic coordinate descent to machine precision, then the
+  least-norm one of equally good solutions.
 
 The objective is MLlib's: ``(1/2n) Σ (y − b − x·w)² + λ α Σ σⱼ |wⱼ|
 + λ (1 − α) / (2 σ_y) Σ σⱼ² wⱼ²`` with population standard deviations;
@@ -263,15 +264,21 @@ def _cd_sweeps(R, c, l1, diag, z, grad, sweeps):
 
 
 def solve_standardised(R: np.ndarray, c: np.ndarray, l1: float, l2: float) -> np.ndarray:
-    """Minimise ``½ zᵀRz − cᵀz + l1‖z‖₁ + ½ l2‖z‖²``; the least-norm minimiser when
-    ``l1 = l2 = 0`` and ``R`` is singular.
+    """Minimise ``½ zᵀRz − cᵀz + l1‖z‖₁ + ½ l2‖z‖²``; of several minimisers
+    (``l2 = 0`` and a singular ``R``) the one of least norm.
 
     With an L1 part, coordinate descent finds the active set and signs; the
     stationarity equations on that set are then solved exactly and accepted
-    once the optimality conditions hold for every coordinate."""
-    p = len(c)
+    once the optimality conditions hold for every coordinate.  Raises
+    ``ArithmeticError`` if no minimiser is reached."""
     if l1 == 0.0:
-        return _least_norm_solve(R + l2 * np.eye(p), c)
+        return _least_norm_solve(R + l2 * np.eye(len(c)), c)
+    z = _lasso_solve(R, c, l1, l2)
+    return z if l2 > 0.0 else _least_norm_tie(R, c, l1, z)
+
+
+def _lasso_solve(R: np.ndarray, c: np.ndarray, l1: float, l2: float) -> np.ndarray:
+    p = len(c)
     z = np.zeros(p)
     grad = -c.copy()  # R z - c, kept current
     diag = np.diag(R) + l2
@@ -295,7 +302,37 @@ def solve_standardised(R: np.ndarray, c: np.ndarray, l1: float, l2: float) -> np
             return trial
         z[:] = trial
         grad[:] = R @ z - c
-    return z
+    raise ArithmeticError(f"coordinate descent did not converge in {CD_MAX_SWEEPS} sweeps")
+
+
+def _least_norm_tie(R: np.ndarray, c: np.ndarray, l1: float, z: np.ndarray) -> np.ndarray:
+    """The least-norm minimiser of the lasso objective, given any one of them.
+
+    All minimisers share ``Rz`` and are non-zero only where the gradient
+    reaches ``l1``, with its sign.  They differ by null vectors of ``R`` on
+    those slots, so the answer is the point nearest to 0 where that flat meets
+    the cone of right signs, found by Dykstra's alternating projections."""
+    pull = c - R @ z
+    tied = np.abs(pull) >= l1 - 1e-9 * max(1.0, float(np.abs(c).max()))
+    if not z.any():
+        return z
+    sign = np.sign(pull[tied])
+    vals, vecs = np.linalg.eigh(R[np.ix_(tied, tied)] * np.outer(sign, sign))
+    null = vecs[:, vals <= EIGEN_CUTOFF * vals.max()]
+    if not null.shape[1]:
+        return z
+    start = sign * z[tied]
+    close = 1e-12 * max(1.0, float(np.abs(start).max()))
+    point, excess = start - null @ (null.T @ start), np.zeros(len(start))
+    for _ in range(CD_MAX_SWEEPS):
+        inside = np.maximum(point + excess, 0.0)
+        if np.abs(inside - point).max() <= close:
+            out = np.zeros(len(z))
+            out[tied] = sign * inside
+            return out
+        excess += point - inside
+        point = start + null @ (null.T @ (inside - start))
+    raise ArithmeticError(f"no least-norm solution found in {CD_MAX_SWEEPS} projections")
 
 
 def fit_family(df: DataFrame, penalties: dict[str, tuple[float, float]], features: str = "features",
@@ -330,12 +367,12 @@ def column_moments(df: DataFrame, layout: SlotLayout, label: str = "label",
 
     A slot is a numeric column or one category of a categorical column, so
     every raw sum is a count or a sum of numbers within a group of one or two
-    categorical columns.  One ``GROUPING SETS`` aggregation (every single
-    categorical column, every pair, and the empty set) yields them all; its
-    output holds one row per observed value or value pair, bounded by the
-    category domains rather than the row count, and partial aggregation
-    combines it map-side.  With ``by``, every set is also grouped by that
-    column and a dict ``{value: Moments}`` is returned."""
+    categorical columns.  The rows are first grouped by all categorical columns
+    at once, combined map-side; ``GROUPING SETS`` over that small result (every
+    single column, every pair, and the empty set) then yield the sums.  Their
+    number is bounded by the category domains, not the row count.  With ``by``,
+    every set is also grouped by that column and a dict ``{value: Moments}`` is
+    returned."""
     numeric = [col for _, col, cat in layout.slots if cat is None]
     categorical = [c for c in layout.columns if c not in numeric]
     slot_of = {(col, cat): s for s, col, cat in layout.slots}
@@ -355,8 +392,9 @@ def column_moments(df: DataFrame, layout: SlotLayout, label: str = "label",
     if by is not None:
         sets = [[F.col(by), *s] for s in sets]
     group_cols = ([F.col(by)] if by is not None else []) + cats
-    grouped = df.groupingSets(sets, *group_cols).agg(*aggs, F.grouping_id().alias("_gid"))
-    rows = grouped.collect()
+    combined = df.groupBy(*group_cols).agg(*aggs)
+    totals = [F.sum(c).alias(c) for c in combined.columns[len(group_cols):]]
+    rows = combined.groupingSets(sets, *group_cols).agg(*totals, F.grouping_id().alias("_gid")).collect()
 
     width = len(group_cols)
     offset = 1 if by is not None else 0

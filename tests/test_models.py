@@ -7,7 +7,8 @@ from pyspark.ml.feature import VectorAssembler
 
 from shelfcast.operators import models as M
 from shelfcast.operators.evaluate import r2, r2_many
-from shelfcast.operators.linear import ExactLinearRegression, fit_family
+from shelfcast.operators.linear import ExactLinearRegression, fit_family, solve_standardised
+from tests.minimisers import numpy_minimisers
 
 
 def line(spark, pts):
@@ -51,6 +52,27 @@ def test_singular_design_takes_least_standardised_norm(spark):
     assert fit.intercept == pytest.approx(1.0, abs=1e-9)
 
 
+def test_lasso_shares_weight_between_equal_slots():
+    slots = np.ones((2, 2))
+    assert solve_standardised(slots, np.array([50.0, 50.0]), 13.0, 0.0) == pytest.approx([18.5, 18.5])
+    assert solve_standardised(-slots + 2 * np.eye(2), np.array([50.0, -50.0]), 13.0, 0.0) == pytest.approx([18.5, -18.5])
+
+
+def test_lasso_tie_stays_within_its_signs():
+    # The third slot is the mean of the others, so (4 - t/2, 0.2 - t/2, t) fit alike; t = 1.4 has the
+    # least norm but turns the second weight negative, which costs more.
+    slots = np.array([[1.0, 0.0, 0.5], [0.0, 1.0, 0.5]])
+    gram = slots.T @ slots
+    pull = gram @ [4.0, 0.2, 0.0] + 1.0
+    assert solve_standardised(gram, pull, 1.0, 0.0) == pytest.approx([3.8, 0.0, 0.4], abs=1e-9)
+
+
+def test_lasso_without_convergence_is_an_error(monkeypatch):
+    monkeypatch.setattr("shelfcast.operators.linear.CD_MAX_SWEEPS", 0)
+    with pytest.raises(ArithmeticError):
+        solve_standardised(np.eye(2), np.array([5.0, 4.0]), 1.0, 0.0)
+
+
 def test_family_shares_moments(spark):
     df = line(spark, [(1.0, 3.0), (2.0, 5.0), (3.0, 7.0), (4.0, 9.0), (5.0, 11.0)])
     fam = fit_family(df, {"ls": (0.0, 0.0), "ridge": (10.0, 0.0)})
@@ -138,36 +160,7 @@ def test_column_moments_equal_vector_moments(spark):
         p.release()
 
 
-def _numpy_minimisers(x, y):
-    """Exact minimisers of the penalised objective on standardised slots, by
-    NumPy: least-norm least squares, ridge closed form, lasso by coordinate descent."""
-    mu, sd, my, sy = x.mean(0), x.std(0), y.mean(), y.std()
-    keep = sd > 0
-    z = (x[:, keep] - mu[keep]) / sd[keep]
-    yc = y - my
-    n = len(y)
-    gram, cov = z.T @ z / n, z.T @ yc / n
-    out = {"least_squares": np.linalg.lstsq(z, yc, rcond=1e-10)[0],
-           "ridge_10": np.linalg.solve(gram + (10.0 / sy) * np.eye(len(cov)), cov)}
-    w = np.zeros(len(cov))
-    for _ in range(100000):
-        biggest = 0.0
-        for j in range(len(w)):
-            rho = cov[j] - gram[j] @ w + gram[j, j] * w[j]
-            new = np.sign(rho) * max(abs(rho) - 13.0, 0.0) / gram[j, j]
-            biggest, w[j] = max(biggest, abs(new - w[j])), new
-        if biggest < 1e-13:
-            break
-    out["lasso_13"] = w
-    result = {}
-    for name, wz in out.items():
-        full = np.zeros(x.shape[1])
-        full[keep] = wz / sd[keep]
-        result[name] = (full, my - mu @ full)
-    return result
-
-
-def test_linear_jobs_match_numpy_minimisers(spark):
+def test_linear_jobs_matchnumpy_minimisers(spark):
     from pyspark.ml.functions import vector_to_array
 
     from shelfcast.jobs import models as jobs
@@ -182,7 +175,7 @@ def test_linear_jobs_match_numpy_minimisers(spark):
                 p.holdout.select("record_id", vector_to_array("features").alias("x")).collect()}
     x = np.array([r["x"] for r in train])
     y = np.array([r["label"] for r in train])
-    exact = _numpy_minimisers(x, y)
+    exact = numpy_minimisers(x, y)
     for name, job in (("least_squares", jobs.least_squares_fit), ("ridge_10", jobs.ridge_fit),
                       ("lasso_13", jobs.lasso_fit)):
         w, b = exact[name]

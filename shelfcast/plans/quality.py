@@ -148,11 +148,11 @@ def spelling_variants(columns: dict[str, DataFrame], column: str = "item_type")
 
 def unseen_values(labelled: DataFrame, requests: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Request values (null included) per column that labelled rows never hold, with counts."""
-    known = value_counts(labelled, columns).select("column_name", "value")
+    known = value_counts(labelled, columns).select("column_name", "value", F.lit(True).alias("_known"))
     asked = _counts_with_nulls(requests, columns, "requests")
-    return asked.join(
-        known, (asked.column_name == known.column_name) & asked.value.eqNullSafe(known.value), "left_anti"
-    )
+    # An outer join and a null test, as in ``missing_references``: distinct values meet, not rows.
+    same = (asked.column_name == known.column_name) & asked.value.eqNullSafe(known.value)
+    return asked.join(known, same, "left").where(F.col("_known").isNull()).select(*[asked[c] for c in asked.columns])
 
 
 def _counts_with_nulls(df: DataFrame, columns: Sequence[str], count_name: str) -> DataFrame:

@@ -134,7 +134,7 @@ def infer_file_types(deliveries: DataFrame) -> DataFrame:
     classified = classify_lines(deliveries)
     headers = (
         deliveries.where(F.col("line_number") == 1)
-        .select("file_name", F.posexplode(F.split(clean_line(F.col("line")), ",")).alias("pos", "column_name"))
+        .select("file_name", F.posexplode(split_fields(clean_line(F.col("line")))).alias("pos", "column_name"))
     )
     good = classified.where(F.col("reason").isNull()).select(
         "file_name", F.posexplode("fields").alias("pos", "value"))
@@ -156,7 +156,8 @@ def infer_file_types(deliveries: DataFrame) -> DataFrame:
         .otherwise(F.lit("string"))
     )
     return j.select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("column_position"), "column_name",
+        "file_name", (F.col("pos") + 1).cast("int").alias("column_position"),
+        F.coalesce("column_name", F.lit("")).alias("column_name"),
         inferred.alias("inferred_type"), nn.alias("non_null_count"),
     )
 

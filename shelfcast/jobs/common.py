@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.plans.history import training_table
+from shelfcast.plans.history import read_versions, write_versions
+from shelfcast.plans.scoring import unit_fingerprint
+from shelfcast.session import build_once, lasting_path
 from shelfcast.sources.tables import read_table
 from shelfcast.spec import RETAIL_SPEC
 
+#: Columns that the stored labelled rows carry besides label and predictors.
+SALE_COLUMNS = ("item_identifier", "period_start")
+
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, base_dir, name)
@@ -21,9 +26,27 @@ def requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "scoring_requests")
 
 
+def history_version(spark: SparkSession, base_dir: str) -> str:
+    """Names the present state of the sales history: any file that comes, goes or
+    changes its length or modification time gives another name."""
+    files = history(spark, base_dir).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return unit_fingerprint(base_dir, sorted(map(tuple, files.distinct().collect())))
+
+
+def stored_versions(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Labelled rows and quarantined versions.  They are computed once for each
+    state of the sales history and kept in the shared folder for later jobs."""
+    rows = history(spark, base_dir)
+    path = build_once(spark, lasting_path(spark, "versions", history_version(spark, base_dir)),
+                      lambda folder: write_versions(rows, folder, RETAIL_SPEC, SALE_COLUMNS))
+    return read_versions(rows, path, RETAIL_SPEC, SALE_COLUMNS)
+
+
 def labelled(spark: SparkSession, base_dir: str, extra=()) -> DataFrame:
     """Labelled rows: current versions with label and six predictors present."""
-    return training_table(history(spark, base_dir), RETAIL_SPEC, extra)
+    rows = stored_versions(spark, base_dir)[0]
+    return rows.select(*RETAIL_SPEC.keys, "label", *RETAIL_SPEC.predictors, *extra)
 
 
 def small(df: DataFrame) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from shelfcast.jobs.common import small, table
 from shelfcast.operators.features import fit_vocabulary
 from shelfcast.plans import experiments as X
-from shelfcast.plans.prepare import prepare
 from shelfcast.plans.scoring import fit_unit, scorable_split, score
 from shelfcast.session import new_folder, shared_path
 from shelfcast.sources.deliveries import classify_lines, infer_file_types, parse_deliveries, type_drift
 from shelfcast.sources.sinks import read_predictions, write_predictions, write_table
+from shelfcast.sources.tables import read_csv
 from shelfcast.spec import FeatureSpec, RETAIL_SPEC
 
 # Delivered lines are keyed by file and line; the split hashes both.
@@ -25,6 +25,9 @@ LINE_SPEC = FeatureSpec(
     keys=("file_name", "line_number"),
 )
 
+# Rows of plain CSV files have no key but their values.
+FILE_SPEC = RETAIL_SPEC.with_keys("label", *RETAIL_SPEC.predictors)
+
 
 def deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     return table(spark, base_dir, "csv_deliveries")
@@ -73,21 +76,55 @@ def training_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def csv_linear_models_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least squares, ridge and lasso from delivered training lines, split by a
     hash of file name and line number; holdout R² per model."""
-    p = prepare(training_lines(spark, base_dir), LINE_SPEC)
-    try:
+    return _linear_models(training_lines(spark, base_dir), LINE_SPEC)
+
+
+def _linear_models(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
+    parsed = write_table(rows, shared_path(rows.sparkSession, "csv_training_rows", unique=True))
+    with X.prepared(parsed, spec, seeded=False) as p:
         fitted = X.fit_candidates(p.train, X.LINEAR_MODELS, layout=p.layout)
         return small(X.holdout_scores(p, fitted)).withColumn("model", X.learner_name("model"))
-    finally:
-        p.release()
+
+
+def csv_file_rows(spark: SparkSession, path: str, with_label: bool) -> DataFrame:
+    """Predictors, and ``label`` if asked for, of CSV files with a header line.
+    A number that cannot be read is null."""
+    rows = read_csv(spark, path)
+    numbers = [F.col(c).cast("string").try_cast("double").alias(c) if c in RETAIL_SPEC.numeric
+               else F.col(c).cast("string").alias(c) for c in RETAIL_SPEC.predictors]
+    label = [F.col(RETAIL_SPEC.label).cast("string").try_cast("double").alias("label")] if with_label else []
+    return rows.select(*label, *numbers)
+
+
+def linear_models_from_files(spark: SparkSession, train_path: str) -> DataFrame:
+    """Holdout R² of least squares, ridge and lasso on the complete rows of CSV
+    files with a header.  Equal rows fall on the same side of the split."""
+    return _linear_models(csv_file_rows(spark, train_path, True).dropna(), FILE_SPEC)
+
+
+def forest_from_files(spark: SparkSession, train_path: str, score_path: str, out_dir: str) -> DataFrame:
+    """Fit the 5-tree forest on the complete rows of CSV files and score others,
+    all with a header.  Predictions are written as headerless CSV and rows that
+    cannot be scored to a quarantine, both in the new folder ``out_dir``."""
+    new_folder(spark, out_dir)
+    train = write_table(csv_file_rows(spark, train_path, True).dropna(), f"{out_dir}/training_rows")
+    vocab = fit_vocabulary(train, RETAIL_SPEC.categorical)
+    unit = fit_unit(train, FILE_SPEC, vocab=vocab)
+    scorable, unscorable = scorable_split(csv_file_rows(spark, score_path, False), vocab, RETAIL_SPEC, keys=())
+    write_table(unscorable, f"{out_dir}/unscorable")
+    write_predictions(score(unit, scorable, keep=RETAIL_SPEC.predictors), f"{out_dir}/predictions",
+                      keys=RETAIL_SPEC.predictors)
+    types = ", ".join(f"{c} {'double' if c in RETAIL_SPEC.numeric else 'string'}" for c in RETAIL_SPEC.predictors)
+    return read_predictions(spark, f"{out_dir}/predictions", f"{types}, prediction double")
 
 
 def csv_forest_train_and_score(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The final job from CSV to CSV: a 5-tree forest on delivered training
-    lines scores delivered scoring lines; unscorable lines are quarantined and
-    predictions are written headerless into a new folder."""
+    lines scores delivered scoring lines.  Parsed rows, malformed lines
+    (``quarantine``), unscorable lines and headerless predictions go into a new
+    folder."""
     out_dir = new_folder(spark, out_dir or shared_path(spark, "csv_forest", unique=True))
-    good, bad_lines = parse_deliveries(deliveries(spark, base_dir))
-    write_table(bad_lines, f"{out_dir}/malformed")
+    good = csv_delivery_ingest(spark, base_dir, out_dir)
     train = _complete(good.where(F.col("kind") == "train"), with_label=True).select(
         "file_name", "line_number", F.col("item_outlet_sales").alias("label"), *RETAIL_SPEC.predictors)
     vocab = fit_vocabulary(train, RETAIL_SPEC.categorical)

@@ -87,7 +87,7 @@ def random_holdout_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seeded Bernoulli draw per labelled row, as ``randomSplit`` does; rows are
     first put in a fixed layout so the same stored input repeats."""
     rows = labelled(spark, base_dir).select("record_id")
-    rows = stable_layout(rows, ["record_id"], layout_partitions(spark, None))
+    rows = stable_layout(rows, ["record_id"], layout_partitions(rows))
     return random_membership(rows).select("record_id", "in_training")
 
 
@@ -102,7 +102,7 @@ def model_input_projection(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_moments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-slot mean and population stddev over training rows, with the label's."""
-    with prepared(labelled(spark, base_dir)) as p:
+    with prepared(labelled(spark, base_dir), seeded=False) as p:
         return slot_moments(p)
 
 

@@ -23,7 +23,7 @@ def _fit(p, estimator):
 
 
 def _holdout_fit(spark, base_dir, estimator) -> DataFrame:
-    with X.prepared(labelled(spark, base_dir)) as p:
+    with X.prepared(labelled(spark, base_dir), seeded=False) as p:
         model = _fit(p, estimator)
         return model.transform(p.holdout).select("record_id", "label", "prediction")
 
@@ -60,27 +60,27 @@ def boosted_trees_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def batch_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least-squares prediction appended to every labelled row, both sides."""
-    with X.prepared(labelled(spark, base_dir)) as p:
+    with X.prepared(labelled(spark, base_dir), seeded=False) as p:
         model = _fit(p, M.linear_estimator())
         return model.transform(p.data).select("record_id", "in_training", "prediction")
 
 
 def holdout_r2(spark: SparkSession, base_dir: str) -> DataFrame:
-    with X.prepared(labelled(spark, base_dir)) as p:
+    with X.prepared(labelled(spark, base_dir), seeded=False) as p:
         model = _fit(p, M.linear_estimator())
         return small(r2(model.transform(p.holdout)))
 
 
 def r2_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
-    with X.prepared(labelled(spark, base_dir), keep=("outlet_type",)) as p:
+    with X.prepared(labelled(spark, base_dir), keep=("outlet_type",), seeded=False) as p:
         model = _fit(p, M.linear_estimator())
         return small(r2(model.transform(p.holdout), by=("outlet_type",)))
 
 
 def residual_summary_by_outlet(spark: SparkSession, base_dir: str) -> DataFrame:
-    with X.prepared(labelled(spark, base_dir), keep=("outlet_identifier",)) as p:
+    with X.prepared(labelled(spark, base_dir), keep=("outlet_identifier",), seeded=False) as p:
         model = _fit(p, M.linear_estimator())
-        return small(residual_summary(model.transform(p.holdout), by=("outlet_identifier",)))
+        return residual_summary(model.transform(p.holdout), by=("outlet_identifier",))
 
 
 def group_mean_baseline_r2(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def group_mean_baseline_r2(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def linear_models_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
-    with X.prepared(labelled(spark, base_dir)) as p:
+    with X.prepared(labelled(spark, base_dir), seeded=False) as p:
         fitted = X.fit_candidates(p.train, X.LINEAR_MODELS, layout=p.layout)
         return small(X.holdout_scores(p, fitted)).withColumn("model", X.learner_name("model"))
 
@@ -116,7 +116,7 @@ def forest_size_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def regularization_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
-    with X.prepared(labelled(spark, base_dir)) as p:
+    with X.prepared(labelled(spark, base_dir), seeded=False) as p:
         return small(X.regularization_sweep(p))
 
 
@@ -131,7 +131,7 @@ def boosted_rounds_curve(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lasso_selected_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    with X.prepared(labelled(spark, base_dir)) as p:
+    with X.prepared(labelled(spark, base_dir), seeded=False) as p:
         return X.lasso_weights(p)
 
 
@@ -162,7 +162,7 @@ def kfold_cross_validation(spark: SparkSession, base_dir: str, folds: int = 5) -
 
     The moments of every fold come from one aggregation grouped by fold; the
     training side of fold ``f`` is the total minus fold ``f``."""
-    p = prepare(labelled(spark, base_dir), SPEC)
+    p = prepare(labelled(spark, base_dir), SPEC, seeded=False)
     try:
         data = p.data.withColumn("fold", (F.col("bucket") % F.lit(folds)).cast("int"))
         by_fold = column_moments(data, p.layout, by="fold")

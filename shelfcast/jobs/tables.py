@@ -7,22 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.jobs.common import history, labelled, requests
 from shelfcast.operators.features import fit_vocabulary
 from shelfcast.operators.projection import preview, select_scoring, select_training
-from shelfcast.plans.history import current_versions, needed_columns, snapshot_as_of, split_labelled
+from shelfcast.plans.history import read_versions, snapshot_as_of, write_versions
 from shelfcast.plans.merge import merge_into_current
 from shelfcast.plans.scoring import scorable_split
-from shelfcast.session import shared_path
+from shelfcast.session import new_folder, shared_path
 from shelfcast.sources.sinks import write_table
 from shelfcast.spec import RETAIL_SPEC
 
 
 def training_table_build(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the training table (current, complete versions) and the quarantine
-    of current versions with a missing value, naming the first such column."""
-    out_dir = out_dir or shared_path(spark, "training_table", unique=True)
-    good, bad = split_labelled(current_versions(needed_columns(history(spark, base_dir), RETAIL_SPEC)),
-                               RETAIL_SPEC)
-    write_table(bad, f"{out_dir}/quarantine")
-    return write_table(good, f"{out_dir}/labelled")
+    of current versions with a missing value, naming the first such column.
+
+    Both are partitions of one table, ``null_column`` telling them apart.  By
+    default it is the table that every model job reads, left as it is while the
+    sales history does not change; ``out_dir`` asks for one in a new folder."""
+    if out_dir is None:
+        return labelled(spark, base_dir)
+    rows = history(spark, base_dir)
+    write_versions(rows, new_folder(spark, out_dir))
+    return read_versions(rows, out_dir)[0]
 
 
 def scoring_table_build(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

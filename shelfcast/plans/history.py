@@ -2,7 +2,7 @@
 
 Sales history arrives with exact repeats, corrections and late rows.  The
 current version of a key (item, outlet, week) is the row loaded last, ties
-going to the highest ``record_id``.  Everything here is a single hash
+going to the highest ``record_id``.  Everything here is a single
 aggregation on the key: the winner is ``max(struct(loaded_at, record_id,
 ...))``, which Spark combines map-side before the shuffle, so a hot key
 costs one partial row per task instead of all its rows.
@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast.spec import RETAIL_SPEC, SALES_KEY, FeatureSpec
 
@@ -77,6 +78,28 @@ def needed_columns(history: DataFrame, spec: FeatureSpec, extra: Sequence[str] =
     return history.select(*dict.fromkeys(cols))
 
 
+def write_versions(history: DataFrame, path: str, spec: FeatureSpec = RETAIL_SPEC,
+                   extra: Sequence[str] = ()) -> None:
+    """Store the current version of every key, partitioned by its first missing
+    column (none for labelled rows), so that one pass over the history serves
+    labelled rows and quarantine alike."""
+    current = current_versions(needed_columns(history, spec, extra))
+    tagged = current.withColumn("null_column", first_null_column((spec.label, *spec.predictors)))
+    tagged.write.partitionBy("null_column").parquet(path)
+
+
+def read_versions(history: DataFrame, path: str, spec: FeatureSpec = RETAIL_SPEC,
+                  extra: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Labelled rows and quarantined versions from the table at ``path`` that
+    ``write_versions`` made of ``history``."""
+    columns = needed_columns(history, spec, extra)
+    schema = StructType([*columns.schema.fields, StructField("null_column", StringType())])
+    stored = history.sparkSession.read.schema(schema).parquet(path)
+    labelled = stored.where(F.col("null_column").isNull()).select(
+        *spec.keys, F.col(spec.label).alias("label"), *spec.predictors, *extra)
+    return labelled, stored.where(F.col("null_column").isNotNull())
+
+
 def training_table(history: DataFrame, spec: FeatureSpec = RETAIL_SPEC,
                    extra: Sequence[str] = ()) -> DataFrame:
     """Labelled rows: the current version of every key with no missing value.

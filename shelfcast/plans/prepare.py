@@ -1,16 +1,17 @@
-"""Labelled rows, encoded once and split once, shared by many model fits.
+"""Labelled rows, encoded and split once, shared by many model fits.
 
 ``prepare`` runs the common front half of every experiment: the keyed split,
-vocabularies on the labelled rows, and the featurizer.  The labelled rows are
-laid out by a hash of the row key into a fixed number of partitions and
-sorted within them, so seeded bootstraps draw the same rows on every run, and
-they are persisted once, so that building the labelled rows (a shuffle) runs
-once per experiment.  Encoding is a cheap projection applied on the fly;
-MLlib's tree learners cache their own binned copy of it.
+vocabularies on the labelled rows, and the featurizer.  Encoding is a cheap
+projection applied on the fly.  Learners that draw bootstrap samples need
+their training rows in a fixed order to draw the same ones on every run: with
+``seeded`` these rows are laid out by a hash of the row key, sorted, and
+persisted until ``release``.  Everything else reads ``labelled`` itself, so
+results computed from it stay valid afterwards and repeat no shuffle.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -31,17 +32,18 @@ from shelfcast.operators.split import stable_layout, with_bucket
 from shelfcast.spec import DEFAULT_SEED, RETAIL_SPEC, FeatureSpec
 
 
+#: Rows per partition of a fixed layout, once the session's partition count is outgrown.
+LAYOUT_ROWS = 2_000_000
+
+
 @dataclass
 class Prepared:
     spec: FeatureSpec
     vocab: Vocabulary
     featurizer: PipelineModel
     data: DataFrame
-    source: DataFrame | None = None
-
-    @property
-    def train(self) -> DataFrame:
-        return self.data.where(F.col("in_training"))
+    train: DataFrame
+    laid: DataFrame | None = None
 
     @property
     def holdout(self) -> DataFrame:
@@ -53,14 +55,14 @@ class Prepared:
         return layout_of(slot_layout(self.vocab, self.spec), indexes)
 
     def release(self) -> None:
-        if self.source is not None:
-            self.source.unpersist()
+        if self.laid is not None:
+            self.laid.unpersist()
 
 
-def layout_partitions(spark, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def layout_partitions(rows: DataFrame) -> int:
+    """Partition count of a fixed layout: the session's own, or more for large inputs."""
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, math.ceil(rows.count() / LAYOUT_ROWS))
 
 
 def prepare(
@@ -71,26 +73,26 @@ def prepare(
     vocab: Vocabulary | None = None,
     handle_invalid: str = HANDLE_ERROR,
     keep: Sequence[str] = (),
-    partitions: int | None = None,
-    persist: bool = True,
+    seeded: bool = True,
 ) -> Prepared:
     """Encode ``labelled`` (keys, ``label``, predictors) and split it by key.
 
     The vocabulary is fitted on all labelled rows unless given.  Output rows
     hold the keys, ``keep`` columns, the raw predictors, their category
-    indices, ``label``, ``bucket``, ``in_training`` and ``features``."""
+    indices, ``label``, ``bucket``, ``in_training`` and ``features``.
+    ``labelled`` is read several times and should be a stored table."""
     keys = list(spec.keys)
     split_keys = list(split_keys) if split_keys is not None else keys
-    layout_keys = keys or split_keys
     split = with_bucket(labelled, split_keys, seed)
-    laid = stable_layout(split, layout_keys, layout_partitions(labelled.sparkSession, partitions))
-    if persist:
-        laid = laid.persist(StorageLevel.MEMORY_AND_DISK)
     if vocab is None:
-        vocab = fit_vocabulary(laid, spec.categorical)
-    model = featurizer(laid, spec, vocab, handle_invalid)
+        vocab = fit_vocabulary(labelled, spec.categorical)
+    model = featurizer(labelled, spec, vocab, handle_invalid)
     index_cols = [spec.index_col(c) for c in spec.categorical]
     cols = dict.fromkeys([*keys, *keep, *spec.predictors, *index_cols, "label", "bucket", "in_training",
                           "features"])
-    data = model.transform(laid).select(*cols)
-    return Prepared(spec, vocab, model, data, laid)
+    data = model.transform(split).select(*cols)
+    if not seeded:
+        return Prepared(spec, vocab, model, data, data.where(F.col("in_training")))
+    laid = stable_layout(split.where(F.col("in_training")), keys or split_keys, layout_partitions(labelled))
+    laid = laid.persist(StorageLevel.MEMORY_AND_DISK)
+    return Prepared(spec, vocab, model, data, model.transform(laid).select(*cols), laid)

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -28,7 +27,7 @@ from shelfcast.operators.features import (
     indexer_model,
 )
 from shelfcast.operators.models import forest_estimator
-from shelfcast.session import move_folder, path_exists
+from shelfcast.session import build_once
 from shelfcast.operators.split import stable_layout
 from shelfcast.plans.history import first_null_column
 from shelfcast.plans.prepare import layout_partitions
@@ -78,7 +77,6 @@ def fit_unit(
     estimator=None,
     vocab: Vocabulary | None = None,
     handle_invalid: str = HANDLE_ERROR,
-    partitions: int | None = None,
 ) -> PipelineModel:
     """Fit vocabularies, encoders and a regressor (default: 5 trees of depth 5)
     as one ``PipelineModel`` on ``labelled`` (keys, ``label``, predictors).
@@ -89,7 +87,7 @@ def fit_unit(
     keys = list(spec.keys)
     data = labelled
     if keys:
-        data = stable_layout(labelled, keys, layout_partitions(labelled.sparkSession, partitions))
+        data = stable_layout(labelled, keys, layout_partitions(labelled))
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if vocab is None:
@@ -113,9 +111,11 @@ def unit_fingerprint(*parts) -> str:
 def load_or_fit_unit(path: str, fit) -> tuple[PipelineModel, bool]:
     """Reuse the unit saved at ``path`` if a finished save exists; otherwise fit
     it with ``fit()`` and save it.  Returns the unit and whether it was loaded."""
-    if path_exists(SparkSession.active(), path):
-        return PipelineModel.load(path), True
-    unit, part = fit(), f"{path}-{uuid.uuid4().hex[:12]}"
-    unit.save(part)
-    move_folder(SparkSession.active(), part, path)
-    return unit, False
+    fitted = []
+
+    def save(folder: str) -> None:
+        fitted.append(fit())
+        fitted[0].save(folder)
+
+    build_once(SparkSession.active(), path, save)
+    return (fitted[0], False) if fitted else (PipelineModel.load(path), True)

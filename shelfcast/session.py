@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +42,18 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def build_once(spark: SparkSession, path: str, write: Callable[[str], object]) -> str:
+    """``path``, holding what ``write(folder)`` makes.  A finished folder is used
+    again.  A new one is made under a hidden name and renamed when complete, so
+    a job that dies leaves nothing that looks finished."""
+    if not path_exists(spark, path):
+        parent, name = path.rsplit("/", 1)
+        part = f"{parent}/_{name}-{uuid.uuid4().hex[:12]}"
+        write(part)
+        move_folder(spark, part, path)
+    return path
+
+
 def new_folder(spark: SparkSession, path: str) -> str:
     """``path``, which must not exist yet; checked before any work is done."""
     if path_exists(spark, path):
@@ -54,3 +67,11 @@ def shared_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if unique:
         tail = f"{tail}-{uuid.uuid4().hex[:12]}"
     return f"{shared_root(spark)}/shelfcast/{tail}"
+
+
+def lasting_path(spark: SparkSession, *parts: str) -> str:
+    """A path that later sessions find again.  Spark gives the checkpoints of
+    every session a folder of their own below ``spark.checkpoint.dir``; this
+    path starts at the configured folder itself."""
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or shared_root(spark)
+    return "/".join([root.rstrip("/"), "shelfcast", *(p.strip("/") for p in parts)])

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.jobs import audits, deliveries, encoding, models, scoring
 from shelfcast.jobs.common import history, labelled
-from shelfcast.jobs.tables import SCORABLE_REQUESTS_SQL
+from shelfcast.jobs.tables import SCORABLE_REQUESTS_SQL, training_table_build
 from tests.compare import duck
 from tests.conftest import data_dir
+from tests.minimisers import numpy_minimisers
 
 SF = data_dir("sf0.01")
 SMALL = data_dir("sf0.001")
@@ -108,6 +109,81 @@ def test_kfold_covers_five_folds(spark):
     assert all(r["folds"] == 5 and r["min_r2"] <= r["mean_r2"] <= r["max_r2"] for r in rows)
 
 
+def test_kfold_scores_match_numpy(spark):
+    encoded = {r["record_id"]: r for r in encoding.feature_assembly(spark, SMALL).collect()}
+    fold = {r["record_id"]: r["bucket"] % 5 for r in encoding.keyed_holdout_split(spark, SMALL).collect()}
+    ids = sorted(encoded)
+    x = np.array([encoded[i]["features"] for i in ids])
+    y = np.array([encoded[i]["label"] for i in ids])
+    f = np.array([fold[i] for i in ids])
+    scores = defaultdict(list)
+    for k in range(5):
+        for name, (w, b) in numpy_minimisers(x[f != k], y[f != k]).items():
+            left = y[f == k] - x[f == k] @ w - b
+            scores[name].append(1 - (left ** 2).sum() / ((y[f == k] - y[f == k].mean()) ** 2).sum())
+    for r in models.kfold_cross_validation(spark, SMALL).collect():
+        expected = scores[r["model"]]
+        assert (r["mean_r2"], r["min_r2"], r["max_r2"]) == pytest.approx(
+            (np.mean(expected), min(expected), max(expected)), abs=1e-6)
+
+
+def test_feature_vectors_follow_the_vocabulary(spark):
+    vocab = defaultdict(dict)
+    for r in encoding.category_vocabulary(spark, SMALL).collect():
+        vocab[r["column_name"]][r["value"]] = r["category_index"]
+    raw = {r["record_id"]: r for r in labelled(spark, SMALL).collect()}
+    rows = {r["record_id"]: r for r in encoding.feature_assembly(spark, SMALL).collect()}
+    assert set(rows) == set(raw)
+    for key, r in rows.items():
+        expected = []
+        for c in ("item_visibility", "item_type", "item_mrp", "outlet_identifier", "outlet_location_type", "outlet_type"):
+            values = vocab.get(c)
+            expected += [raw[key][c]] if values is None else [
+                float(values[raw[key][c]] == i) for i in range(len(values) - 1)]
+        assert r["features"] == expected and r["label"] == raw[key]["label"]
+    training = {r["record_id"] for r in encoding.keyed_holdout_split(spark, SMALL).collect() if r["in_training"]}
+    inputs = {r["record_id"]: r for r in encoding.model_input_projection(spark, SMALL).collect()}
+    assert inputs == {k: r for k, r in rows.items() if k in training}
+
+
+def test_random_split_share_and_repetition(spark):
+    rows = encoding.random_holdout_split(spark, SF).collect()
+    n = len(rows)
+    assert n == len({r["record_id"] for r in rows}) == labelled(spark, SF).count()
+    assert abs(sum(r["in_training"] for r in rows) / n - 0.8) <= 4 * math.sqrt(0.16 / n)
+    assert sorted(rows) == sorted(encoding.random_holdout_split(spark, SF).collect())
+
+
+def test_predictions_by_model_give_the_leaderboard(spark):
+    rows = models.holdout_predictions_by_model(spark, SMALL).collect()
+    y = np.array([r["label"] for r in rows])
+    for r in models.model_leaderboard(spark, SMALL).collect():
+        p = np.array([row[r["model"]] for row in rows])
+        assert r["r2"] == pytest.approx(1 - ((y - p) ** 2).sum() / ((y - y.mean()) ** 2).sum(), abs=1e-9)
+
+
+def test_tree_experiment(spark):
+    rows = {r["model"]: r for r in models.tree_models_experiment(spark, SF).collect()}
+    sizes = {f"forest_{n}": n for n in (5, 10, 15, 20, 25, 30, 35, 200)}
+    assert {m: r["num_trees"] for m, r in rows.items()} == {"decision_tree": 1, "boosted_10": 10, **sizes}
+    assert all(r["r2"] > 0.3 for r in rows.values())
+
+
+def test_training_table_in_a_folder_of_ones_own(spark, scratch):
+    rows = training_table_build(spark, SMALL, f"{scratch}/table").collect()
+    assert sorted(rows) == sorted(training_table_build(spark, SMALL).collect())
+    stored = spark.read.parquet(f"{scratch}/table")
+    missing = stored.where("null_column is not null").collect()
+    assert missing and all(r[r["null_column"]] is None for r in missing)
+    with pytest.raises(FileExistsError):
+        training_table_build(spark, SMALL, f"{scratch}/table")
+
+
+def test_stored_rows_are_read_without_a_shuffle(spark):
+    plan = models.least_squares_fit(spark, SMALL)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "loaded_at" not in plan
+
+
 def test_group_mean_baseline_equals_outlet_block_least_squares(spark):
     from shelfcast.operators.features import featurizer, fit_vocabulary
     from shelfcast.operators.linear import ExactLinearRegression
@@ -160,6 +236,16 @@ def test_keep_unseen_scores_every_request_with_numbers(spark):
     assert all(r["prediction"] is not None for r in rows)
 
 
+def test_unseen_values_do_not_change_a_prediction(spark, scratch):
+    spark.read.parquet(f"{SMALL}/sales_history.parquet").write.parquet(f"{scratch}/sales_history.parquet")
+    one = spark.read.parquet(f"{SMALL}/scoring_requests.parquet").where("item_mrp > 0 and item_visibility > 0").limit(1)
+    new = [one.withColumn("request_id", F.lit(i).cast("bigint")).withColumn("item_type", F.lit(v))
+           for i, v in enumerate(("Never sold", "Nor this", None))]
+    new[0].union(new[1]).union(new[2]).write.parquet(f"{scratch}/scoring_requests.parquet")
+    rows = scoring.request_scoring_keep_unseen(spark, scratch).collect()
+    assert len(rows) == 3 and len({r["prediction"] for r in rows}) == 1
+
+
 def test_saved_unit_scores_as_before(spark, scratch):
     rows = scoring.saved_model_scoring(spark, SMALL, unit_path=f"{scratch}/unit").collect()
     assert rows and all(r["prediction"] == r["prediction_before_save"] for r in rows)
@@ -199,10 +285,26 @@ def test_csv_models_from_deliveries(spark):
     r2 = {r["model"]: r["r2"] for r in deliveries.csv_linear_models_experiment(spark, SF).collect()}
     assert set(r2) == {"least_squares", "ridge", "lasso"}
     rows = deliveries.csv_forest_train_and_score(spark, SF).collect()
-    assert rows and all(r["prediction"] is not None for r in rows)
+    labels = [r["label"] for r in deliveries.training_lines(spark, SF).collect()]
+    assert rows and all(min(labels) <= r["prediction"] <= max(labels) for r in rows)
     assert len({(r["file_name"], r["line_number"]) for r in rows}) == len(rows)
 
 
+def test_csv_files_give_the_same_models(spark, scratch):
+    rows = labelled(spark, SMALL)
+    named = rows.select(F.col("label").alias("Item_Outlet_Sales"), *[F.col(c).alias(c.title()) for c in rows.columns[2:]])
+    named.write.option("header", True).option("escape", '"').csv(f"{scratch}/train")
+    named.drop("Item_Outlet_Sales").write.option("header", True).option("escape", '"').csv(f"{scratch}/score")
+    r2 = {r["model"]: r["r2"] for r in deliveries.linear_models_from_files(spark, f"{scratch}/train").collect()}
+    assert set(r2) == {"least_squares", "ridge", "lasso"} and all(math.isfinite(v) for v in r2.values())
+    scored = deliveries.forest_from_files(spark, f"{scratch}/train", f"{scratch}/score", f"{scratch}/out").collect()
+    assert len(scored) == rows.count()
+    lo, hi = rows.agg(F.min("label"), F.max("label")).first()
+    assert all(lo <= r["prediction"] <= hi for r in scored)
+    with pytest.raises(FileExistsError):
+        deliveries.forest_from_files(spark, f"{scratch}/train", f"{scratch}/score", f"{scratch}/out")
+
+
 def test_holdout_forecast_rows(spark, label_range):
     rows = models.holdout_forecast(spark, SF).collect()
     split = {r["record_id"]: r["in_training"] for r in encoding.keyed_holdout_split(spark, SF).collect()}

@@ -5,7 +5,8 @@ in ASCII taken as a space, counts on a logarithmic scale, weighted by inverse
 document frequency and normalised.  The labelled texts of each language are
 clustered into a few centroids, and a text gets the language of the centroid
 with the highest cosine.  Texts much farther from it than the language's own
-are rejected.
+are rejected; since few trigrams cannot come near any centroid, short texts are
+held to a lower cosine.
 """
 
 from __future__ import annotations
@@ -28,9 +29,11 @@ WIDTH = 4096
 #: Labelled texts per language that are clustered, and centroids made of them.
 #: Document frequencies are counted over all labelled texts.
 SAMPLE, CENTROIDS = 1000, 4
-#: A text is rejected below this part of the lowest cosine that the language's
-#: own sample has.
+#: A text is rejected below this part of the lowest cosine, for its number of
+#: trigrams, that the language's own sample has.
 MARGIN = 0.5
+#: Distinct trigrams from which on a text's cosine no longer depends on their number.
+ENOUGH = 256
 UNKNOWN = "und"
 
 _TEXTS = 500
@@ -68,6 +71,11 @@ def _vectors(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
+def _reach(counts: np.ndarray) -> np.ndarray:
+    """How the cosine of texts grows with their distinct trigrams, up to ``ENOUGH``."""
+    return np.sqrt(np.clip((counts > 0).sum(axis=1), 1, ENOUGH))
+
+
 def _cluster(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Spherical k-means from far-apart starts: centroids and each row's best cosine."""
     centroids = rows.mean(axis=0, keepdims=True)
@@ -109,11 +117,12 @@ def fit_languages(labelled: DataFrame) -> Model:
     sample = rows.join(ids.select("doc_id").distinct(), "doc_id", "left_semi").select("lang", "text")
 
     def learn(key: tuple, part: pa.Table) -> pa.Table:
-        texts = pa.concat_arrays(part["text"].chunks)
-        centroids, cosines = _cluster(np.vstack([_vectors(x, weights) for x in trigram_counts(texts)]))
+        parts = [(_vectors(x, weights), _reach(x)) for x in trigram_counts(pa.concat_arrays(part["text"].chunks))]
+        centroids, cosines = _cluster(np.vstack([rows for rows, _ in parts]))
+        lowest = float((cosines / np.concatenate([reach for _, reach in parts])).min())
         return pa.table({
             "lang": pa.array([key[0].as_py()] * len(centroids)), "centroid": pa.array([x.astype(np.float32).tobytes() for x in centroids]),
-            "floor": pa.array([MARGIN * float(cosines.min())] * len(centroids)),
+            "floor": pa.array([MARGIN * lowest] * len(centroids)),
         })
 
     found = sample.groupBy("lang").applyInArrow(learn, "lang string, centroid binary, floor double").collect()
@@ -137,13 +146,13 @@ def identify(docs: DataFrame, model: Model, into: str = "language") -> DataFrame
         model, out = shared.value, []
         known = batch.column(letter).to_pylist()
         for counts in trigram_counts(batch.column(text)):
-            for cosines in _vectors(counts, model.weights) @ model.centroids.T if len(model.languages) else [None] * len(counts):
-                if cosines is None or not known[len(out)]:
+            for cosines, reach in zip(_vectors(counts, model.weights) @ model.centroids.T, _reach(counts)):
+                if not len(cosines) or not known[len(out)]:
                     out.append({"lang": UNKNOWN, "score": 0.0, "rejected": True})
                 else:
                     best = int(np.argmax(cosines))
                     score = float(min(max(cosines[best], 0.0), 1.0))
-                    out.append({"lang": model.languages[best], "score": score, "rejected": bool(score < model.floors[best])})
+                    out.append({"lang": model.languages[best], "score": score, "rejected": bool(score < reach * model.floors[best])})
         return pa.array(out, pa.struct([("lang", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())]))
 
     rows = docs.drop(into).withColumns({text: _padded(), letter: has_letter()})

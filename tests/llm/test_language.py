@@ -37,3 +37,10 @@ def test_only_rejected_documents_go(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == set(range(240))
     assert drop_unknown_languages(docs.limit(0)).count() == 0
+
+
+def test_short_texts_of_a_known_language_stay(spark):
+    docs = spark.createDataFrame(texts(spark), SCHEMA)
+    short = spark.createDataFrame([(900, "tho", None, "", 0), (901, "Ing 42", None, "", 0), (902, "eau.", None, "", 0)], SCHEMA)
+    found = identify(short, fit_languages(docs)).collect()
+    assert not any(r.language["rejected"] for r in found)

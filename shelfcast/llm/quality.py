@@ -85,7 +85,7 @@ def n_repeat_words(text: Column) -> Column:
 #: Rules by name; true means that the text fails.
 RULES = {
     "too_short": lambda text: n_words(text) < 50,
-    "too_many_symbols": lambda text: 10 * n_symbols(text) > 15 * n_words(text),
+    "too_many_symbols": lambda text: 10 * n_symbols(text) > n_words(text),
     "odd_word_length": lambda text: ~(word_chars(text) / F.greatest(n_words(text), F.lit(1))).between(2, 15),
     "repeated_lines": lambda text: 10 * n_dup_lines(text) > 6 * n_lines(text),
     "repeated_words": lambda text: 100 * n_repeat_words(text) > 50 * n_words(text),

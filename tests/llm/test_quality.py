@@ -42,3 +42,10 @@ def test_order_of_rules_changes_no_verdict(spark):
     assert both.filter("not (a <=> b)").count() == 0
     assert [r.doc_id for r in quality.keep_good(docs).collect()] == [9]
     assert quality.keep_good(docs.limit(0)).count() == 0
+
+
+def test_more_than_a_symbol_in_ten_words_is_rejected(spark):
+    words = prose(2, 200)
+    texts = [" ".join(words[:n] + ["|"] * k + words[n:]) for n, k in ((200, 0), (100, 22), (100, 23))]
+    texts.append(" ".join(w + " |" * (i % 2) for i, w in enumerate(words)))
+    assert sorted(r.doc_id for r in quality.keep_good(documents(spark, texts)).collect()) == [0, 1]

@@ -1,9 +1,10 @@
 """Finding licence notices in documents, with Spark SQL functions only.
 
-Lines and paragraphs of a text are normalised to lower-case words and compared
-with licence templates by the Dice coefficient of their sets of word pairs.  A
-coefficient of at least t needs sizes within a factor of (2 - t) / t, so most
-templates are ruled out by size alone.
+A text is normalised to lower-case words.  Windows of it, wherever they begin
+and end, are compared with licence templates by the Dice coefficient of their
+word pairs.  A coefficient of at least t needs t / (2 - t) of a template's
+pairs, so a template is tried only on texts that hold so many of them, and a text
+without any of the templates' telling pairs is not searched at all.
 """
 
 from __future__ import annotations
@@ -54,40 +55,97 @@ def word_pairs(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
+def least_shared(n: int, least: float = LEAST_DICE) -> int:
+    """How many of a template's ``n`` pairs any close enough window holds."""
+    return next(k for k in range(1, n + 1) if 2 * k / (k + n) >= least)
+
+
+def telling_pairs(pairs: list[str], least: float = LEAST_DICE) -> list[str]:
+    """The longest pairs of a template, which are rare elsewhere: so many that
+    every close enough window holds one."""
+    return sorted(pairs, key=lambda x: (-len(x), x))[: len(pairs) - least_shared(len(pairs), least) + 1]
+
+
 def _bind(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once."""
     return F.transform(F.array(value), body)[0]
 
 
 def license_notices(text: Column, templates: dict[str, tuple[str, ...]] = TEMPLATES, least: float = LEAST_DICE) -> Column:
-    """An array of structs (score, license), one per line or paragraph that is
-    close enough to a template, with its best one; ties go to the last name.
-    A null or empty text has none."""
-    text = F.coalesce(text, F.lit(""))
+    """An array of structs (score, license), one per notice, in the order of
+    the text.
+
+    A notice is a window of words that is close enough to a template.  Of
+    windows that overlap the one with the highest score counts, then the one with the
+    longest template, then the last name.  A pair outside the template counts
+    as often as it occurs.  A null or empty text has no notice.
+    """
     known = [(name, pairs) for name, texts in sorted(templates.items()) for pairs in map(word_pairs, texts)]
-    ratio = (2 - least) / least
-    low = min(len(pairs) for _, pairs in known)
-
-    def compare(pairs: Column) -> Column:
-        size, scores = F.size(pairs), []
-        for name, own in known:
-            dice = 2 * F.size(F.array_intersect(pairs, F.array(*map(F.lit, own)))) / (size + len(own))
-            fits = size.between(len(own) / ratio, len(own) * ratio)
-            scores.append(F.struct(F.when(fits, dice).otherwise(0.0).alias("score"), F.lit(name).alias("license")))
-        return F.array_max(F.array(*scores))
-
-    def best(part: Column) -> Column:
-        words = F.regexp_extract_all(F.lower(part), F.lit("[a-z0-9]+"), F.lit(0))
-
-        def pairs(words: Column) -> Column:
-            both = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
-            return F.array_distinct(F.filter(both, lambda x: x.isNotNull()))
-
-        return F.when(F.length(part) >= 3 * low / ratio, _bind(words, lambda x: F.when(F.size(x) > low / ratio, _bind(pairs(x), compare))))
-
-    paragraphs = F.filter(F.split(text, r"\n\s*\n", -1), lambda x: x.contains("\n"))
-    parts = F.concat(F.split(text, "\n", -1), paragraphs)
-    return F.filter(F.transform(parts, best), lambda x: F.coalesce(x["score"] >= least, F.lit(False)))
+    telling = sorted({x for _, pairs in known for x in telling_pairs(pairs, least)})
+    vocabulary = sorted({x for _, pairs in known for x in pairs})
+    shapes = F.array(*(
+        F.struct(F.lit(name).alias("license"), F.lit(least_shared(len(pairs), least)).alias("needed"), F.array(*map(F.lit, pairs)).alias("pairs"))
+        for name, pairs in known
+    ))
+    window = "struct<score:double,size:int,license:string,first:int,last:int>"
+    none = F.expr(f"CAST(array() AS array<{window}>)")
+
+    def windows(hits: Column, shape: Column) -> Column:
+        """Every close enough window of a text for one template.
+
+        A window is never worse for taking in the whole of a run of neighbouring
+        hits, so only whole runs are combined.  Each gap between runs holds a
+        foreign pair, which bounds how many runs a close enough window can have."""
+        size = F.size(shape["pairs"])
+        most = F.floor((2 / least - 2) * size + 1e-9).cast("int") + 1
+
+        def edges(own: Column, step: int) -> Column:
+            """Indexes of hits without a neighbour at ``step``."""
+            alone = F.transform(own, lambda x, i: F.when(F.coalesce(F.get(own, i + step)["at"] == x["at"] + step, F.lit(False)), None).otherwise(i))
+            return F.filter(alone, lambda i: i.isNotNull())
+
+        def score(own: Column, i: Column, j: Column) -> Column:
+            first, last = F.get(own, i)["at"], F.get(own, j)["at"]
+            shared = F.size(F.array_distinct(F.transform(F.slice(own, i + 1, j - i + 1), lambda x: x["pair"])))
+            foreign = last - first - (j - i)
+            return F.struct(
+                (2 * shared / (shared + foreign + size)).alias("score"), size.alias("size"), shape["license"].alias("license"),
+                first.alias("first"), last.alias("last"),
+            )
+
+        def combine(own: Column, begins: Column, ends: Column) -> Column:
+            tried = F.transform(begins, lambda i, k: F.transform(F.slice(ends, k + 1, most), lambda j: score(own, i, j)))
+            return F.filter(F.flatten(tried), lambda x: x["score"] >= least)
+
+        own = F.filter(hits, lambda x: F.array_contains(shape["pairs"], x["pair"]))
+        return _bind(own, lambda o: _bind(edges(o, -1), lambda begins: _bind(edges(o, 1), lambda ends: combine(o, begins, ends))))
+
+    def choose(found: Column) -> Column:
+        def add(chosen: Column, x: Column) -> Column:
+            taken = F.exists(chosen, lambda y: (y["first"] <= x["last"]) & (x["first"] <= y["last"]))
+            return F.when(taken, chosen).otherwise(F.concat(chosen, F.array(x)))
+
+        best = F.aggregate(F.reverse(F.array_sort(found)), none, add)
+        placed = F.array_sort(F.transform(best, lambda x: F.struct(x["first"], x["score"], x["license"])))
+        return F.transform(placed, lambda x: F.struct(x["score"].alias("score"), x["license"].alias("license")))
+
+    def search(pairs: Column) -> Column:
+        placed = F.transform(pairs, lambda x, i: F.struct(i.alias("at"), x.alias("pair")))
+        hits = F.filter(placed, lambda x: x["pair"].isin(vocabulary))
+
+        def compare(hits: Column) -> Column:
+            held = F.array_distinct(F.transform(hits, lambda x: x["pair"]))
+            likely = _bind(held, lambda h: F.filter(shapes, lambda t: F.size(F.array_intersect(t["pairs"], h)) >= t["needed"]))
+            return choose(F.flatten(F.transform(likely, lambda t: windows(hits, t))))
+
+        return _bind(hits, compare)
+
+    def pairs(words: Column) -> Column:
+        return F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
+
+    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit("[a-z0-9]+"), F.lit(0))
+    empty = F.expr("CAST(array() AS array<struct<score:double,license:string>>)")
+    return _bind(_bind(words, pairs), lambda p: F.when(F.exists(p, lambda x: x.isin(telling)), search(p)).otherwise(empty))
 
 
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,17 +13,45 @@ TEXTS = [
 ]
 
 
+
+
 def by_hand(text):
-    text, out = text or "", []
-    for part in text.split("\n") + [p for p in re.split(r"\n\s*\n", text) if "\n" in p]:
-        own = set(word_pairs(part))
-        scores = [(2 * len(own & set(t)) / (len(own) + len(t)), name) for name, ts in TEMPLATES.items() for t in map(word_pairs, ts)]
-        out += [max(scores)] if max(scores)[0] >= 0.8 else []
-    return out
-
-
-def test_notices_equal_comparing_everything(spark):
-    rows = documents(spark, TEXTS).select("doc_id", license_notices(F.col("text")).alias("found")).collect()
-    for r in rows:
-        assert [tuple(x) for x in r.found] == by_hand(TEXTS[r.doc_id]), r.doc_id
-    assert {r.doc_id for r in rows if r.found} == {3, 4, 6, 7, 10}
+    """Scores every window of a text against every template."""
+    words = re.findall("[a-z0-9]+", (text or "").lower())
+    pairs, found = [f"{a} {b}" for a, b in zip(words, words[1:])], []
+    for name, own in ((name, set(word_pairs(t))) for name, ts in TEMPLATES.items() for t in ts):
+        for i in (i for i, x in enumerate(pairs) if x in own):
+            shared, foreign = set(), 0
+            for j in range(i, len(pairs)):
+                foreign += pairs[j] not in own
+                shared |= {pairs[j]} & own
+                if 2 * foreign > len(own):
+                    break
+                score = 2 * len(shared) / (len(shared) + foreign + len(own))
+                if score >= 0.8 and pairs[j] in own:
+                    found.append((score, len(own), name, i, j))
+    chosen = []
+    for x in sorted(found, key=lambda x: (*x[:3], x[4] - x[3]), reverse=True):
+        if all(x[4] < y[3] or y[4] < x[3] for y in chosen):
+            chosen.append(x)
+    return [(x[0], x[2]) for x in sorted(chosen, key=lambda x: x[3])]
+
+
+def found(spark, texts):
+    rows = documents(spark, texts).select("doc_id", license_notices(F.col("text")).alias("found")).collect()
+    return [[tuple(x) for x in r.found] for r in sorted(rows)]
+
+
+def test_notices_equal_comparing_every_window(spark):
+    answers = found(spark, TEXTS)
+    for i, (text, answer) in enumerate(zip(TEXTS, answers)):
+        assert answer == by_hand(text), i
+    assert {i for i, x in enumerate(answers) if x} == {3, 4, 6, 7, 10, 11}
+
+
+def test_notices_beside_other_words(spark):
+    grant = TEMPLATES["GPL-3.0"][-1]
+    commented = "\n".join("# " + x for x in re.sub(r"(.{60}\S*) ", r"\1\n#\n", grant).split("\n"))
+    noise = " ".join(prose(3, 500))
+    texts = ["Licensed under the MIT License. See LICENSE in the project root.", f"{noise} {grant} {noise}", f"#\n# {noise}\n#\n{commented}\n#\n# {noise}"]
+    assert [[name for _, name in x] for x in found(spark, texts)] == [["MIT"], ["GPL-3.0"], ["GPL-3.0"]]

@@ -18,7 +18,34 @@ from shelfcast.sources.tables import read_table
 
 LEAST_DICE = 0.8
 
-#: Common notices and the operative paragraphs of short licences.
+
+def _gnu(name: str, version: str | None = None, what: str = "program") -> tuple[str, ...]:
+    brief = tuple(f"{x} under the GNU {name}" + f", version {version}." * bool(version) for x in ("Licensed", "This work is licensed"))
+    if not version:
+        return brief
+    return *brief, (
+        f"This {what} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
+        f"as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+    )
+
+
+def _creative_commons() -> dict[str, tuple[str, ...]]:
+    kinds = {
+        "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+        "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    }
+    versions = {"1.0": "Generic", "2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+    out = {}
+    for kind, name in kinds.items():
+        work = f"This work is licensed under a Creative Commons {name}"
+        out[f"CC-{kind}"] = (f"Licensed under CC {kind}.", f"{work} License.")
+        for version, area in versions.items():
+            out[f"CC-{kind}-{version}"] = (f"Licensed under CC {kind} {version}.", f"{work} {version} {area} License.", f"{work} {version} License.")
+    return out
+
+
+#: Common notices and the operative paragraphs of short licences.  Names without
+#: a version are for notices that give none.
 TEMPLATES = {
     "MIT": (
         "Released under the MIT License.",
@@ -28,24 +55,60 @@ TEMPLATES = {
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
         "permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     ),
+    "ISC": (
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
+    "0BSD": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License "
-        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "GPL": _gnu("General Public License"),
+    "AGPL": _gnu("Affero General Public License"),
+    "LGPL": _gnu("Lesser General Public License"),
+    "GPL-2.0": _gnu("General Public License", "2"),
+    "GPL-3.0": _gnu("General Public License", "3"),
+    "AGPL-3.0": _gnu("Affero General Public License", "3"),
+    "LGPL-2.0": _gnu("Library General Public License", "2", "library"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1", "library"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3", "library"),
+    "MPL-1.1": (
+        "Licensed under the Mozilla Public License, version 1.1.",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use this "
+        "file except in compliance with the License.",
+    ),
+    "MPL-2.0": (
+        "Licensed under the Mozilla Public License, version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "EPL-1.0": (
+        "Licensed under the Eclipse Public License, version 1.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0",
     ),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    "EPL-2.0": (
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    ),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.",),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+    "CC0-1.0": (
+        "Licensed under CC0 1.0.",
+        "This work is licensed under a Creative Commons Zero 1.0 Universal License.",
+        "This work is dedicated to the public domain under CC0 1.0 Universal.",
+    ),
+    **_creative_commons(),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met:",
     ),
+    "BSD-3-Clause": (
+        "Licensed under the BSD 3-Clause License.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission.",
+    ),
+    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License.",),
 }
 
 

@@ -55,3 +55,9 @@ def test_notices_beside_other_words(spark):
     noise = " ".join(prose(3, 500))
     texts = ["Licensed under the MIT License. See LICENSE in the project root.", f"{noise} {grant} {noise}", f"#\n# {noise}\n#\n{commented}\n#\n# {noise}"]
     assert [[name for _, name in x] for x in found(spark, texts)] == [["MIT"], ["GPL-3.0"], ["GPL-3.0"]]
+
+
+def test_relatives_are_told_apart(spark):
+    texts = [(name, text) for name, ts in TEMPLATES.items() for text in ts]
+    for (name, _), answer in zip(texts, found(spark, [f"Notice: {text} Thanks" for _, text in texts])):
+        assert answer == [(1.0, name)]

@@ -5,7 +5,8 @@ long hexadecimal strings.  Other long strings are candidates for an entropy
 test: the Shannon entropy of a sliding window of 20 characters, updated by the
 counts of the character that enters and the one that leaves.  A candidate is
 reported if some window exceeds the bound for its character class, unless an
-allow-list pattern fits it.
+allow-list pattern fits it.  Where a pattern covers part of a candidate, the rest
+is tested.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ ALLOWED = (
 MASK = "[SECRET]"
 
 _KINDS = ("assign", "access", "hex", "entropy")
+_NO_SPANS = "CAST(array() AS array<struct<start:int,kind:int,end:int,part:string>>)"
 
 
 def _bind(value: Column, body) -> Column:
@@ -49,7 +51,7 @@ def _matches(text: Column, pattern: str, kind: int, group: int = 0) -> Column:
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("all"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("part"),
     )
-    empty = F.expr("CAST(array() AS array<struct<start:int,kind:int,end:int,part:string>>)")
+    empty = F.expr(_NO_SPANS)
 
     def add(state: Column, x: Column) -> Column:
         start = state["at"] + x["gap"]
@@ -103,10 +105,22 @@ def secret_spans(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
     base = F.concat(assignments, _matches(text, ACCESS_KEY, 1), _matches(text, HEX_STRING, 2))
 
     def with_entropy(known: Column) -> Column:
-        def new(x: Column) -> Column:
-            return ~F.exists(known, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
-
-        more = F.filter(_matches(text, CANDIDATE, 3), lambda x: F.when(new(x), _suspicious(x["part"], allowed)).otherwise(False))
+        def uncovered(x: Column) -> Column:
+            """The parts of a candidate between known findings that are long enough to test."""
+            over = F.filter(known, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))
+            edges = F.array_sort(F.transform(over, lambda y: F.struct(y["start"].alias("start"), y["end"].alias("end"))))
+            edges = F.concat(edges, F.array(F.struct(x["end"].alias("start"), x["end"].alias("end"))))
+
+            def add(state: Column, y: Column) -> Column:
+                part = F.substring(x["part"], state["at"] - x["start"] + 1, y["start"] - state["at"])
+                span = F.struct(state["at"].alias("start"), F.lit(3).alias("kind"), y["start"].alias("end"), part.alias("part"))
+                spans = F.when(y["start"] - state["at"] >= WINDOW, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
+                return F.struct(F.greatest(state["at"], y["end"]).alias("at"), spans.alias("spans"))
+
+            return F.aggregate(edges, F.struct(x["start"].alias("at"), F.expr(_NO_SPANS).alias("spans")), add, lambda s: s["spans"])
+
+        parts = F.flatten(F.transform(_matches(text, CANDIDATE, 3), uncovered))
+        more = F.filter(parts, lambda x: _suspicious(x["part"], allowed))
         return F.array_sort(F.transform(F.concat(known, more), lambda x: F.struct(x["start"], x["kind"], x["end"])))
 
     return _bind(base, with_entropy)

@@ -18,6 +18,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast.spec import RETAIL_SPEC, SALES_KEY, FeatureSpec
 
+#: Raise this with every change to how versions are cleaned, chosen or quarantined:
+#: stored rows and models are found again by it.
+CLEANING_VERSION = 1
+
 ORDER_COLS = ("loaded_at", "record_id")
 
 

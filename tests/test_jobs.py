@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.jobs import audits, deliveries, encoding, models, scoring
+from shelfcast.jobs import audits, common, deliveries, encoding, models, scoring
 from shelfcast.jobs.common import history, labelled
 from shelfcast.jobs.tables import SCORABLE_REQUESTS_SQL, training_table_build
 from tests.compare import duck
@@ -179,6 +179,15 @@ def test_training_table_in_a_folder_of_ones_own(spark, scratch):
         training_table_build(spark, SMALL, f"{scratch}/table")
 
 
+def test_new_rules_or_features_give_stored_rows_another_name(spark, monkeypatch):
+    names = [common.history_version(spark, SMALL) for _ in range(2)]
+    monkeypatch.setattr(common, "CLEANING_VERSION", common.CLEANING_VERSION + 1)
+    names.append(common.history_version(spark, SMALL))
+    monkeypatch.setattr(common, "RETAIL_SPEC", common.RETAIL_SPEC.with_keys("other"))
+    names.append(common.history_version(spark, SMALL))
+    assert names[0] == names[1] and len(set(names)) == 3
+
+
 def test_stored_rows_are_read_without_a_shuffle(spark):
     plan = models.least_squares_fit(spark, SMALL)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "loaded_at" not in plan

@@ -42,6 +42,17 @@ def repeated_cells(partials: DataFrame, bits: int) -> np.ndarray:
     return out.view(np.uint64)
 
 
+def marked_cells(values: DataFrame, bits: int) -> np.ndarray:
+    """The cells of all values of a bigint column, marked as if each had occurred
+    twice; ``maybe_repeated`` then finds them all."""
+
+    def twice(batches):
+        for batch in batches:
+            yield partial_sketch(np.repeat(batch.column(0).to_numpy().view(np.uint64), 2), bits)
+
+    return repeated_cells(values.mapInArrow(twice, "cell bigint, n bigint"), bits)
+
+
 def maybe_repeated(values: np.ndarray, bits: int, repeated: np.ndarray) -> np.ndarray:
     """False only for values that the sketch saw at most once."""
     out = np.ones(len(values), bool)

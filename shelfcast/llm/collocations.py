@@ -53,7 +53,7 @@ def _phrases_of(words, languages: np.ndarray, size: int) -> tuple[np.ndarray, li
     """Starts of all runs of ``size`` words within a piece of text, and names of the
     phrases of 0 to ``size`` words that begin at each word."""
     text = words.text_of()
-    piece = np.append(0, np.cumsum(_ENDS[words.data]))[words.start] + text
+    piece = np.cumsum(_ENDS[words.data], dtype=np.int32)[words.start] + text
     named = [languages[text]]
     for k in range(size):
         named.append(_longer(named[-1][: len(text) - k], words.hashes[k:]))

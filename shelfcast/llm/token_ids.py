@@ -32,6 +32,10 @@ from shelfcast.sources.tables import read_table
 #: The rank file used unless another one is given, in the folder TOKENIZER_DIR.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+#: Pieces encoded, and runs copied, at a time; they bound the memory of one step.
+_PIECES = 1 << 14
+_STEP = 1 << 18
+
 #: White space outside ASCII, in UTF-8.
 _WIDE_BLANKS = [chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 
@@ -92,8 +96,18 @@ def _cuts(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
 
 def _copied(values: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
     """The runs ``values[first : first + size]``, one after the other."""
-    ends = np.cumsum(size)
-    return values[np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + size, size)]
+    out = [values[:0]]
+    for at in range(0, len(first), _STEP):
+        starts, sizes = first[at : at + _STEP], size[at : at + _STEP]
+        ends = np.cumsum(sizes)
+        out.append(values[np.arange(ends[-1]) + np.repeat(starts - ends + sizes, sizes)])
+    return np.concatenate(out)
+
+
+def _piece_ids(pieces: list[str], tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of several pieces, and how many each has."""
+    found = [x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    return np.concatenate([np.array(x, np.int32) for x in found]), np.array([len(x) for x in found])
 
 
 def _encode(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -108,10 +122,9 @@ def _encode(texts: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarr
     cuts = _cuts(data, edges)
     offsets = np.append(cuts, len(data)).astype(np.int64)
     pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
-    found = [x.ids for x in tokenizer.encode_batch_fast(pieces.dictionary.cast(pa.large_string()).to_pylist(), add_special_tokens=False)]
-    size = np.array([len(x) for x in found])
-    which = pieces.indices.to_numpy()
-    ids = _copied(np.concatenate([np.array(x, np.int32) for x in found]), (np.cumsum(size) - size)[which], size[which])
+    known, which = pieces.dictionary.cast(pa.large_string()), pieces.indices.to_numpy()
+    found, size = map(np.concatenate, zip(*(_piece_ids(known[i : i + _PIECES].to_pylist(), tokenizer) for i in range(0, len(known), _PIECES))))
+    ids = _copied(found, (np.cumsum(size) - size)[which], size[which])
     before = np.append(0, np.cumsum(size[which]))[np.searchsorted(cuts, edges)]
     return ids, np.diff(before), data, edges
 
@@ -168,18 +181,24 @@ def decode_tokens(rows: DataFrame, ids: str, rank_file: str) -> DataFrame:
     table = rows.sparkSession.sparkContext.broadcast((np.frombuffer(b"".join(tokens), np.uint8), np.array([len(x) for x in tokens])))
     held = free_name(rows, "held_ids")
 
-    def compute(batch: pa.RecordBatch) -> pa.Array:
+    def decode(lists: pa.Array) -> pa.Array:
         data, widths = table.value
-        lists = batch.column(held)
         flat, counts = lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().fill_null(0).to_numpy()
         if len(flat) and not 0 <= flat.min() <= flat.max() < len(widths):
             raise ValueError("a token id is not in the vocabulary")
-        flat = flat.astype(np.int64)
         out = _copied(data, (np.cumsum(widths) - widths)[flat], widths[flat])
         ends = np.append(0, np.cumsum(widths[flat]))[np.append(0, np.cumsum(counts))]
-        missing = pa.array(~lists.is_null().to_numpy(zero_copy_only=False)).buffers()[1] if lists.null_count else None
-        whole = pa.Array.from_buffers(pa.large_binary(), len(lists), [missing, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(out)])
-        return whole.cast(pa.binary())
+        present = pa.array(~lists.is_null().to_numpy(zero_copy_only=False)).buffers()[1]
+        return pa.Array.from_buffers(pa.large_binary(), len(lists), [present, pa.py_buffer(ends), pa.py_buffer(out)]).cast(pa.binary())
+
+    def compute(batch: pa.RecordBatch) -> pa.Array:
+        lists, at, out = batch.column(held), 0, [pa.array([], pa.binary())]
+        before = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
+        while at < len(lists):
+            to = max(at + 1, int(np.searchsorted(before, before[at] + _STEP, "right")) - 1)
+            out.append(decode(lists.slice(at, to - at)))
+            at = to
+        return pa.concat_arrays(out)
 
     return add_column(rows.withColumn(held, F.col(ids)), free_name(rows, "decoded"), "binary", compute, (held,))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -29,6 +30,14 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def release_shuffles() -> None:
+    """Have Spark delete the shuffle files of results that nothing refers to any
+    more.  It does so when the driver collects its garbage, which a long job with little
+    driver-side work may not cause for half an hour."""
+    gc.collect()
+    SparkSession.active()._jvm.System.gc()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in any store that Spark reaches."""
     where = spark._jvm.org.apache.hadoop.fs.Path(path)

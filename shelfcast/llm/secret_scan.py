@@ -28,12 +28,17 @@ HEX_ENTROPY, MIXED_ENTROPY = 3.0, 3.6
 #: Strings that look random and are none: words joined by hyphens or slashes,
 #: UUIDs, and digests of the empty string.
 ALLOWED = (
-    r"^[A-Za-z]*([-_/=+][A-Za-z]*)*[0-9]{0,4}$",
+    r"^[A-Za-z_/=+-]*[0-9]{0,4}$",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^(d41d8cd98f00b204e9800998ecf8427e|da39a3ee5e6b4b0d3255bfef95601890afd80709)$",
 )
 MASK = "[SECRET]"
 
+#: A thousand characters and what follows up to a place that no finding spans: a
+#: sign that none contains, or a space that is not beside a colon, an equals sign or
+#: another space.
+_PART = r"""(?s).{0,1000}.*?(?:[^A-Za-z0-9+/_.=:"'\x20-]|(?<![:=\x20])\x20(?![:=\x20])|\z)"""
+
 _KINDS = ("assign", "access", "hex", "entropy")
 _NO_SPANS = "CAST(array() AS array<struct<start:int,kind:int,end:int,part:string>>)"
 
@@ -95,12 +100,7 @@ def _suspicious(candidate: Column, allowed: tuple[str, ...]) -> Column:
     return F.when(fine | ~candidate.rlike("[0-9]") | ~candidate.rlike("[A-Za-z]"), False).otherwise(_peak_entropy(candidate) >= bound)
 
 
-def secret_spans(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
-    """All findings of a text as an array of structs (start, kind, end), in
-    order; a null or empty text has none.  ``kind`` is 0 for assignments of six
-    or more characters, 1 for access keys, 2 for hexadecimal strings and 3 for
-    strings found by their entropy alone."""
-    text = F.coalesce(text, F.lit(""))
+def _spans_of_part(text: Column, allowed: tuple[str, ...]) -> Column:
     assignments = F.filter(_matches(text, ASSIGNMENT, 0, 2), lambda x: F.length(x["part"]) >= 6)
     base = F.concat(assignments, _matches(text, ACCESS_KEY, 1), _matches(text, HEX_STRING, 2))
 
@@ -126,22 +126,52 @@ def secret_spans(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
     return _bind(base, with_entropy)
 
 
+def _parts(text: Column, allowed: tuple[str, ...]) -> Column:
+    """The text in parts as structs of ``text`` and ``spans``, so that the work grows with
+    the text's length and not with the square of its findings."""
+    return F.transform(F.regexp_extract_all(text, F.lit(_PART), F.lit(0)), lambda x: F.struct(x.alias("text"), _spans_of_part(x, allowed).alias("spans")))
+
+
+def _may_hold_secrets(text: Column) -> Column:
+    return text.rlike(CANDIDATE) | text.rlike(ASSIGNMENT)
+
+
+def secret_spans(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
+    """All findings of a text as an array of structs (start, kind, end), in
+    order; a null or empty text has none.  ``kind`` is 0 for assignments of six
+    or more characters, 1 for access keys, 2 for hexadecimal strings and 3 for
+    strings found by their entropy alone."""
+    none = F.expr("CAST(array() AS array<array<struct<start:int,kind:int,end:int>>>)")
+
+    def move(state: Column, part: Column) -> Column:
+        spans = F.transform(part["spans"], lambda x: F.struct((x["start"] + state["at"]).alias("start"), x["kind"].alias("kind"), (x["end"] + state["at"]).alias("end")))
+        held = F.when(F.size(spans) > 0, F.concat(state["spans"], F.array(spans))).otherwise(state["spans"])
+        return F.struct((state["at"] + F.length(part["text"])).alias("at"), held.alias("spans"))
+
+    found = F.aggregate(_parts(text, allowed), F.struct(F.lit(0).alias("at"), none.alias("spans")), move, lambda s: F.flatten(s["spans"]))
+    return F.when(_may_hold_secrets(text), found).otherwise(F.flatten(none))
+
+
 def mask_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFrame:
     """``docs`` with every finding replaced by ``[SECRET]``, overlapping ones by
     one, and ``n_chars``, if there is such a column, counted anew for changed
     texts.  Nothing else changes."""
-    name = free_name(docs, "secret_spans")
+    name = free_name(docs, "masked_text")
 
-    def cut(state: Column, x: Column) -> Column:
-        part = F.when(x["start"] >= state["at"], F.concat(F.substring(F.col("text"), state["at"] + 1, x["start"] - state["at"]), F.lit(MASK)))
-        return F.struct(F.concat(state["out"], F.coalesce(part, F.lit(""))).alias("out"), F.greatest(state["at"], x["end"]).alias("at"))
+    def masked(part: Column) -> Column:
+        def cut(state: Column, x: Column) -> Column:
+            kept = F.when(x["start"] >= state["at"], F.concat(F.substring(part["text"], state["at"] + 1, x["start"] - state["at"]), F.lit(MASK)))
+            return F.struct(F.concat(state["out"], F.coalesce(kept, F.lit(""))).alias("out"), F.greatest(state["at"], x["end"]).alias("at"))
 
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    masked = F.aggregate(F.col(name), start, cut, lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    found = docs.withColumn(name, secret_spans(F.col("text"), allowed)).withColumn("text", F.when(F.size(name) > 0, masked).otherwise(F.col("text")))
+        start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+        return F.aggregate(part["spans"], start, cut, lambda s: F.concat(s["out"], F.substring(part["text"], s["at"] + 1, F.length(part["text"]))))
+
+    text = F.col("text")
+    found = docs.withColumn(name, F.when(_may_hold_secrets(text), F.array_join(F.transform(_parts(text, allowed), masked), "")).otherwise(text))
     if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.when(F.size(name) > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return found.select(*docs.columns)
+        count = F.length(name).cast(docs.schema["n_chars"].dataType)
+        found = found.withColumn("n_chars", F.when(F.col(name) != text, count).otherwise(F.col("n_chars")))
+    return found.withColumn("text", F.col(name)).select(*docs.columns)
 
 
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -152,6 +182,8 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
         kinds = F.array(*map(F.lit, _KINDS))
         return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", F.get(kinds, x["kind"]), x["start"], x["end"])), ",")
 
-    counts = [F.size(F.filter("found", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{_KINDS[k]}") for k in range(3)]
+    def count(kind: int) -> Column:
+        return F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{_KINDS[kind]}")
+
     base = F.filter("found", lambda x: x["kind"] < 3)
-    return docs.select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+    return docs.select("doc_id", *map(count, range(3)), F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))

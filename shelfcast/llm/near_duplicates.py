@@ -34,7 +34,7 @@ from shelfcast.llm import sketch
 from shelfcast.llm.columns import add_column, free_name
 from shelfcast.llm.components import components
 from shelfcast.llm.words import BLANKS, Words, mix, slices, split_words, window_hashes
-from shelfcast.session import shared_root
+from shelfcast.session import release_shuffles, shared_root
 from shelfcast.sources.tables import read_table
 
 SHINGLE = 5
@@ -114,12 +114,6 @@ def _rarest(shingles: np.ndarray, rank: np.ndarray) -> np.ndarray:
     return shingles[order[: n + -(-10 * n // 100) - -(-75 * n // 100)]].view(np.int64)
 
 
-def _twice(batches):
-    """Sketches in which each value of a column counts as repeated."""
-    for batch in batches:
-        yield sketch.partial_sketch(np.repeat(batch.column(0).to_numpy().view(np.uint64), 2), _LIST_BITS)
-
-
 def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Sizes of all intersections between two lists of sets."""
     sides = [(np.repeat(np.arange(len(x)), [len(s) for s in x]), np.concatenate(x)) for x in (left, right)]
@@ -209,7 +203,8 @@ def _links(texts: DataFrame) -> DataFrame:
         return lists.groupBy("shingle").agg(F.min("class").alias("pivot"), F.max("class").alias("last")).filter("pivot < last")
 
     shared = shared_lists(texts.mapInArrow(index, "shingle bigint, class bigint")).select("shingle")
-    shared = context.broadcast(sketch.repeated_cells(shared.mapInArrow(_twice, "cell bigint, n bigint"), _LIST_BITS))
+    shared = context.broadcast(sketch.marked_cells(shared, _LIST_BITS))
+    release_shuffles()
 
     def candidates(batches):
         """Each class that has enough shared lists, once a task."""
@@ -228,11 +223,14 @@ def _links(texts: DataFrame) -> DataFrame:
 
     sets = texts.mapInArrow(candidates, "class bigint, shingles array<bigint>, lists array<bigint>")
     sets = sets.groupBy("class").agg(F.first("shingles").alias("shingles"), F.first("lists").alias("lists")).checkpoint()
+    release_shuffles()
     lists = sets.select("class", F.size("shingles").alias("n"), F.explode("lists").alias("shingle"))
     support = lists.join(shared_lists(lists).drop("last"), "shingle").groupBy("class", "n", "pivot").count()
     weaker = F.sum("count").over(Window.partitionBy("class").orderBy("count", "pivot").rowsBetween(Window.unboundedPreceding, 0))
     kept = support.withColumn("weaker", weaker).filter("80 * weaker > 3 * n - 40").select("pivot", "class")
     around = kept.unionAll(kept.select("pivot", "pivot")).distinct().checkpoint()
+    del lists, support, kept
+    release_shuffles()
     sets = sets.drop("lists")
     sizes = around.groupBy("pivot").count().filter("count > 1").select("pivot", F.ceil(F.col("count") / BLOCK_SETS).alias("blocks"))
     own_block = "pmod(xxhash64(class), blocks)"
@@ -241,6 +239,7 @@ def _links(texts: DataFrame) -> DataFrame:
     )
     result = "pivot bigint, a bigint, b bigint"
     within = placed.join(sets, "class").groupBy("pivot", "block").applyInArrow(_links_within, result).checkpoint()
+    release_shuffles()
 
     strangers = within.filter("b is null").select("pivot", F.col("a").alias("class")).distinct()
     counts = strangers.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("rows"))
@@ -297,8 +296,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     rows = group_near_duplicates(docs).groupBy(F.col("row_key").alias(key))
     judged = rows.agg(F.max(F.expr("doc_id <=> component_id")).alias(stays), F.count("*").alias("copies"))
     judged = judged.filter(~F.col(stays) | (F.col("copies") > 1)).drop("copies").checkpoint()
-    cells = judged.select(key).mapInArrow(_twice, "cell bigint, n bigint")
-    marked = docs.sparkSession.sparkContext.broadcast(sketch.repeated_cells(cells, _LIST_BITS))
+    marked = docs.sparkSession.sparkContext.broadcast(sketch.marked_cells(judged.select(key), _LIST_BITS))
 
     def only(doubtful: bool):
         def run(batches):

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from shelfcast.jobs.common import small, table
 from shelfcast.operators.features import fit_vocabulary
 from shelfcast.plans import experiments as X
+from shelfcast.plans.history import read_versions, write_versions
 from shelfcast.plans.scoring import fit_unit, scorable_split, score
 from shelfcast.session import new_folder, shared_path
 from shelfcast.sources.deliveries import classify_lines, infer_file_types, parse_deliveries, type_drift
 from shelfcast.sources.sinks import read_predictions, write_predictions, write_table
-from shelfcast.sources.tables import read_csv
+from shelfcast.sources.tables import read_csv_columns
 from shelfcast.spec import FeatureSpec, RETAIL_SPEC
 
 # Delivered lines are keyed by file and line; the split hashes both.
@@ -89,11 +90,10 @@ def _linear_models(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
 def csv_file_rows(spark: SparkSession, path: str, with_label: bool) -> DataFrame:
     """Predictors, and ``label`` if asked for, of CSV files with a header line.
     A number that cannot be read is null."""
-    rows = read_csv(spark, path)
-    numbers = [F.col(c).cast("string").try_cast("double").alias(c) if c in RETAIL_SPEC.numeric
-               else F.col(c).cast("string").alias(c) for c in RETAIL_SPEC.predictors]
-    label = [F.col(RETAIL_SPEC.label).cast("string").try_cast("double").alias("label")] if with_label else []
-    return rows.select(*label, *numbers)
+    types = {c: "double" if c in RETAIL_SPEC.numeric else "string" for c in RETAIL_SPEC.predictors}
+    if not with_label:
+        return read_csv_columns(spark, path, types)
+    return read_csv_columns(spark, path, {RETAIL_SPEC.label: "double"} | types).withColumnRenamed(RETAIL_SPEC.label, "label")
 
 
 def linear_models_from_files(spark: SparkSession, train_path: str) -> DataFrame:
@@ -118,6 +118,31 @@ def forest_from_files(spark: SparkSession, train_path: str, score_path: str, out
     return read_predictions(spark, f"{out_dir}/predictions", f"{types}, prediction double")
 
 
+def forecast_from_files(spark: SparkSession, history_path: str, requests_path: str, out_dir: str) -> DataFrame:
+    """From two paths to forecasts: sales history and scoring requests as CSV files with
+    a header, read by column name.
+
+    The history is cleaned as the tables are: the latest version of every sale
+    counts, and incomplete ones don't.  The 5-tree forest is fitted on the rest.
+    The new folder ``out_dir`` takes the ``versions``, the ``quarantine`` of requests that
+    can't be scored, and ``predictions``: headerless CSV of request, predictors
+    and prediction, which are returned as read back."""
+    new_folder(spark, out_dir)
+    types = {c: "double" if c in RETAIL_SPEC.numeric else "string" for c in RETAIL_SPEC.predictors}
+    keys = {"record_id": "bigint", "item_identifier": "string", "period_start": "date", "loaded_at": "timestamp"}
+    history = read_csv_columns(spark, history_path, keys | types | {RETAIL_SPEC.label: "double"})
+    write_versions(history, f"{out_dir}/versions")
+    train = read_versions(history, f"{out_dir}/versions")[0]
+    vocab = fit_vocabulary(train, RETAIL_SPEC.categorical)
+    unit = fit_unit(train, RETAIL_SPEC, vocab=vocab)
+    scorable, unscorable = scorable_split(read_csv_columns(spark, requests_path, {"request_id": "bigint"} | types), vocab, RETAIL_SPEC)
+    write_table(unscorable, f"{out_dir}/quarantine")
+    columns = ("request_id", *RETAIL_SPEC.predictors)
+    write_predictions(score(unit, scorable, keep=columns), f"{out_dir}/predictions", keys=columns)
+    schema = ", ".join(f"{c} {t}" for c, t in ({"request_id": "bigint"} | types | {"prediction": "double"}).items())
+    return read_predictions(spark, f"{out_dir}/predictions", schema)
+
+
 def csv_forest_train_and_score(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The final job from CSV to CSV: a 5-tree forest on delivered training
     lines scores delivered scoring lines.  Parsed rows, malformed lines

@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.jobs.common import labelled, small
+from shelfcast.jobs.common import history, labelled, small
 from shelfcast.operators import models as M
 from shelfcast.operators.evaluate import r2, residual_summary
 from shelfcast.operators.linear import LinearFit, column_moments
 from shelfcast.operators.split import with_bucket
 from shelfcast.plans import experiments as X
+from shelfcast.plans.backtest import backtest, known_versions
+from shelfcast.plans.log import append_run, settings
 from shelfcast.plans.prepare import prepare
+from shelfcast.session import lasting_path, shared_path
+from shelfcast.sources.sinks import write_table
 from shelfcast.spec import RETAIL_SPEC
 
 SPEC = RETAIL_SPEC
 
+#: Dates on which the backtest pretends to forecast.
+BACKTEST_DATES = (dt.date(2024, 1, 1), dt.date(2024, 4, 1), dt.date(2024, 7, 1), dt.date(2024, 9, 30))
+
 
 def _fit(p, estimator):
     model = estimator.fit(p.train)
@@ -105,6 +115,29 @@ def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
         return small(X.leaderboard(p))
 
 
+def experiment_log(spark: SparkSession, base_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Fit the six candidates and add their settings and holdout R² to a lasting
+    log, in the shared folder unless given.  Returns this run's rows."""
+    board = {r["model"]: r["r2"] for r in model_leaderboard(spark, base_dir).collect()}
+    rows = []
+    for name, estimator in X.CANDIDATES.items():
+        values, seed = settings(estimator())
+        rows += [(name, parameter, value, seed, board[name]) for parameter, value in values.items()]
+    rows = spark.createDataFrame(rows, "model string, parameter string, value double, seed bigint, r2 double")
+    append_run(spark, log_dir or lasting_path(spark, "experiment_log"), rows)
+    return rows
+
+
+def rolling_origin_backtest(spark: SparkSession, base_dir: str, dates: Sequence[dt.date] = BACKTEST_DATES) -> DataFrame:
+    """At each past date, fit least squares and the 5-tree forest on what was known
+    then, forecast the 13 weeks that followed, and report R² on today's figures."""
+    known = write_table(known_versions(history(spark, base_dir), dates), shared_path(spark, "backtest", unique=True))
+    sales = labelled(spark, base_dir, extra=("period_start",))
+    rows = [tuple(backtest(known, sales, day).values()) for day in dates]
+    return spark.createDataFrame(
+        rows, "as_of date, training_rows bigint, test_rows bigint, unseen_rows bigint, least_squares_r2 double, forest_r2 double")
+
+
 def tree_models_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
     with X.prepared(labelled(spark, base_dir)) as p:
         return small(X.tree_experiment(p))

@@ -36,7 +36,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame
@@ -107,6 +107,11 @@ def moments(df: DataFrame, features: str = "features", label: str = "label") ->
     return Moments(n, mean, sd, corr, s["numNonZeros"].toArray())
 
 
+def _sql_text(value: str) -> str:
+    """A text literal.  Signs other than letters and digits are written by their code."""
+    return "'" + "".join(c if c.isascii() and c.isalnum() else f"\\U{ord(c):08x}" for c in value) + "'"
+
+
 def dot_expr(features: str, weights: np.ndarray, intercept: float) -> Column:
     """``intercept + features · weights`` over the vector column."""
     w = F.array(*[F.lit(float(x)) for x in weights])
@@ -177,6 +182,18 @@ class LinearFit:
                 expr = expr + F.coalesce(F.element_at(lookup, F.col(col)), F.lit(0.0))
         return expr
 
+    def as_stage(self) -> SQLTransformer:
+        """The model as a stock pipeline stage over the layout's raw columns, which
+        can be saved, loaded and chained like any other."""
+        w, terms, weights = self.coefficients_array, [f"{self.intercept!r}D"], {}
+        for slot, col, cat in self.layout.slots:
+            if cat is None:
+                terms.append(f"`{col}` * {float(w[slot])!r}D")
+            elif w[slot]:
+                weights.setdefault(col, []).append(f"{_sql_text(cat)}, {float(w[slot])!r}D")
+        terms += [f"coalesce(element_at(map({', '.join(pairs)}), `{col}`), 0D)" for col, pairs in weights.items()]
+        return SQLTransformer(statement=f"SELECT *, {' + '.join(terms)} AS `{self.prediction}` FROM __THIS__")
+
     def index_expr(self) -> Column:
         """Prediction from numeric columns and category index columns: each
         block's weights sit in an array indexed by category index (the

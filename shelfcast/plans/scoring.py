@@ -25,10 +25,13 @@ from shelfcast.operators.features import (
     featurizer,
     fit_vocabulary,
     indexer_model,
+    slot_layout,
 )
+from shelfcast.operators.linear import fit_family, layout_of
 from shelfcast.operators.models import forest_estimator
 from shelfcast.session import build_once
 from shelfcast.operators.split import stable_layout
+from shelfcast.plans.experiments import CANDIDATES, LINEAR_PENALTIES
 from shelfcast.plans.history import first_null_column
 from shelfcast.plans.prepare import layout_partitions
 from shelfcast.spec import RETAIL_SPEC, FeatureSpec
@@ -98,6 +101,16 @@ def fit_unit(
         data.unpersist()
 
 
+def refit_candidate(labelled: DataFrame, name: str, vocab: Vocabulary, spec: FeatureSpec = RETAIL_SPEC) -> PipelineModel:
+    """One of the compared models, fitted on all of ``labelled`` with the settings it
+    was compared with, as a unit that can be saved and scores raw rows."""
+    if name not in LINEAR_PENALTIES:
+        return fit_unit(labelled, spec, CANDIDATES[name](), vocab)
+    layout = layout_of(slot_layout(vocab, spec))
+    fit = fit_family(labelled, {name: LINEAR_PENALTIES[name]}, layout=layout)[name]
+    return PipelineModel(stages=[fit.as_stage()])
+
+
 def score(unit: PipelineModel, df: DataFrame, keep: Sequence[str] = ("request_id",)) -> DataFrame:
     """Apply a fitted unit; keep ``keep`` and ``prediction``.  A pure projection:
     no shuffle and no Python evaluation."""

@@ -31,9 +31,10 @@ PARSED_ORDER = (
     "Outlet_Location_Type", "Outlet_Type", "Item_Outlet_Sales",
 )
 
-# One RFC 4180 field at the start of the line or after a comma: a quoted
-# field with doubled quotes inside, or anything up to the next comma.
-FIELD_PATTERN = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
+# One RFC 4180 field after a comma: a quoted field with doubled quotes inside, or
+# anything up to the next comma.  Lines are matched with a comma before them, so
+# that an empty first field is found like any other.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
@@ -52,7 +53,7 @@ def clean_line(line: Column) -> Column:
 def split_fields(line: Column) -> Column:
     """RFC 4180 fields of a line whose quotes all close; quoted fields are
     unquoted, doubled quotes undoubled, and empty fields become null."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
     def unquote(f: Column) -> Column:
         inner = F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
@@ -84,15 +85,16 @@ def classify_lines(deliveries: DataFrame) -> DataFrame:
     )
     quotes = F.length(F.col("text")) - F.length(F.regexp_replace(F.col("text"), '"', ""))
     # Text after a closing quote belongs to no field, so the fields fall short of the line.
-    whole = F.regexp_extract_all(F.col("text"), F.lit(FIELD_PATTERN), F.lit(0))
+    line = F.concat(F.lit(","), F.col("text"))
+    whole = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), F.lit(0))
     tokens = (
         lines.where((F.col("line_number") > 1) & (F.trim(F.col("text")) != ""))
-        .withColumn("open_quote", ((quotes % 2) == 1) | (F.array_join(whole, "") != F.col("text")))
+        .withColumn("open_quote", ((quotes % 2) == 1) | (F.array_join(whole, "") != line))
         .withColumn("fields", F.when(~F.col("open_quote"), split_fields(F.col("text"))))
     )
     data = tokens.join(headers, "file_name").where(F.col("text") != F.col("header_text"))
     data = data.withColumn(
-        "kind", F.when(F.array_contains("header", TARGET_FIELD), F.lit("train")).otherwise(F.lit("score"))
+        "kind", F.when(F.element_at("header", -1) == TARGET_FIELD, F.lit("train")).otherwise(F.lit("score"))
     )
     bad_number = F.lit(False)
     for name in NUMBER_FIELDS:

@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Quotes are doubled and outer spaces kept, so that text reads back as it was.
+TEXT_AS_IS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_predictions(
     df: DataFrame,
     path: str,
@@ -21,12 +25,12 @@ def write_predictions(
     replaces earlier output.  Doubles are printed in their shortest
     round-trip form, so reading the files back gives the same values.
     """
-    df.select(*keys, prediction).write.mode(mode).option("header", header).csv(path)
+    df.select(*keys, prediction).write.mode(mode).option("header", header).options(**TEXT_AS_IS).csv(path)
 
 
 def read_predictions(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a headerless prediction folder back with an explicit schema."""
-    return spark.read.schema(schema).option("header", False).csv(path)
+    return spark.read.schema(schema).option("header", False).option("multiLine", True).options(**TEXT_AS_IS).csv(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> DataFrame:

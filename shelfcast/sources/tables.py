@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -20,3 +21,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
+
+
+def read_csv_columns(spark: SparkSession, path: str, columns: dict[str, str]) -> DataFrame:
+    """The columns named in ``columns``, of the types given there, from CSV files
+    with a header.  Their order in the file doesn't matter, other columns are
+    not kept, and one that is missing is an error; so is a file whose header differs
+    from the others'.
+
+    Text reads as it was written: commas, quotes, line breaks and outer spaces
+    survive, and nothing is taken for a number on the way.  An empty text is null, and so
+    is a value that its type can't hold.  As fields may hold line breaks, one task reads
+    each file; large inputs should come in many."""
+    options = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False, "nullValue": "", "emptyValue": ""}
+    rows = spark.read.options(**options).csv(path)
+    values = {c: F.nullif(F.col(f"`{c}`"), F.lit("")) for c in columns}
+    return rows.select(*(v.alias(c) if columns[c] == "string" else F.trim(v).try_cast(columns[c]).alias(c) for c, v in values.items()))

@@ -144,44 +144,30 @@ def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(values))
 
 
-def encode_texts(docs: DataFrame, rank_file: str, offsets: bool = True) -> DataFrame:
-    """``docs`` with a last column ``tokens``: a struct of ``ids`` and, with
-    ``offsets``, the ``starts`` and ``ends`` of the tokens in characters.
-
-    A null or empty text has no tokens.  If ``docs`` has a column ``tokens``, the new
-    one's name is lengthened by underscores.  The vocabulary, about a
-    megabyte, is read here and sent to the executors."""
+def _encoder(rank_file: str, spark: SparkSession, offsets: bool):
+    """A function from a batch to the tokens of its texts."""
     tokens = read_ranks(rank_file)
-    context = docs.sparkSession.sparkContext
-    model = context.broadcast((build_tokenizer(tokens).to_str(), np.array([len(x) for x in tokens])))
+    model = spark.sparkContext.broadcast((build_tokenizer(tokens).to_str(), np.array([len(x) for x in tokens])))
     names = ["ids", "starts", "ends"] if offsets else ["ids"]
 
     def compute(batch: pa.RecordBatch) -> pa.Array:
         description, widths = model.value
-        out = []
+        out = [pa.array([], pa.struct([(x, pa.list_(pa.int32())) for x in names]))]
         for _, part in slices(batch.column("text")):
             ids, counts, data, edges = _encode(part, _loaded(description))
             columns = [ids, *(_places(ids, counts, widths, data, edges) if offsets else [])]
             out.append(pa.StructArray.from_arrays([_lists(x, counts) for x in columns], names=names))
-        return pa.concat_arrays(out) if out else pa.array([], pa.struct([(x, pa.list_(pa.int32())) for x in names]))
-
-    kind = "struct<" + ",".join(f"{x}:array<int>" for x in names) + ">"
-    return add_column(docs, free_name(docs, "tokens"), kind, compute)
+        return pa.concat_arrays(out)
 
+    return compute
 
-def decode_tokens(rows: DataFrame, ids: str, rank_file: str) -> DataFrame:
-    """``rows`` with a last column ``decoded``: the bytes that the tokens in the
-    array column ``ids`` stand for.  A null array gives null.
 
-    ``cast('string')`` turns the bytes of whole texts into text.  Ids that were cut
-    from a longer sequence may begin or end within a character; their bytes can be
-    joined to those of their neighbours first.  An id that the vocabulary lacks
-    fails the job.  An existing column ``decoded`` stays: the new name is lengthened."""
+def _decoder(rank_file: str, spark: SparkSession):
+    """A function from lists of ids to the bytes that they stand for."""
     tokens = read_ranks(rank_file)
-    table = rows.sparkSession.sparkContext.broadcast((np.frombuffer(b"".join(tokens), np.uint8), np.array([len(x) for x in tokens])))
-    held = free_name(rows, "held_ids")
+    table = spark.sparkContext.broadcast((np.frombuffer(b"".join(tokens), np.uint8), np.array([len(x) for x in tokens])))
 
-    def decode(lists: pa.Array) -> pa.Array:
+    def some(lists: pa.Array) -> pa.Array:
         data, widths = table.value
         flat, counts = lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().fill_null(0).to_numpy()
         if len(flat) and not 0 <= flat.min() <= flat.max() < len(widths):
@@ -191,26 +177,56 @@ def decode_tokens(rows: DataFrame, ids: str, rank_file: str) -> DataFrame:
         present = pa.array(~lists.is_null().to_numpy(zero_copy_only=False)).buffers()[1]
         return pa.Array.from_buffers(pa.large_binary(), len(lists), [present, pa.py_buffer(ends), pa.py_buffer(out)]).cast(pa.binary())
 
-    def compute(batch: pa.RecordBatch) -> pa.Array:
-        lists, at, out = batch.column(held), 0, [pa.array([], pa.binary())]
+    def decode(lists: pa.Array) -> pa.Array:
+        at, out = 0, [pa.array([], pa.binary())]
         before = np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))
         while at < len(lists):
             to = max(at + 1, int(np.searchsorted(before, before[at] + _STEP, "right")) - 1)
-            out.append(decode(lists.slice(at, to - at)))
+            out.append(some(lists.slice(at, to - at)))
             at = to
         return pa.concat_arrays(out)
 
-    return add_column(rows.withColumn(held, F.col(ids)), free_name(rows, "decoded"), "binary", compute, (held,))
+    return decode
+
+
+def encode_texts(docs: DataFrame, rank_file: str, offsets: bool = True) -> DataFrame:
+    """``docs`` with a last column ``tokens``: a struct of ``ids`` and, with
+    ``offsets``, the ``starts`` and ``ends`` of the tokens in characters.
+
+    A null or empty text has no tokens.  If ``docs`` has a column ``tokens``, the new
+    one's name is lengthened by underscores.  The vocabulary, about a
+    megabyte, is read here and sent to the executors."""
+    names = ["ids", "starts", "ends"] if offsets else ["ids"]
+    kind = "struct<" + ",".join(f"{x}:array<int>" for x in names) + ">"
+    return add_column(docs, free_name(docs, "tokens"), kind, _encoder(rank_file, docs.sparkSession, offsets))
+
+
+def decode_tokens(rows: DataFrame, ids: str, rank_file: str) -> DataFrame:
+    """``rows`` with a last column ``decoded``: the bytes that the tokens in the
+    array column ``ids`` stand for.  A null array gives null.
+
+    ``cast('string')`` turns the bytes of whole texts into text.  Ids that were cut
+    from a longer sequence may begin or end within a character; their bytes can be
+    joined to those of their neighbours first.  An id that the vocabulary lacks
+    fails the job.  An existing column ``decoded`` stays: the new name is lengthened."""
+    held, decode = free_name(rows, "held_ids"), _decoder(rank_file, rows.sparkSession)
+    return add_column(rows.withColumn(held, F.col(ids)), free_name(rows, "decoded"), "binary", lambda x: decode(x.column(held)), (held,))
 
 
 def document_tokens(spark: SparkSession, base_dir: str, rank_file: str | None = None) -> DataFrame:
-    """Every document's token count, with hashes of its ids and of what they decode to."""
+    """Every document's token count, with hashes of its ids and of what they decode to.
+    Batches are encoded and decoded in one step, so the ids leave Python once."""
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
+    encode, decode = _encoder(rank_file, spark, False), _decoder(rank_file, spark)
+
+    def both(batch: pa.RecordBatch) -> pa.Array:
+        ids = encode(batch).field("ids")
+        return pa.StructArray.from_arrays([ids, decode(ids)], names=["ids", "decoded"])
+
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    encoded = encode_texts(docs, rank_file, offsets=False).select("doc_id", F.col("tokens.ids").alias("ids"))
-    return decode_tokens(encoded, "ids", rank_file).select(
+    return add_column(docs, "found", "struct<ids:array<int>,decoded:binary>", both, ("text",)).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        hex_of_list(F.col("ids").cast("array<string>")).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("found.ids").cast("long").alias("n_tokens"),
+        hex_of_list(F.col("found.ids").cast("array<string>")).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.plans.history import CLEANING_VERSION, read_versions, write_versions
 from shelfcast.plans.scoring import unit_fingerprint
 from shelfcast.session import build_once, lasting_path
-from shelfcast.sources.tables import read_table
+from shelfcast.sources.tables import read_table, table_files
 from shelfcast.spec import RETAIL_SPEC
 
 #: Columns that the stored labelled rows carry besides label and predictors.
@@ -30,9 +30,8 @@ def history_version(spark: SparkSession, base_dir: str) -> str:
     """Names the present state of the sales history and of what is made of it: any
     file that comes, goes or changes its length or modification time gives another
     name, and so does a change to the feature specification or the cleaning rules."""
-    files = history(spark, base_dir).select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    return unit_fingerprint(base_dir, sorted(map(tuple, files.distinct().collect())), RETAIL_SPEC, SALE_COLUMNS, CLEANING_VERSION)
+    files = table_files(spark, base_dir, "sales_history")
+    return unit_fingerprint(base_dir, sorted(map(tuple, files.collect())), RETAIL_SPEC, SALE_COLUMNS, CLEANING_VERSION)
 
 
 def stored_versions(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.jobs.common import history, labelled, requests
 from shelfcast.operators.features import fit_vocabulary
 from shelfcast.operators.projection import preview, select_scoring, select_training
 from shelfcast.plans.history import read_versions, snapshot_as_of, write_versions
-from shelfcast.plans.merge import merge_into_current
+from shelfcast.plans.merge import latest_version, merge_into_current, version_summary
 from shelfcast.plans.scoring import scorable_split
 from shelfcast.session import new_folder, shared_path
 from shelfcast.sources.sinks import write_table
@@ -46,6 +49,23 @@ def sales_history_upsert(spark: SparkSession, base_dir: str, table_dir: str | No
     return merge_into_current(spark, history(spark, base_dir), table_dir)
 
 
+def published_history_versions(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Load the sales history quarter by quarter, in the order of its arrival (UTC), each
+    time publishing the current table as a new version, and compare the versions."""
+    table_dir = table_dir or shared_path(spark, "published_sales", unique=True)
+    rows = history(spark, base_dir)
+    day = F.expr("date_from_unix_date(cast(floor(unix_micros(loaded_at) / 86400000000D) as int))")
+    quarter = F.trunc(day, "quarter")
+    loads = []
+    for (start,) in rows.select(quarter.alias("start")).distinct().orderBy("start").collect():
+        begin, end = (F.lit(f"{d}T00:00:00Z").cast("timestamp") for d in (start, (start + dt.timedelta(days=92)).replace(day=1)))
+        merge_into_current(spark, rows.where((F.col("loaded_at") >= begin) & (F.col("loaded_at") < end)), table_dir)
+        loads.append((latest_version(spark, table_dir), start))
+    loads = spark.createDataFrame(loads, "version int, quarter_start date")
+    found = loads.join(version_summary(spark, table_dir), "version")
+    return found.select("version", "quarter_start", "keys", "changed_keys", F.col("total").alias("total_sales"))
+
+
 def training_snapshot_as_of(spark: SparkSession, base_dir: str,
                             as_of: str = "2024-07-01 00:00:00") -> DataFrame:
     """The training table as it stood at load time ``as_of`` (UTC)."""
@@ -98,6 +118,24 @@ JOIN (SELECT item_identifier, outlet_identifier, period_start,
 USING (item_identifier, outlet_identifier, period_start)
 """
 
+PUBLISHED_VERSIONS_SQL = """
+WITH loads AS (
+  SELECT quarter_start, row_number() OVER (ORDER BY quarter_start) AS version
+  FROM (SELECT DISTINCT date_trunc('quarter', loaded_at AT TIME ZONE 'UTC')::DATE AS quarter_start FROM sales_history)),
+states AS (
+  SELECT version, quarter_start, item_identifier, outlet_identifier, period_start, record_id, item_outlet_sales
+  FROM loads JOIN sales_history ON loaded_at AT TIME ZONE 'UTC' < quarter_start + INTERVAL 3 MONTH
+  QUALIFY row_number() OVER (PARTITION BY version, item_identifier, outlet_identifier, period_start
+                             ORDER BY loaded_at DESC, record_id DESC) = 1)
+SELECT s.version::INT AS version, s.quarter_start, count(*) AS keys,
+       count(*) FILTER (b.record_id IS DISTINCT FROM s.record_id) AS changed_keys,
+       sum(s.item_outlet_sales) AS total_sales
+FROM states s LEFT JOIN states b
+  ON b.version = s.version - 1 AND b.item_identifier = s.item_identifier
+ AND b.outlet_identifier = s.outlet_identifier AND b.period_start = s.period_start
+GROUP BY ALL
+"""
+
 TRAINING_PROJECTION_SQL = """
 SELECT item_outlet_sales AS label, item_visibility, item_type, item_mrp, outlet_identifier,
        outlet_location_type, outlet_type

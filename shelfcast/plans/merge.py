@@ -1,30 +1,35 @@
 """Merging batches of sales history into a persistent current-version table.
 
-State lives in two parquet tables partitioned by week (``period_start``,
-part of the key) and a hash bucket of item and outlet, so every version of a
-key sits in one partition:
+State lives in tables partitioned by week (``period_start``, part of the key)
+and a hash bucket of item and outlet, so every version of a key sits in one
+partition:
 
 * ``versions``: every distinct ``record_id`` ever merged; rows are only added;
-* ``current``: one row per key, the winning version plus ``version_count``.
-
-A merge first adds the batch's new versions, then computes the winners of the
-(week, bucket) partitions that the batch holds and replaces these partitions
-of ``current`` (dynamic partition overwrite).  Winner and distinct count are
-order-free, so any split of the history into batches, in any order, gives the
-same table, and merging a batch twice changes nothing.  Stored versions are
-never rewritten or removed, so a merge that dies at any point loses none:
-merging its batch again completes both tables.
+* ``current``: one row per key, the winning version plus ``version_count``, in
+  parts that are written once, one for each merge that touched a partition;
+* ``published``: one small table for each state of the current table, naming
+  the parts that make it up.
+
+A merge adds the batch's new versions, writes the winners of the touched
+partitions beside the existing parts, and then publishes the new list of parts by
+one rename.  Readers see the state before or the state after, never a mixture,
+and can go back to earlier ones.  Untouched partitions are shared by both, not copied.
+
+Winner and distinct count are order-free, so any split of the history into
+batches, in any order, gives the same table, and merging a batch twice changes
+no contents.  A merge that dies at any point leaves the published state as it was;
+merging its batch again completes it.  One merge at a time may write to a table.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.plans.history import current_versions
-from shelfcast.session import move_folder, path_exists
+from shelfcast.session import build_once, folder_names, move_folder, path_exists
 from shelfcast.spec import SALES_KEY
 
 PARTITION_COL = "period_start"
@@ -32,14 +37,15 @@ BUCKET_COL = "key_bucket"
 #: Hash buckets per week of a new table.  A late row replaces one bucket of its
 #: week, so large tables should ask for more: about one per four million rows a week.
 BUCKETS = 1
+PART_SCHEMA = f"version int, load string, added_in int, {PARTITION_COL} date, {BUCKET_COL} int"
 
 
-def _write_partitions(df: DataFrame, target: str, mode: str) -> None:
-    """Write ``df`` partitioned by week and key bucket; ``overwrite`` replaces
-    only the partitions it holds.  The rebalance hint lets adaptive execution
-    size the files and split a partition much larger than the rest."""
-    writer = df.hint("rebalance", PARTITION_COL, BUCKET_COL).write.mode(mode)
-    writer.option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION_COL, BUCKET_COL).parquet(target)
+def _write_partitions(df: DataFrame, target: str) -> None:
+    """Add ``df`` to ``target``, partitioned by week and key bucket.  The
+    rebalance hint lets adaptive execution size the files and split a partition
+    much larger than the rest."""
+    rows = df.hint("rebalance", PARTITION_COL, BUCKET_COL)
+    rows.write.mode("append").partitionBy(PARTITION_COL, BUCKET_COL).parquet(target)
 
 
 def table_buckets(spark: SparkSession, table_dir: str, requested: int) -> int:
@@ -58,6 +64,25 @@ def key_bucket(key=SALES_KEY, buckets: int = 1):
     return F.pmod(F.xxhash64(*[F.col(c) for c in key if c != PARTITION_COL]), F.lit(buckets)).cast("int")
 
 
+def latest_version(spark: SparkSession, table_dir: str) -> int:
+    """The number of the newest published state, 0 if there is none."""
+    return max((int(name) for name in folder_names(spark, f"{table_dir}/published") if name.isdigit()), default=0)
+
+
+def _parts(spark: SparkSession, table_dir: str, version: int) -> list:
+    return spark.read.schema(PART_SCHEMA).parquet(f"{table_dir}/published/{version:08d}").collect() if version else []
+
+
+def _publish(spark: SparkSession, table_dir: str, load: str, touched: list) -> None:
+    """Make the parts of ``load`` take the place of earlier ones of the same partitions."""
+    version = latest_version(spark, table_dir)
+    parts = {(p[PARTITION_COL], p[BUCKET_COL]): (p["load"], p["added_in"]) for p in _parts(spark, table_dir, version)}
+    parts |= {tuple(place): (load, version + 1) for place in touched}
+    rows = [(version + 1, *part, *place) for place, part in parts.items()]
+    table = spark.createDataFrame(rows, PART_SCHEMA).coalesce(1)
+    build_once(spark, f"{table_dir}/published/{version + 1:08d}", table.write.parquet)
+
+
 def merge_into_current(
     spark: SparkSession,
     batch: DataFrame,
@@ -69,7 +94,7 @@ def merge_into_current(
     """Merge ``batch`` (sales-history rows) into the tables under ``table_dir``
     and return the current table: the history columns of each key's winner
     and ``version_count``.  ``buckets`` lays out a new table; an existing one
-    keeps its own count."""
+    keeps its own count.  A batch without rows publishes nothing."""
     columns = columns or batch.columns
     versions_dir = f"{table_dir}/versions"
     buckets = table_buckets(spark, table_dir, buckets)
@@ -88,11 +113,41 @@ def merge_into_current(
         new = batch.dropDuplicates([PARTITION_COL, "record_id"])
         if path_exists(spark, versions_dir):
             new = new.join(stored().select(PARTITION_COL, "record_id"), [PARTITION_COL, "record_id"], "left_anti")
-        _write_partitions(new.select(*columns, BUCKET_COL), versions_dir, "append")
-        current = current_versions(stored(), [*key, BUCKET_COL], with_version_count=True)
-        _write_partitions(current, f"{table_dir}/current", "overwrite")
+        _write_partitions(new.select(*columns, BUCKET_COL), versions_dir)
+        current, load = current_versions(stored(), [*key, BUCKET_COL], with_version_count=True), uuid.uuid4().hex
+        _write_partitions(current, f"{table_dir}/current/load={load}")
+        _publish(spark, table_dir, load, touched)
+    elif not latest_version(spark, table_dir):
+        return batch.select(*columns, F.lit(0).cast("long").alias("version_count"))
     return read_current(spark, table_dir, columns)
 
 
-def read_current(spark: SparkSession, table_dir: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(f"{table_dir}/current").select(*columns, "version_count")
+def read_current(spark: SparkSession, table_dir: str, columns: list[str], version: int | None = None) -> DataFrame:
+    """The current table as last published, or as published under ``version``.
+    Later merges don't change what the result reads."""
+    parts = _parts(spark, table_dir, version or latest_version(spark, table_dir))
+    if not parts:
+        raise FileNotFoundError(f"nothing has been published below {table_dir}")
+    root = f"{table_dir}/current"
+    weeks = [p[PARTITION_COL] or "__HIVE_DEFAULT_PARTITION__" for p in parts]
+    paths = [f"{root}/load={p['load']}/{PARTITION_COL}={week}/{BUCKET_COL}={p[BUCKET_COL]}" for p, week in zip(parts, weeks)]
+    return spark.read.option("basePath", root).parquet(*paths).select(*columns, "version_count")
+
+
+def version_summary(spark: SparkSession, table_dir: str, key=SALES_KEY, value: str = "item_outlet_sales") -> DataFrame:
+    """For every published version its ``keys``, its ``changed_keys`` (new, or held
+    by another record than in the version before) and the ``total`` of ``value``.
+
+    Every part is read once, however many versions share it: a key's record is
+    compared with the one in the part that its own took the place of."""
+    published = spark.read.schema(PART_SCHEMA).parquet(f"{table_dir}/published/*")
+    place = ["load", PARTITION_COL, BUCKET_COL]
+    added = published.where(F.col("version") == F.col("added_in")).select(*place, "added_in")
+    rows = spark.read.parquet(f"{table_dir}/current").select(*dict.fromkeys([*place, *key, "record_id", value]))
+    before = F.lag("record_id").over(Window.partitionBy(*key).orderBy("added_in"))
+    changed = F.when(before.isNull() | (before != F.col("record_id")), 1).otherwise(0)
+    parts = rows.join(added, place).withColumn("changed", changed).groupBy(*place).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("changed").alias("changed"), F.sum(value).alias("total"))
+    new = F.when(F.col("version") == F.col("added_in"), F.col("changed")).otherwise(0)
+    return published.join(parts, place).groupBy("version").agg(
+        F.sum("rows").alias("keys"), F.sum(new).alias("changed_keys"), F.sum("total").alias("total"))

@@ -44,6 +44,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """What lies directly in a folder; nothing if there is no such folder."""
+    if not path_exists(spark, path):
+        return []
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return [x.getPath().getName() for x in where.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(where)]
+
+
 def move_folder(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished folder its final name in one step."""
     old, new = (spark._jvm.org.apache.hadoop.fs.Path(x) for x in (source, target))

@@ -12,6 +12,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def table_files(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Path, time of change and length of every file of a table.  No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    return files.load(f"{base_dir.rstrip('/')}/{name}.parquet").select("path", "modificationTime", "length")
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """CSV with a header line.  Types are inferred from the data unless a
     schema is given; inference costs one extra pass over the files, so pass a

@@ -64,29 +64,54 @@ def test_bucket_count_is_fixed_by_the_table(spark, scratch):
     merge_into_current(spark, first, path, buckets=3)
     out = merge_into_current(spark, second, path, buckets=5)
     assert as_set(out) == expected
-    buckets = [int(p.name.split("=")[1]) for p in Path(path, "current").glob("*/key_bucket=*")]
+    buckets = [int(p.name.split("=")[1]) for p in Path(path, "current").glob("load=*/*/key_bucket=*")]
     assert buckets and all(b < 3 for b in buckets)
 
 
-@pytest.mark.parametrize("dies_at", ["versions", "current"])
+@pytest.mark.parametrize("dies_at", ["/versions", "/current/", "/published/"])
 @pytest.mark.parametrize("half_written", [False, True])
-def test_interrupted_merge_loses_nothing(spark, scratch, monkeypatch, dies_at, half_written):
+def test_dying_merge_leaves_readers_the_version_before(spark, scratch, monkeypatch, dies_at, half_written):
     h = history(spark)
     expected = as_set(current_versions(h, with_version_count=True).select(*h.columns, "version_count"))
     first, second = h.where("record_id % 2 = 0"), h.where("record_id % 2 = 1")
-    merge_into_current(spark, first, f"{scratch}/t")
-    write = merge._write_partitions
+    open_reader = merge_into_current(spark, first, f"{scratch}/t")
+    before = as_set(open_reader)
+    write, publish = merge._write_partitions, merge.build_once
 
-    def dying(df, target, mode):
-        if target.endswith(dies_at):
+    def dying(df, target):
+        if dies_at in target:
             if half_written:
-                write(df.where("item_identifier = 'I1'"), target, mode)
+                write(df.where("item_identifier = 'I1'"), target)
             raise RuntimeError("lost the job")
-        write(df, target, mode)
-
-    monkeypatch.setattr(merge, "_write_partitions", dying)
-    with pytest.raises(RuntimeError):
-        merge_into_current(spark, second, f"{scratch}/t")
-    monkeypatch.setattr(merge, "_write_partitions", write)
+        write(df, target)
+
+    def dying_publish(spark, path, make):
+        if half_written:
+            make(path.replace("/0", "/_0"))
+        raise RuntimeError("lost the job")
+
+    with monkeypatch.context() as m:
+        m.setattr(merge, "_write_partitions", dying)
+        if dies_at == "/published/":
+            m.setattr(merge, "build_once", dying_publish)
+        with pytest.raises(RuntimeError):
+            merge_into_current(spark, second, f"{scratch}/t")
+    assert as_set(merge.read_current(spark, f"{scratch}/t", h.columns)) == before
     assert as_set(merge_into_current(spark, second, f"{scratch}/t")) == expected
+    assert as_set(open_reader) == as_set(merge.read_current(spark, f"{scratch}/t", h.columns, version=1)) == before
     assert spark.read.parquet(f"{scratch}/t/versions").count() == 6
+
+
+def test_versions_are_compared(spark, scratch):
+    h = history(spark)
+    for batch in (h.where("record_id in (1, 4)"), h.where("record_id in (2, 3)"), h.where("record_id > 4"), h):
+        merge_into_current(spark, batch, scratch)
+    got = [tuple(r) for r in merge.version_summary(spark, scratch).orderBy("version").collect()]
+    assert got == [(1, 2, 2, 15.0), (2, 2, 1, 5.0), (3, 3, 1, 12.0), (4, 3, 0, 12.0)]
+
+
+def test_batch_without_rows_publishes_nothing(spark, scratch):
+    h = history(spark)
+    assert merge_into_current(spark, h.limit(0), scratch).count() == 0 == merge.latest_version(spark, scratch)
+    with pytest.raises(FileNotFoundError):
+        merge.read_current(spark, scratch, h.columns)

@@ -10,6 +10,7 @@ CASES = {
     "training_table": (tables.training_table_build, tables.LABELLED_ROWS_SQL, None),
     "snapshot_as_of": (tables.training_snapshot_as_of, tables.SNAPSHOT_AS_OF_SQL, None),
     "current_table": (tables.sales_history_upsert, tables.CURRENT_TABLE_SQL, None),
+    "published_versions": (tables.published_history_versions, tables.PUBLISHED_VERSIONS_SQL, [0, 1]),
     "training_projection": (tables.training_projection, tables.TRAINING_PROJECTION_SQL, None),
     "scoring_projection": (tables.scoring_projection, tables.SCORING_PROJECTION_SQL, None),
     "row_preview": (tables.row_preview, tables.ROW_PREVIEW_SQL, None),

@@ -93,14 +93,22 @@ RULES = {
 
 
 def order_rules(docs: DataFrame, rules=None, rows: int = SAMPLE_ROWS) -> list[str]:
-    """Rule names by rejections per second on up to ``rows`` documents."""
+    """Rule names by rejections per second on about ``rows`` random documents.
+
+    The time that a pass over the sample takes anyway counts for no rule."""
     rules = rules or RULES
-    sample = docs.select(F.coalesce("text", F.lit("")).alias("text")).limit(rows).cache()
-    total, gain = sample.count(), {}
-    for name, rule in rules.items():
+    share = min(1.0, rows / max(docs.count(), 1))
+    sample = docs.select(F.coalesce("text", F.lit("")).alias("text")).sample(share, seed=1).repartition(8).cache()
+    total = max(sample.count(), 1)
+
+    def timed(rule: Column) -> tuple[int, float]:
         began = time.perf_counter()
-        rejected = sample.filter(rule(F.col("text"))).count()
-        gain[name] = rejected / max(total, 1) / (time.perf_counter() - began)
+        return sample.filter(rule).count(), time.perf_counter() - began
+
+    idle, gain = timed(F.col("text").isNull())[1], {}
+    for name, rule in rules.items():
+        rejected, seconds = timed(rule(F.col("text")))
+        gain[name] = rejected / total / max(seconds - idle, 1e-3)
     sample.unpersist()
     return sorted(rules, key=lambda name: -gain[name])
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.columns import add_column
+from shelfcast.llm.columns import add_column, free_name
 from shelfcast.sources.tables import read_table
 
 #: The broadcast rules may have this many characters in all.
@@ -88,6 +88,7 @@ def filter_urls(rows: DataFrame, rules=RULES, otherwise: str = "allow", into: st
     A null url or one without ``://`` has an empty host and path and fits no
     rule.  Where no rule fits, ``rule`` is null and ``otherwise`` the verdict.
     """
+    place = free_name(rows, into + "_place")
     trie = rows.sparkSession.sparkContext.broadcast(build_trie(list(rules)))
     rest = F.when(F.instr("url", "://") > 0, F.expr("substring(url, instr(url, '://') + 3)")).otherwise("")
     host = F.regexp_extract(rest, r"^[^/?#]*", 0)
@@ -95,15 +96,15 @@ def filter_urls(rows: DataFrame, rules=RULES, otherwise: str = "allow", into: st
     path = F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
     def judge(batch: pa.RecordBatch) -> pa.Array:
-        places = batch.column(into + "_place").to_pylist()
+        places = batch.column(place).to_pylist()
         found = [longest_match(trie.value, x["host"], x["path"]) for x in places]
         return pa.array(
             [x | {"rule": f and f[1], "verdict": f[0] if f else otherwise} for x, f in zip(places, found)],
             pa.struct([(x, pa.string()) for x in ("host", "path", "rule", "verdict")]),
         )
 
-    placed = rows.drop(into).withColumn(into + "_place", F.struct(lower.alias("host"), path.alias("path")))
-    return add_column(placed, into, "struct<host:string,path:string,rule:string,verdict:string>", judge, (into + "_place",))
+    placed = rows.drop(into).withColumn(place, F.struct(lower.alias("host"), path.alias("path")))
+    return add_column(placed, into, "struct<host:string,path:string,rule:string,verdict:string>", judge, (place,))
 
 
 def page_url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,11 +24,11 @@ def test_verdicts_equal_trying_every_rule(spark):
     for _ in range(500):
         host = ".".join(pick.choices(["example", "a", "org", "com", "EXAMPLE"], k=pick.randint(1, 4)))
         urls.append(f"http://{host}" + "/".join(["", *pick.choices(["es", "en", "1", "123", "fr", "de", "", "x"], k=pick.randint(0, 4))]) + pick.choice(["", "?q", "#/es/"]))
-    rows = filter_urls(spark.createDataFrame([(u,) for u in urls], "url string").withColumn("host", F.lit(1))).collect()
+    rows = filter_urls(spark.createDataFrame([(u,) for u in urls], "url string").withColumns({"host": F.lit(1), "url_filter_place": F.lit(2)})).collect()
     assert len(rows) == len(urls)
     for r in rows:
         assert tuple(r.url_filter) == by_hand(r.url), r.url
-        assert r.host == 1
+        assert (r.host, r.url_filter_place) == (1, 2)
 
 
 def test_longest_rule_wins_and_block_wins_ties():

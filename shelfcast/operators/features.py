@@ -28,29 +28,33 @@ HANDLE_ERROR = "error"
 HANDLE_KEEP = "keep"
 
 
-def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``(column_name, value, row_count)`` for every non-null value of ``cols``.
+def value_counts(df: DataFrame, cols: Sequence[str], counted: str | None = None) -> DataFrame:
+    """``(column_name, value, row_count)`` for every non-null value of ``cols``.  If
+    the rows of ``df`` are counts already, ``counted`` names the column that holds them;
+    values whose counts add up to nothing are left out.
 
     The columns are unpivoted and counted in one hash aggregation; partial
     counts are combined map-side, so the shuffle carries one row per distinct
     value and task."""
-    long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot(
-        [], list(cols), "column_name", "value"
+    given = [counted] if counted else []
+    long = df.select(*[F.col(c).cast("string").alias(c) for c in cols], *given).unpivot(
+        given, list(cols), "column_name", "value"
     )
-    return (
+    counts = (
         long.where(F.col("value").isNotNull())
         .groupBy("column_name", "value")
-        .agg(F.count(F.lit(1)).alias("row_count"))
+        .agg((F.sum(counted) if counted else F.count(F.lit(1))).alias("row_count"))
     )
+    return counts.where("row_count > 0") if counted else counts
 
 
-def vocabulary_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def vocabulary_table(df: DataFrame, cols: Sequence[str], counted: str | None = None) -> DataFrame:
     """Rank values per column: index 0 for the most frequent, ties by code point.
 
     The ranking window partitions by column name over already-aggregated
     counts, so each window holds one column's distinct values only."""
     w = Window.partitionBy("column_name").orderBy(F.desc("row_count"), F.asc("value"))
-    return value_counts(df, cols).withColumn(
+    return value_counts(df, cols, counted).withColumn(
         "category_index", (F.row_number().over(w) - 1).cast("int")
     )
 
@@ -75,12 +79,12 @@ class Vocabulary:
                 yield (c, v, int(n), i)
 
 
-def fit_vocabulary(df: DataFrame, cols: Sequence[str]) -> Vocabulary:
-    """Fit the vocabularies of ``cols`` in one pass.
+def fit_vocabulary(df: DataFrame, cols: Sequence[str], counted: str | None = None) -> Vocabulary:
+    """Fit the vocabularies of ``cols`` in one pass (``counted`` as in ``value_counts``).
 
     Only the ranked distinct values reach the driver: they are the model
     state, bounded by the categories' domain, not by the row count."""
-    ranked = vocabulary_table(df, cols).collect()
+    ranked = vocabulary_table(df, cols, counted).collect()
     by_col: dict[str, list] = {c: [] for c in cols}
     for r in ranked:
         by_col[r["column_name"]].append((r["category_index"], r["value"], r["row_count"]))

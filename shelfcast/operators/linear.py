@@ -377,6 +377,25 @@ def layout_of(slots: Sequence[tuple], indexes: Sequence[tuple[str, str, int]] =
     return SlotLayout(tuple((s, col, cat) for s, col, cat, _ in slots), tuple(indexes))
 
 
+def _sum_columns(values: Sequence[str]) -> list[str]:
+    pairs = [f"_p{i}_{j}" for i in range(len(values)) for j in range(i, len(values))]
+    return ["_n", *(f"_{kind}{i}" for kind in "sz" for i in range(len(values))), *pairs]
+
+
+def category_sums(df: DataFrame, categories: Sequence[str], values: Sequence[str], weight: str | None = None) -> DataFrame:
+    """For each combination of ``categories``: rows, and over the numbers ``values``
+    their sums, non-zero counts and sums of products.  Such sums are additive: a row with
+    the ``weight`` -1 takes back an earlier one."""
+    def total(x: Column) -> Column:
+        return F.sum(x if weight is None else x * F.col(weight))
+
+    numbers = [F.col(c).cast("double") for c in values]
+    aggs = {"_n": F.lit(1)}
+    for i, x in enumerate(numbers):
+        aggs |= {f"_s{i}": x, f"_z{i}": (x != 0).cast("int")} | {f"_p{i}_{j}": x * numbers[j] for j in range(i, len(numbers))}
+    return df.groupBy(*categories).agg(*(total(aggs[name]).alias(name) for name in _sum_columns(values)))
+
+
 def column_moments(df: DataFrame, layout: SlotLayout, label: str = "label",
                    by: str | None = None) -> Moments | dict:
     """The moments of ``[slots, label]`` from the raw predictor columns, in one
@@ -392,25 +411,28 @@ def column_moments(df: DataFrame, layout: SlotLayout, label: str = "label",
     returned."""
     numeric = [col for _, col, cat in layout.slots if cat is None]
     categorical = [c for c in layout.columns if c not in numeric]
+    combined = category_sums(df, [*([by] if by is not None else []), *categorical], [*numeric, label])
+    return moments_of_sums(combined, layout, label, by)
+
+
+def moments_of_sums(combined: DataFrame, layout: SlotLayout, label: str = "label",
+                    by: str | None = None) -> Moments | dict:
+    """The moments of ``[slots, label]`` from ``category_sums`` over the layout's
+    numeric columns, in its order, and the label."""
+    numeric = [col for _, col, cat in layout.slots if cat is None]
+    categorical = [c for c in layout.columns if c not in numeric]
     slot_of = {(col, cat): s for s, col, cat in layout.slots}
     num_slot = {col: s for s, col, cat in layout.slots if cat is None}
     p = len(layout.slots)
     values = [*numeric, label]
     pos = {**{c: num_slot[c] for c in numeric}, label: p}
 
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, a in enumerate(values):
-        x = F.col(a).cast("double")
-        aggs += [F.sum(x).alias(f"_s{i}"), F.count(F.when(x != 0, 1)).alias(f"_z{i}")]
-        for j in range(i, len(values)):
-            aggs.append(F.sum(x * F.col(values[j]).cast("double")).alias(f"_p{i}_{j}"))
     cats = [F.col(c) for c in categorical]
     sets = [[c] for c in cats] + [[a, b] for k, a in enumerate(cats) for b in cats[k + 1:]] + [[]]
     if by is not None:
         sets = [[F.col(by), *s] for s in sets]
     group_cols = ([F.col(by)] if by is not None else []) + cats
-    combined = df.groupBy(*group_cols).agg(*aggs)
-    totals = [F.sum(c).alias(c) for c in combined.columns[len(group_cols):]]
+    totals = [F.sum(c).alias(c) for c in _sum_columns(values)]
     rows = combined.groupingSets(sets, *group_cols).agg(*totals, F.grouping_id().alias("_gid")).collect()
 
     width = len(group_cols)

@@ -7,9 +7,6 @@ both partitioned by batch and overwritten when a batch is replayed:
 * ``figures``: for every key that the batch changed, its new version with what it
   adds to the totals and what the version before had added;
 * ``changes``: what the batch adds to or takes from each total.
-
-What a key held before a batch is read from the figures of earlier batches only.
-So a restart gives the same changes again, and every figure counts once.
 """
 
 from __future__ import annotations
@@ -19,14 +16,14 @@ import datetime as dt
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from shelfcast.operators.features import Vocabulary
 from shelfcast.plans.history import ORDER_COLS, current_versions, first_null_column, needed_columns
 from shelfcast.plans.scoring import scorable_split
-from shelfcast.session import path_exists
 from shelfcast.spec import RETAIL_SPEC, SALES_KEY
-from shelfcast.streaming.sinks import BATCH_COL, run_to_end, write_batch
+from shelfcast.streaming.figures import replace_figures, written
+from shelfcast.streaming.sinks import run_to_end, write_batch
 
 SPEC = RETAIL_SPEC
 TOTALS = ("rows", "unscored_rows", "actual_sales", "predicted_sales", "absolute_error")
@@ -34,13 +31,6 @@ CHANGES_SCHEMA = ("outlet_identifier string, period_start date, rows bigint, uns
                   "actual_sales double, predicted_sales double, absolute_error double")
 
 
-def _written(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
-    """A table written by batches, with the batch column.  Batches without monitored
-    sales leave no files, so the schema can't come from them."""
-    schema = StructType([*schema.fields, StructField(BATCH_COL, LongType())])
-    return spark.read.schema(schema).parquet(table_dir) if path_exists(spark, table_dir) else spark.createDataFrame([], schema)
-
-
 def _contributions(versions: DataFrame, unit: PipelineModel, vocab: Vocabulary) -> DataFrame:
     """Keys, load order and what each version adds to the totals of its outlet and
     week.  An incomplete version adds nothing."""
@@ -59,23 +49,12 @@ def _contributions(versions: DataFrame, unit: PipelineModel, vocab: Vocabulary)
 
 
 def monitor_batch(batch: DataFrame, batch_id: int, unit: PipelineModel, vocab: Vocabulary, start: dt.date, out_dir: str) -> None:
-    spark = batch.sparkSession
     rows = needed_columns(batch, SPEC).where(F.col("period_start") >= F.lit(start))
     new = _contributions(current_versions(rows), unit, vocab).persist()
     try:
-        before = _written(spark, f"{out_dir}/figures", new.schema).where(F.col(BATCH_COL) < batch_id)
-        weeks = [r[0] for r in new.select("period_start").distinct().collect()]
-        place = F.struct(*ORDER_COLS)
-        old = before.where(F.col("period_start").isin(weeks)).groupBy(*SALES_KEY).agg(
-            F.max(F.struct(*ORDER_COLS, *TOTALS)).alias("old"))
-        joined = new.join(old, list(SALES_KEY), "left").where(
-            F.col("old").isNull() | (place > F.struct("old.loaded_at", "old.record_id")))
-        replaced = [F.coalesce(F.col(f"old.{t}"), F.lit(0)).cast(new.schema[t].dataType).alias(f"old_{t}") for t in TOTALS]
-        figures = joined.select(*new.columns, *replaced)
-        write_batch(figures, f"{out_dir}/figures", batch_id)
-        stored = _written(spark, f"{out_dir}/figures", figures.schema).where(F.col(BATCH_COL) == batch_id)
-        changes = [F.sum(F.col(t) - F.col(f"old_{t}")).alias(t) for t in TOTALS]
-        write_batch(stored.groupBy("outlet_identifier", "period_start").agg(*changes), f"{out_dir}/changes", batch_id)
+        figures = replace_figures(new, TOTALS, f"{out_dir}/figures", batch_id)
+        changes = [F.sum(F.col(t) - F.coalesce(F.col(f"old_{t}"), F.lit(0))).alias(t) for t in TOTALS]
+        write_batch(figures.groupBy("outlet_identifier", "period_start").agg(*changes), f"{out_dir}/changes", batch_id)
     finally:
         new.unpersist()
 
@@ -93,7 +72,7 @@ def monitored_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     """One row per outlet and week with labelled sales: their number, how many of them
     the model can't score, and over the others the actual and forecast sales and the
     sum of absolute errors, null if there are none."""
-    changes = _written(spark, f"{out_dir}/changes", StructType.fromDDL(CHANGES_SCHEMA))
+    changes = written(spark, f"{out_dir}/changes", StructType.fromDDL(CHANGES_SCHEMA))
     totals = changes.groupBy("outlet_identifier", "period_start").agg(*(F.sum(t).alias(t) for t in TOTALS)).where("rows > 0")
     scored = F.col("rows") > F.col("unscored_rows")
     return totals.select("outlet_identifier", "period_start", *TOTALS[:2], *(F.when(scored, F.col(t)).alias(t) for t in TOTALS[2:]))

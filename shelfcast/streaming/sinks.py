@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.session import path_exists
+from shelfcast.session import folder_names, path_exists
 
 BATCH_COL = "batch_id"
 
@@ -29,6 +29,16 @@ def read_batches(spark: SparkSession, table_dir: str, schema: str | None = None,
     return df.drop(BATCH_COL)
 
 
+def batch_folder(table_dir: str, batch_id: int) -> str:
+    return f"{table_dir}/{BATCH_COL}={batch_id}"
+
+
+def last_batch(spark: SparkSession, table_dir: str, before: int | None = None) -> int | None:
+    """The last batch (of those before ``before``) that ``table_dir`` has a folder of."""
+    names = [x.split("=") for x in folder_names(spark, table_dir) if x.startswith(f"{BATCH_COL}=")]
+    return max((int(n) for _, n in names if before is None or int(n) < before), default=None)
+
+
 def run_to_end(writer, checkpoint_dir: str, timeout_s: float | None = None):
     """Start a stream that processes everything available, then stops."""
     query = writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()

@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import sketch
@@ -26,8 +26,8 @@ from shelfcast.sources.tables import read_table
 
 #: Length of a vector; trigrams are hashed into it.
 WIDTH = 4096
-#: Labelled texts per language that are clustered, and centroids made of them.
-#: Document frequencies are counted over all labelled texts.
+#: About how many labelled texts per language are clustered, chosen by a hash, and
+#: centroids made of them.  Document frequencies are counted over all labelled texts.
 SAMPLE, CENTROIDS = 1000, 4
 #: A text is rejected below this part of the lowest cosine, for its number of
 #: trigrams, that the language's own sample has.
@@ -98,7 +98,8 @@ def has_letter(text: str = "text") -> F.Column:
 
 def fit_languages(labelled: DataFrame) -> Model:
     """Learn from doc_id, text and lang.  Rows without a lang or without a
-    letter are left out.  Without any row left, every text is unknown."""
+    letter are left out; equal rows are clustered once.  Without any row left, every
+    text is unknown."""
     rows = labelled.filter(F.col("lang").isNotNull() & has_letter()).select("doc_id", "lang", _padded().alias("text"))
 
     def count(batches):
@@ -112,14 +113,25 @@ def fit_languages(labelled: DataFrame) -> Model:
     seen = sketch.summed(rows.select("text"), count, WIDTH + sketch.PIECES)
     weights = np.log((1 + seen[WIDTH]) / (1 + seen[:WIDTH])).astype(np.float32) + np.float32(0.1)
 
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = rows.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SAMPLE)
-    sample = rows.join(ids.select("doc_id").distinct(), "doc_id", "left_semi").select("lang", "text")
+    counts = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) / F.lit(1 << 40)
+    chosen = rows.withColumn("share", share).join(F.broadcast(counts), "lang").filter(F.col("share") * F.col("n") < SAMPLE)
+
+    def encode(batches):
+        for batch in batches:
+            parts = [(_vectors(x, weights), _reach(x)) for x in trigram_counts(batch.column("text"))]
+            vectors = [row.astype(np.float32).tobytes() for rows, _ in parts for row in rows]
+            reach = np.concatenate([reach for _, reach in parts] or [np.zeros(0)])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("lang"), batch.column("share"), pa.array(vectors, pa.binary()), pa.array(reach)], names=["lang", "share", "vector", "reach"])
+
+    encoded = chosen.select("lang", "share", "text").mapInArrow(encode, "lang string, share double, vector binary, reach double")
+    sample = encoded.dropDuplicates(["lang", "share"])
 
     def learn(key: tuple, part: pa.Table) -> pa.Table:
-        parts = [(_vectors(x, weights), _reach(x)) for x in trigram_counts(pa.concat_arrays(part["text"].chunks))]
-        centroids, cosines = _cluster(np.vstack([rows for rows, _ in parts]))
-        lowest = float((cosines / np.concatenate([reach for _, reach in parts])).min())
+        part = part.sort_by("share")
+        centroids, cosines = _cluster(np.stack([np.frombuffer(x.as_buffer(), np.float32) for x in part["vector"]]))
+        lowest = float((cosines / part["reach"].to_numpy()).min())
         return pa.table({
             "lang": pa.array([key[0].as_py()] * len(centroids)), "centroid": pa.array([x.astype(np.float32).tobytes() for x in centroids]),
             "floor": pa.array([MARGIN * lowest] * len(centroids)),

@@ -72,7 +72,7 @@ def _sets(batches):
                     yield _class_of(shingles), shingles
 
 
-def _in_batches(rows, names: list[str], size: int = 1 << 20):
+def _in_batches(rows, names: list[str], size: int = 1 << 18):
     """Arrow batches from tuples of equally long NumPy arrays."""
     held, n = [], 0
     for row in rows:

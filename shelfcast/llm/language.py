@@ -71,6 +71,20 @@ def _vectors(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
+def _packed(row: np.ndarray) -> bytes:
+    """The cells of a vector that are not 0, and their values."""
+    cells = np.flatnonzero(row)
+    return cells.astype(np.int32).tobytes() + row[cells].astype(np.float32).tobytes()
+
+
+def _unpacked(packed: list[bytes]) -> np.ndarray:
+    rows = np.zeros((len(packed), WIDTH), np.float32)
+    for row, value in zip(rows, packed):
+        half = len(value) // 2
+        row[np.frombuffer(value[:half], np.int32)] = np.frombuffer(value[half:], np.float32)
+    return rows
+
+
 def _reach(counts: np.ndarray) -> np.ndarray:
     """How the cosine of texts grows with their distinct trigrams, up to ``ENOUGH``."""
     return np.sqrt(np.clip((counts > 0).sum(axis=1), 1, ENOUGH))
@@ -120,7 +134,7 @@ def fit_languages(labelled: DataFrame) -> Model:
     def encode(batches):
         for batch in batches:
             parts = [(_vectors(x, weights), _reach(x)) for x in trigram_counts(batch.column("text"))]
-            vectors = [row.astype(np.float32).tobytes() for rows, _ in parts for row in rows]
+            vectors = [_packed(row) for rows, _ in parts for row in rows]
             reach = np.concatenate([reach for _, reach in parts] or [np.zeros(0)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("lang"), batch.column("share"), pa.array(vectors, pa.binary()), pa.array(reach)], names=["lang", "share", "vector", "reach"])
@@ -130,7 +144,7 @@ def fit_languages(labelled: DataFrame) -> Model:
 
     def learn(key: tuple, part: pa.Table) -> pa.Table:
         part = part.sort_by("share")
-        centroids, cosines = _cluster(np.stack([np.frombuffer(x.as_buffer(), np.float32) for x in part["vector"]]))
+        centroids, cosines = _cluster(_unpacked(part["vector"].to_pylist()))
         lowest = float((cosines / part["reach"].to_numpy()).min())
         return pa.table({
             "lang": pa.array([key[0].as_py()] * len(centroids)), "centroid": pa.array([x.astype(np.float32).tobytes() for x in centroids]),

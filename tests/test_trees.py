@@ -1,6 +1,8 @@
 """Trees grown from histograms against MLlib's own, on made-up rows."""
 
+import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import functions as F
 
@@ -44,3 +46,33 @@ def test_forests_repeat_and_differ_by_seed(rows):
     first, again, other = (predictions(M.forest_estimator(3, seed=s).fit(rows), rows) for s in (1, 1, 2))
     assert first == pytest.approx(again)
     assert first != pytest.approx(other)
+
+
+def test_sums_of_columns_counted_together(rows):
+    with M.tree_estimator().binned(rows) as ready:
+        slots = ready.slots
+        assert len(slots.groups) < len(slots.sizes)
+        stored = np.min_scalar_type(int(slots.sizes.max()))
+        blocks = [np.frombuffer(r["codes"], stored).reshape(len(slots.sizes), -1) for r in ready.blocks.collect()]
+        codes = np.concatenate(blocks, axis=1)
+    for group, numbers in zip(slots.groups, slots.combine(codes)):
+        together = np.bincount(numbers, minlength=slots.combinations(group)).astype(float)
+        for column, sums in slots.separate(group, together):
+            assert sums.tolist() == np.bincount(codes[column], minlength=slots.sizes[column]).tolist()
+
+
+def test_vectors_are_read_twice(rows, spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    plain = rows.select("label", "price", "size").mapInArrow(counted, "label double, price double, size double")
+    vectors = VectorAssembler(inputCols=["price", "size"], outputCol="features").transform(plain)
+    with M.tree_estimator().binned(vectors.where("label is not null")) as ready:
+        first = reads.value
+        assert ready.blocks.count()
+    # Counting the rows, a look at one of them and the survey come before the encoding.
+    assert first < 3 * 3000 and reads.value - first == 3000

@@ -7,7 +7,8 @@ from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import functions as F
 
 from shelfcast.operators import models as M
-from shelfcast.operators.features import featurizer
+from shelfcast.operators.features import featurizer, fit_vocabulary, slot_layout
+from shelfcast.operators.linear import layout_of
 from shelfcast.spec import FeatureSpec
 
 SPEC = FeatureSpec("label", ("size", "kind", "price", "shop"), ("kind", "shop"), ("id",))
@@ -76,3 +77,26 @@ def test_vectors_are_read_twice(rows, spark):
         assert ready.blocks.count()
     # Counting the rows, a look at one of them and the survey come before the encoding.
     assert first < 3 * 3000 and reads.value - first == 3000
+
+
+def source_of(rows):
+    vocab = fit_vocabulary(rows, SPEC.categorical)
+    return layout_of(slot_layout(vocab, SPEC), [(c, SPEC.index_col(c), vocab.size(c)) for c in SPEC.categorical])
+
+
+def test_columns_give_the_same_trees_as_their_vectors(rows):
+    source = source_of(rows)
+    for make in (M.tree_estimator, lambda: M.boosted_estimator(max_iter=3), lambda: M.forest_estimator(3)):
+        assert predictions(make().with_layout(source).fit(rows), rows) == pytest.approx(predictions(make().fit(rows), rows))
+
+
+def test_equal_rows_are_added_up_once(rows):
+    thrice = rows.unionAll(rows).unionAll(rows)
+    sizes = []
+    for df in (rows, thrice):
+        with M.tree_estimator().with_layout(source_of(rows)).binned(df) as ready:
+            sums = np.concatenate([np.frombuffer(r["sums"]).reshape(3, -1) for r in ready.equal.collect()], axis=1)
+        assert sums[0].sum() == df.count()
+        assert sums[1].sum() == pytest.approx(df.agg(F.sum("label")).first()[0])
+        sizes.append(sums.shape[1])
+    assert sizes[0] == sizes[1] <= 3000

@@ -110,6 +110,29 @@ def test_versions_are_compared(spark, scratch):
     assert got == [(1, 2, 2, 15.0), (2, 2, 1, 5.0), (3, 3, 1, 12.0), (4, 3, 0, 12.0)]
 
 
+def test_other_rows_of_a_touched_week_are_copied_without_a_shuffle(spark, scratch, monkeypatch):
+    h, plans, write = history(spark), [], merge._write_partitions
+    merge_into_current(spark, h.where("record_id in (4, 5)"), scratch)
+
+    def noted(df, target):
+        if "/current/" in target:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, target)
+
+    monkeypatch.setattr(merge, "_write_partitions", noted)
+    out = merge_into_current(spark, h.where("record_id = 6"), scratch)
+    wide = [x for x in plans[0].splitlines() if "Exchange hashpartitioning(period_start" in x]
+    assert len(wide) == 1 and "rebalance" not in plans[0].lower()
+    assert {(r["record_id"], r["version_count"]) for r in out.collect()} == {(4, 1), (6, 2)}
+
+
+def test_many_merges_keep_every_row_and_count(spark, scratch):
+    h = history(spark)
+    for i in range(merge.WHOLE_EVERY + 1):
+        out = merge_into_current(spark, h.where(f"record_id = {i % 6 + 1}"), scratch)
+    assert as_set(out) == as_set(current_versions(h, with_version_count=True).select(*h.columns, "version_count"))
+
+
 def test_batch_without_rows_publishes_nothing(spark, scratch):
     h = history(spark)
     assert merge_into_current(spark, h.limit(0), scratch).count() == 0 == merge.latest_version(spark, scratch)
